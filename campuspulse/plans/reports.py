@@ -373,3 +373,56 @@ def campaign_participation_report(spark: SparkSession, root: str) -> DataFrame:
 
 def class_participation_report(spark: SparkSession, root: str) -> DataFrame:
     return class_participation(Tables(spark, root))
+
+
+def _deployment_classes(t: Tables) -> DataFrame:
+    return deployment_filter(t.school_class, "all", "all", 0)
+
+
+def privacy_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    return agg.privacy_totals(Tables(spark, root).responses("privacy_state_id"))
+
+
+def class_response_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return agg.class_response_stats(_deployment_classes(t), t.campaign_class, _response_columns(t))
+
+
+def class_enrolment_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return agg.class_enrolment(_deployment_classes(t), student_members(t.class_member, t.app_user))
+
+
+def class_activity_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    classes = _deployment_classes(t)
+    links = agg.class_links(t.campaign_class, classes)
+    students = student_members(t.class_member, t.app_user)
+    return agg.class_activity(links, agg.answered_pairs(_response_columns(t)), students)
+
+
+def student_members_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return student_members(t.class_member, t.app_user)
+
+
+def campaign_response_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return agg.campaign_response_counts(t.campaign, t.responses("campaign_id", "privacy_state_id"))
+
+
+def deployment_filter_job(spark: SparkSession, root: str) -> DataFrame:
+    return deployment_filter(Tables(spark, root).school_class, "2014:fall", "ecs", 0).select("id", "urn", "name")
+
+
+def urn_like_filter_job(spark: SparkSession, root: str) -> DataFrame:
+    from campuspulse.operators.filters import urn_like_filter
+
+    return urn_like_filter(Tables(spark, root).campaign, "%:2014:spring:%", "%:math:%").select("id", "urn", "name")
+
+
+def class_count_job(spark: SparkSession, root: str) -> DataFrame:
+    from campuspulse.operators.filters import urn_like_filter
+
+    classes = urn_like_filter(Tables(spark, root).school_class, "%lausd:2014:spring:%:science:%", "%:p1")
+    return agg.class_count(classes)
