@@ -170,26 +170,3 @@ def parse_payloads(payloads: DataFrame, column: str = "payload") -> tuple[DataFr
         F.explode_outer("s.responses").alias("r"),
     ).select(*INGEST_COLUMNS[:6], F.col("r.prompt_id").alias("prompt_id"), F.col("r.value").alias("value"))
     return answers, rejected
-
-
-def build_payloads(t: Tables) -> DataFrame:
-    """Upload payloads rebuilt from stored responses and answers (one JSON array per response), as phones send them;
-    used to replay uploads. Columns: response_id, payload."""
-    answers = t.answers("survey_response_id", "prompt_id", "response").groupBy("survey_response_id").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("id"), F.col("prompt_id"), F.col("response").alias("value")))).alias("_a")
-    )
-    responses = t.responses("uuid", "location_status", "epoch_millis", "phone_timezone", "survey_id", "launch_context")
-    joined = responses.join(answers, responses["id"] == answers["survey_response_id"], "left")
-    survey = F.struct(
-        F.col("uuid").alias("survey_key"),
-        F.col("location_status"),
-        F.col("epoch_millis").alias("time"),
-        F.col("phone_timezone").alias("timezone"),
-        F.col("survey_id"),
-        F.from_json(F.col("launch_context"), LAUNCH_CONTEXT_SCHEMA).alias("survey_launch_context"),
-        F.coalesce(
-            F.transform("_a", lambda a: F.struct(a["prompt_id"].alias("prompt_id"), a["value"].alias("value"))),
-            F.array(),
-        ).alias("responses"),
-    )
-    return joined.select(F.col("id").alias("response_id"), F.to_json(F.array(survey)).alias("payload"))

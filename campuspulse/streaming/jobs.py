@@ -21,6 +21,10 @@ SNAPSHOT_SCHEMA = T.StructType(
 )
 
 
+def _limit(files_per_batch: int | None) -> dict:
+    return {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+
+
 def _run(query, available_now: bool):
     if available_now:
         query.awaitTermination()
@@ -31,7 +35,7 @@ def _run(query, available_now: bool):
 
 
 def account_sync_stream(
-    spark: SparkSession, snapshots: str, out: str, checkpoint: str, available_now: bool = True, files_per_batch: int = 1
+    spark: SparkSession, snapshots: str, out: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None
 ):
     """Process account snapshots (Parquet files of seq, username, password) in arrival order.
 
@@ -39,7 +43,7 @@ def account_sync_stream(
     running state in ``seq`` order, the changes are written to ``<out>/changes/batch=<id>`` (overwritten on a replay,
     so at-least-once delivery gives exactly-once output) and the new state to ``<out>/state/batch=<id>``.
     """
-    stream = spark.readStream.schema(SNAPSHOT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(snapshots)
+    stream = spark.readStream.schema(SNAPSHOT_SCHEMA).options(**_limit(files_per_batch)).parquet(snapshots)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -89,7 +93,7 @@ def class_totals_stream(
     out: str,
     checkpoint: str,
     available_now: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     dedupe_delay: str = "7 days",
 ):
     """Keep per-class response totals current from a stream of response files (in upload order).
@@ -102,7 +106,7 @@ def class_totals_stream(
     links = campaign_class.select("campaign_id", "class_id").distinct()
     stream = (
         spark.readStream.schema(SCHEMAS["survey_response"])
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**_limit(files_per_batch))
         .parquet(responses)
         .select("id", "campaign_id", "privacy_state_id", "upload_timestamp", "epoch_millis")
         .withWatermark("upload_timestamp", dedupe_delay)
@@ -140,7 +144,7 @@ AUDIT_TABLES = ("audit", "audit_parameter", "audit_extra")
 
 def audit_dump_stream(
     spark: SparkSession, sources: dict[str, str], out: str, checkpoint: str, available_now: bool = True,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ):
     """Dump new audit rows and both child tables continuously, each to ``<out>/<table>`` as dump text. The file
     sink commits each batch through its metadata log, so every record is written exactly once across restarts;
@@ -148,7 +152,7 @@ def audit_dump_stream(
     queries = []
     for name in AUDIT_TABLES:
         schema = SCHEMAS[name]
-        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(sources[name])
+        stream = spark.readStream.schema(schema).options(**_limit(files_per_batch)).parquet(sources[name])
         lines = stream.select(dumps.dump_line(stream).alias("value"))
         writer = lines.writeStream.format("text").option("path", f"{out}/{name}").option(
             "checkpointLocation", f"{checkpoint}/{name}"
@@ -178,7 +182,7 @@ PAYLOAD_FILE_SCHEMA = T.StructType([T.StructField("payload", T.StringType())])
 
 
 def upload_ingest_stream(
-    spark: SparkSession, payloads: str, out: str, checkpoint: str, available_now: bool = True, files_per_batch: int = 1
+    spark: SparkSession, payloads: str, out: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None
 ):
     """Ingest upload payload files (JSON lines with a ``payload`` text column) into response and answer tables.
 
@@ -186,7 +190,7 @@ def upload_ingest_stream(
     per survey, so a RocksDB state store suits large deployments). Each batch is written under ``batch=<id>`` and
     overwritten on a replay, so restarts neither lose nor repeat rows.
     """
-    stream = spark.readStream.schema(PAYLOAD_FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).json(payloads)
+    stream = spark.readStream.schema(PAYLOAD_FILE_SCHEMA).options(**_limit(files_per_batch)).json(payloads)
     parsed = stream.withColumn("_surveys", F.from_json("payload", PAYLOAD_SCHEMA))
     surveys = (
         parsed.filter(F.col("_surveys").isNotNull())
