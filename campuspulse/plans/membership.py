@@ -111,7 +111,8 @@ def _file_copier(folder: str):
                     out.write(data)
                 paths.append(path)
                 sizes.append(len(data))
-            yield pd.DataFrame({"path": paths, "bytes": pd.Series(sizes, dtype="int64")})
+            if paths:
+                yield pd.DataFrame({"path": paths, "bytes": pd.Series(sizes, dtype="int64")})
 
     return copy
 

@@ -149,7 +149,7 @@ def _archive_writer(folder: str):
         first = pdf.iloc[0]
         archive = f"{first['key']}.zip"
         members = [("campaign.xml", (first["xml"] or "").encode("utf-8"))]
-        lines = [x for x in pdf.sort_values("sort_key")["line"].tolist() if x is not None]
+        lines = [x for x in pdf.sort_values(["sort_response", "sort_answer"])["line"].tolist() if x is not None]
         if first["n_responses"] > 0:
             members.append(("responses.csv", ("\n".join([RESPONSE_CSV_HEADER, *lines]) + "\n").encode("utf-8")))
             if bool(first["has_photo"]):
@@ -195,7 +195,8 @@ def campaign_archives(t: Tables, decisions: DataFrame, folder: str, images: Data
     answers = t.answers("survey_response_id", "prompt_id", "prompt_type", "response")
     rows = responses.join(answers, responses["id"] == answers["survey_response_id"], "inner").select(
         "campaign_id",
-        F.struct(responses["id"], answers["id"]).alias("sort_key"),
+        responses["id"].alias("sort_response"),
+        answers["id"].alias("sort_answer"),
         csv_line(
             responses["id"], F.col("user_id"), F.col("survey_id"), F.col("prompt_id"), F.col("prompt_type"),
             F.col("response"), F.col("epoch_millis"), F.date_format("upload_timestamp", "yyyy-MM-dd HH:mm:ss"),

@@ -109,10 +109,11 @@ def class_totals_stream(
         .options(**_limit(files_per_batch))
         .parquet(responses)
         .select("id", "campaign_id", "privacy_state_id", "upload_timestamp", "epoch_millis")
-        .withWatermark("upload_timestamp", dedupe_delay)
+        .withColumn("_uploaded", F.col("upload_timestamp").cast("timestamp"))
+        .withWatermark("_uploaded", dedupe_delay)
         .dropDuplicatesWithinWatermark(["id"])
     )
-    totals = stream.join(links, "campaign_id", "inner").groupBy("class_id").agg(
+    totals = stream.drop("_uploaded").join(links, "campaign_id", "inner").groupBy("class_id").agg(
         F.count_if(F.col("privacy_state_id") == 1).alias("shared"),
         F.count(F.lit(1)).alias("total"),
         F.max("upload_timestamp").alias("last_upload"),
