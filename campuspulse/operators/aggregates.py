@@ -135,14 +135,15 @@ def campaign_response_counts(campaigns: DataFrame, responses: DataFrame) -> Data
     )
 
 
-def approx_distinct_users(responses: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per campaign: exact response count and a HyperLogLog++ estimate of distinct users.
+def approx_distinct_users(responses: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per campaign: exact response count and a HyperLogLog estimate of distinct users (null users not counted).
 
-    The sketch is merged map-side, so a campaign holding a large share of all responses costs one small sketch per
-    partition rather than a shuffle of its users. With ``rsd`` 0.02 the estimate stays within a few percent; HLL++
-    is exact in its sparse range for small counts.
+    Uses the DataSketches HLL sketch (``hll_sketch_agg``): sketches merge map-side, so a campaign holding a large
+    share of all responses costs one small sketch per partition rather than a shuffle of its users. In its sparse
+    (coupon) modes the sketch is exact for small counts; with ``lg_k`` 14 the relative standard error of large
+    counts is about 0.8%.
     """
     return responses.groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("n_responses"),
-        F.approx_count_distinct("user_id", rsd).alias("est_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("est_users"),
     )
