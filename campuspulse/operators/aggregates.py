@@ -87,7 +87,8 @@ def class_enrolment(classes: DataFrame, students: DataFrame) -> DataFrame:
 
 def answered_pairs(responses: DataFrame) -> DataFrame:
     """Distinct (user_id, campaign_id) pairs with at least one response. The pair count is bounded by
-    users x campaigns, so this reduces the response table before any join."""
+    users x campaigns, so this reduces the response table before any join. Repeated copies of a response are
+    identical rows, so the raw table can be passed: no separate de-duplication shuffle is needed."""
     return responses.select("user_id", "campaign_id").distinct()
 
 

@@ -112,29 +112,30 @@ def write_dump_lines(lines: DataFrame, path: str, partition_by: Sequence[str], m
     )
 
 
-def high_water_marks(t: Tables) -> DataFrame:
-    """One row with mark_<table> = floor(max(id) / 2) for the four marked tables (0 for an empty table)."""
-    marks = None
+def high_water_marks(t: Tables) -> dict[str, int]:
+    """mark = floor(max(id) / 2) for the four marked tables (0 for an empty table), as numbers.
+
+    Marks are parameters of a recovery (normally typed in by an operator); as literals they reach the Parquet scan,
+    so ``id > mark`` skips whole row groups of the large tables. Computing them takes one aggregate over four
+    columns and brings four numbers to the driver.
+    """
+    marks = {}
     for name in MARKED_TABLES:
-        one = t.table(name).agg(F.floor(F.coalesce(F.max("id"), F.lit(0)) / 2).cast("long").alias(f"mark_{name}"))
-        marks = one if marks is None else _with_single_row(marks, one)
+        row = t.table(name).agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()
+        marks[name] = int(row["m"]) // 2
     return marks
 
 
-def incremental_rows(t: Tables, marks: DataFrame, name: str) -> DataFrame:
+def incremental_rows(t: Tables, marks: dict[str, int], name: str) -> DataFrame:
     """Rows of ``name`` past the marks: own id for marked tables, the parent id for child tables."""
     df = _distinct_rows(t, name)
     if name in MARKED_TABLES:
-        return _with_single_row(df, marks.select(F.col(f"mark_{name}").alias("_mark"))).filter(
-            F.col("id") > F.col("_mark")
-        ).drop("_mark")
+        return df.filter(F.col("id") > F.lit(marks[name]))
     parent, fk = PARENT_OF[name]
-    return _with_single_row(df, marks.select(F.col(f"mark_{parent}").alias("_mark"))).filter(
-        F.col(fk) > F.col("_mark")
-    ).drop("_mark")
+    return df.filter(F.col(fk) > F.lit(marks[parent]))
 
 
-def incremental_dump_lines(t: Tables, marks: DataFrame) -> DataFrame:
+def incremental_dump_lines(t: Tables, marks: dict[str, int]) -> DataFrame:
     """(table_name, record_id, line) for every row of the seven recovery tables past the marks."""
     out = None
     for name in RECOVERY_TABLES:
@@ -153,7 +154,7 @@ PROBES = (
 )
 
 
-def recovery_probe(t: Tables, marks: DataFrame) -> DataFrame:
+def recovery_probe(t: Tables, marks: dict[str, int]) -> DataFrame:
     """First rows past each candidate mark: newest 10 responses, oldest 20 resources, oldest 50 observer rows (by
     id). Each probe is a distributed top-k."""
     out = None

@@ -30,7 +30,13 @@ LAST_RESPONSE_FORMAT = "MM-dd-yy HH:mm"
 
 
 def _response_columns(t: Tables) -> DataFrame:
-    return t.responses("user_id", "campaign_id", "privacy_state_id", "upload_timestamp", "epoch_millis")
+    """Distinct responses with the columns the response measures use."""
+    return t.responses("campaign_id", "privacy_state_id", "upload_timestamp", "epoch_millis")
+
+
+def _pairs(t: Tables) -> DataFrame:
+    """Distinct (user, campaign) pairs straight from the raw table (copies share both values)."""
+    return agg.answered_pairs(t.survey_response)
 
 
 def class_measures(t: Tables, classes: DataFrame) -> DataFrame:
@@ -46,7 +52,7 @@ def class_measures(t: Tables, classes: DataFrame) -> DataFrame:
         classes.select(F.col("id").alias("class_id")), "class_id", "left_semi"
     )
     enrolment = students.groupBy("class_id").agg(F.count(F.lit(1)).alias("n_students"))
-    activity = agg.class_activity(links, agg.answered_pairs(responses), students)
+    activity = agg.class_activity(links, _pairs(t), students)
     return (
         classes.select(F.col("id").alias("class_id"), "urn", "name")
         .join(per_class, "class_id", "left")
@@ -116,7 +122,7 @@ def class_campaign_summary(t: Tables, semester="all", subject: str = "all", list
     )
     enrolment = students.groupBy("class_id").agg(F.count(F.lit(1)).alias("n_students"))
     active = (
-        agg.answered_pairs(responses)
+        _pairs(t)
         .join(links, "campaign_id", "inner")
         .join(students.select("user_id", "class_id"), ["user_id", "class_id"], "left_semi")
         .groupBy("class_id", "campaign_id")
@@ -262,7 +268,7 @@ def campaign_participation(
     rows = _name_measures(campaigns, agg.campaign_response_measures(responses))
     keys = campaigns.select("campaign_id", "name_key")
     first_answered = (
-        agg.answered_pairs(responses)
+        _pairs(t)
         .join(keys.select("campaign_id"), "campaign_id", "left_semi")
         .groupBy("user_id")
         .agg(F.min("campaign_id").alias("campaign_id"))
@@ -305,7 +311,7 @@ def class_participation(
     links = agg.class_links(t.campaign_class, classes)
     per_class = agg.class_response_measures(links, agg.campaign_response_measures(responses))
     active = (
-        agg.answered_pairs(responses)
+        _pairs(t)
         .join(links, "campaign_id", "inner")
         .groupBy("class_id")
         .agg(F.count_distinct("user_id").alias("active_users"))
@@ -398,7 +404,7 @@ def class_activity_job(spark: SparkSession, root: str) -> DataFrame:
     classes = _deployment_classes(t)
     links = agg.class_links(t.campaign_class, classes)
     students = student_members(t.class_member, t.app_user)
-    return agg.class_activity(links, agg.answered_pairs(_response_columns(t)), students)
+    return agg.class_activity(links, _pairs(t), students)
 
 
 def student_members_job(spark: SparkSession, root: str) -> DataFrame:
