@@ -80,17 +80,20 @@ PHOTO_SCHEMA = T.StructType(
 )
 
 
+MAX_MEMBERS_PER_ARCHIVE = 20_000
+
+
 def _photo_zip_writer(folder: str):
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
         from pyarrow import fs as pafs
 
         pdf = pdf.sort_values("member")
-        archive = pdf["archive"].iloc[0]
+        file_name = pdf["file_name"].iloc[0]
         found = pdf[pdf["content"].notna()]
         data = _zip_bytes([(m, bytes(c)) for m, c in zip(found["member"], found["content"])])
         filesystem, base = pafs.FileSystem.from_uri(folder)
         filesystem.create_dir(base, recursive=True)
-        with filesystem.open_output_stream(f"{base}/{archive}") as stream:
+        with filesystem.open_output_stream(f"{base}/{file_name}") as stream:
             stream.write(data)
         return pd.DataFrame(
             {"archive": pdf["archive"], "member": pdf["member"], "url": pdf["url"], "found": pdf["content"].notna()}
@@ -99,12 +102,25 @@ def _photo_zip_writer(folder: str):
     return write
 
 
+def split_into_parts(members: DataFrame, group: str, item: str, max_items: int) -> DataFrame:
+    """Add ``part`` and ``n_parts``: a group with more than ``max_items`` rows is spread over
+    ceil(rows / max_items) parts by a hash of ``item``, so no Python call receives an unbounded group. The
+    per-group counts are one row per group."""
+    counts = members.groupBy(group).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(max_items)).cast("int").alias("n_parts")
+    )
+    return members.join(counts, group, "inner").withColumn(
+        "part", F.pmod(F.xxhash64(F.col(item)), F.col("n_parts")).cast("int")
+    )
+
+
 def photo_members(t: Tables, images: DataFrame | None = None) -> DataFrame:
     """(campaign_id, archive, member, url, content): one member per distinct photo resource of each campaign."""
     keys = t.campaign.select(F.col("id").alias("campaign_id"), file_key(F.col("urn")).alias("key"))
     photos = campaign_photos(t, None).select("campaign_id", "uuid", "url").distinct()
     members = photos.join(keys, "campaign_id", "inner").select(
         "campaign_id",
+        "key",
         F.concat(F.col("key"), F.lit("_photos.zip")).alias("archive"),
         F.concat(F.col("uuid"), F.lit(".jpg")).alias("member"),
         "url",
@@ -114,13 +130,26 @@ def photo_members(t: Tables, images: DataFrame | None = None) -> DataFrame:
     return members.join(images.select(F.col("path").alias("url"), "content"), "url", "left")
 
 
-def photo_export(spark: SparkSession, root: str, out: str | None = None, image_folder: str | None = None) -> DataFrame:
+def photo_export(
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    image_folder: str | None = None,
+    max_members: int = MAX_MEMBERS_PER_ARCHIVE,
+) -> DataFrame:
     """One '<key>_photos.zip' per campaign with photos; image bytes are read with the ``binaryFile`` source from
-    ``image_folder`` and matched to resource URLs. Returns (archive, member, url, found)."""
+    ``image_folder`` and matched to resource URLs. A campaign with more than ``max_members`` photos is written as
+    numbered parts '<key>_photos.part-<k>-of-<n>.zip'. Returns (archive, member, url, found)."""
     t = Tables(spark, root)
     images = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(image_folder) if image_folder else None
     folder = work_folder(spark, "photo_export", out)
-    listing = photo_members(t, images).groupBy("archive").applyInPandas(_photo_zip_writer(f"{folder}/zips"), PHOTO_SCHEMA)
+    parted = split_into_parts(photo_members(t, images), "archive", "member", max_members).withColumn(
+        "file_name",
+        F.when(F.col("n_parts") == 1, F.col("archive")).otherwise(
+            F.format_string("%s_photos.part-%d-of-%d.zip", F.col("key"), F.col("part") + 1, F.col("n_parts"))
+        ),
+    )
+    listing = parted.groupBy("file_name").applyInPandas(_photo_zip_writer(f"{folder}/zips"), PHOTO_SCHEMA)
     return write_table(listing, f"{folder}/members")
 
 

@@ -147,7 +147,8 @@ def _archive_writer(folder: str):
         from pyarrow import fs as pafs
 
         first = pdf.iloc[0]
-        archive = f"{first['key']}.zip"
+        n_parts = int(first["n_parts"])
+        archive = f"{first['key']}.zip" if n_parts == 1 else f"{first['key']}.part-{int(first['part']) + 1}-of-{n_parts}.zip"
         members = [("campaign.xml", (first["xml"] or "").encode("utf-8"))]
         lines = [x for x in pdf.sort_values(["sort_response", "sort_answer"])["line"].tolist() if x is not None]
         if first["n_responses"] > 0:
@@ -174,11 +175,18 @@ def _archive_writer(folder: str):
     return write
 
 
-def campaign_archives(t: Tables, decisions: DataFrame, folder: str, images: DataFrame | None = None) -> DataFrame:
+MAX_ROWS_PER_ARCHIVE = 500_000
+
+
+def campaign_archives(
+    t: Tables, decisions: DataFrame, folder: str, images: DataFrame | None = None, max_rows: int = MAX_ROWS_PER_ARCHIVE
+) -> DataFrame:
     """Write a private '<key>.zip' per deleted campaign with campaign.xml, responses.csv (when it has responses) and
     photos.zip (when it also has a photo prompt); returns (campaign_id, archive, member, size).
 
-    Member rows are built with joins and grouped per campaign; one Python call packs one campaign. ``images`` holds
+    Member rows are built with joins and grouped per campaign; one Python call packs one archive. A campaign with
+    more than ``max_rows`` answer rows is split by response into numbered archives '<key>.part-<k>-of-<n>.zip', each
+    holding the definition and its share of responses and photos, so no call receives an unbounded group. ``images`` holds
     (path, content) image bytes (e.g. from the ``binaryFile`` source) matched to resource URLs; missing images are
     left out of photos.zip.
     """
@@ -213,8 +221,13 @@ def campaign_archives(t: Tables, decisions: DataFrame, folder: str, images: Data
         )
     else:
         rows = rows.withColumn("photo", F.lit(None).cast("binary")).withColumn("photo_name", F.lit(None).cast("string"))
-    grouped = deleted.join(rows.drop("_uuid", "url"), "campaign_id", "left")
-    return grouped.groupBy("campaign_id").applyInPandas(_archive_writer(folder), ARCHIVE_SCHEMA)
+    from campuspulse.plans.exports import split_into_parts
+
+    parted = split_into_parts(rows.drop("_uuid", "url"), "campaign_id", "sort_response", max_rows)
+    grouped = deleted.join(parted, "campaign_id", "left").withColumn(
+        "n_parts", F.coalesce("n_parts", F.lit(1))
+    ).withColumn("part", F.coalesce("part", F.lit(0)))
+    return grouped.groupBy("campaign_id", "part").applyInPandas(_archive_writer(folder), ARCHIVE_SCHEMA)
 
 
 # -- entry points taking (spark, root) -------------------------------------------------------------------------------

@@ -73,3 +73,22 @@ class Tables:
     @cached_property
     def names(self) -> tuple[str, ...]:
         return tuple(SCHEMAS)
+
+
+def jdbc_scan(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    lower_id: int,
+    upper_id: int,
+    partitions: int,
+    properties: dict | None = None,
+) -> DataFrame:
+    """Read a platform table straight from the server's database, split into ``partitions`` parallel range reads on
+    ``id`` between ``lower_id`` and ``upper_id`` (bounds only shape the ranges; no row is dropped), then cast to the
+    declared schema."""
+    df = spark.read.jdbc(
+        url, name, column="id", lowerBound=lower_id, upperBound=upper_id, numPartitions=partitions,
+        properties=properties or {},
+    )
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
