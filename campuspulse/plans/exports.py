@@ -65,9 +65,11 @@ def write_response_csv(rows: DataFrame, path: str) -> None:
 
 
 def response_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    rows = response_rows(Tables(spark, root))
-    write_response_csv(rows, f"{work_folder(spark, 'response_export', out)}/csv")
-    return rows.select(*EXPORT_COLUMNS)
+    """Answer rows written once as a table, then as one CSV folder per campaign key; returns the rows."""
+    folder = work_folder(spark, "response_export", out)
+    rows = write_table(response_rows(Tables(spark, root)).select(*EXPORT_COLUMNS), f"{folder}/rows")
+    write_response_csv(rows, f"{folder}/csv")
+    return rows
 
 
 PHOTO_SCHEMA = T.StructType(
@@ -196,6 +198,6 @@ def parse_payloads(payloads: DataFrame, column: str = "payload") -> tuple[DataFr
         F.col("s.timezone").alias("timezone"),
         F.col("s.location_status").alias("location_status"),
         F.col("s.survey_launch_context").alias("launch_context"),
-        F.explode_outer("s.responses").alias("r"),
+        F.explode("s.responses").alias("r"),
     ).select(*INGEST_COLUMNS[:6], F.col("r.prompt_id").alias("prompt_id"), F.col("r.value").alias("value"))
     return answers, rejected
