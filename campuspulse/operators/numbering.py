@@ -4,7 +4,11 @@ An unpartitioned ``row_number()`` window moves the whole input into a single tas
 by the sort keys (a distributed sort), numbered inside each range partition, and shifted by the row count of the earlier
 partitions. The per-partition counts form a table of (partitions x groups) rows, so only that small table is
 aggregated in one place. The sort keys must form a total order (end them with a unique column) so that the numbering
-is deterministic when a stage is recomputed.
+is deterministic.
+
+The sorted rows are checkpointed (to the shared ``spark.checkpoint.dir``) before they are counted and numbered. Both
+branches then read the very same partitions; without it the optimizer may prune the counting branch to a different
+plan whose range bounds are sampled from other input, which would shift partition boundaries between the branches.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ def number_rows(
 ) -> DataFrame:
     """Add ``name`` = 1..n following ``order_by``, restarting for each value of ``partition_by``."""
     groups = [F.col(c) for c in partition_by]
-    ordered = df.orderBy(*groups, *order_by).withColumn("_part", F.spark_partition_id())
+    ordered = df.orderBy(*groups, *order_by).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     local = ordered.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", *partition_by).orderBy(*order_by))
     )

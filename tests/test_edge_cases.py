@@ -232,3 +232,18 @@ def test_allocation_is_unique_and_fails_when_names_run_out(spark):
         allocate_usernames(more, ["name"], taken, "x", 1, seed=3)
     again = [r.username for r in allocate_usernames(rows.repartition(3), ["name"], taken, "x", 1, seed=3).collect()]
     assert sorted(again) == sorted(names)
+
+
+def test_number_rows_is_consistent_with_sparse_range_sampling(spark):
+    # Sampling only one key per partition makes range bounds depend on the input order; the numbering must not.
+    spark.conf.set("spark.sql.execution.rangeExchange.sampleSizePerPartition", "1")
+    try:
+        left = spark.range(0, 3000, numPartitions=6).select((F.col("id") * 7 % 3000).alias("id"))
+        right = spark.range(0, 3000, numPartitions=5).select(F.col("id"), (F.col("id") % 13).alias("k"))
+        joined = left.join(right, "id", "left").repartition(7)
+        rows = number_rows(joined, [F.col("k").asc(), F.col("id").asc()], "n").collect()
+        assert sorted(r.n for r in rows) == list(range(1, 3001))
+        order = sorted(rows, key=lambda r: (r.k, r.id))
+        assert [r.n for r in order] == list(range(1, 3001))
+    finally:
+        spark.conf.unset("spark.sql.execution.rangeExchange.sampleSizePerPartition")
