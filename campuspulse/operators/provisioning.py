@@ -256,5 +256,5 @@ def account_sheet_lines(accounts: DataFrame, layout: str) -> DataFrame:
 
 def write_account_sheet(lines: DataFrame, path: str) -> None:
     """Write the sheet as text parts in line order (range-partitioned, so concatenating the parts by name gives the
-    sheet; the header is the first line of the first part)."""
-    lines.orderBy("line_no").select("line").write.mode("overwrite").text(path)
+    sheet; the header is the first line of the first part) to a new folder."""
+    lines.orderBy("line_no").select("line").write.mode("errorifexists").text(path)

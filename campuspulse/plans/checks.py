@@ -18,7 +18,7 @@ def response_scan(spark: SparkSession, root: str, out: str | None = None) -> Dat
     t = Tables(spark, root)
     valid, rejected = split_valid(t.survey_response, "survey_response")
     folder = work_folder(spark, "response_scan", out)
-    rejected.write.mode("overwrite").parquet(f"{folder}/rejected")
+    rejected.write.mode("errorifexists").parquet(f"{folder}/rejected")
     return valid.dropDuplicates(["id"]).select(*SCHEMAS["survey_response"].names)
 
 

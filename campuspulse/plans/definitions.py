@@ -23,5 +23,5 @@ def malformed_definition_audit(spark: SparkSession, root: str, out: str | None =
     """Classify every definition; unparseable ones are copied to a quarantine table. Bad XML never fails the job."""
     folder = work_folder(spark, "malformed_definition_audit", out)
     audit = write_table(defs.classify_definitions(Tables(spark, root).campaign), f"{folder}/audit")
-    audit.filter(F.col("status") == "unparseable").write.mode("overwrite").parquet(f"{folder}/quarantine")
+    audit.filter(F.col("status") == "unparseable").write.mode("errorifexists").parquet(f"{folder}/quarantine")
     return audit.select("campaign_id", "urn", "status", "n_bad")

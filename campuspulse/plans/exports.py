@@ -52,7 +52,7 @@ def write_response_csv(rows: DataFrame, path: str) -> None:
     (
         rows.repartitionByRange("file_key", "survey_response_id")
         .sortWithinPartitions("file_key", "survey_response_id", "prompt_id")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("file_key")
         .option("header", True)
         .option("quote", '"')

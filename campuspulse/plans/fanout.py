@@ -30,7 +30,7 @@ def campaign_fanout(
     checked = write_table(checked, f"{out}/checked")
     refused = checked.filter(~F.coalesce(F.col("_wf"), F.lit(False)) | F.col("_own"))
     refused.select("definition_id", "name", F.when(F.col("_wf"), "own identity").otherwise("not well-formed").alias("reason")).write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(f"{out}/refused")
     accepted = checked.filter(F.col("_wf") & ~F.col("_own"))
     if fan_out_ids is not None:
@@ -39,5 +39,5 @@ def campaign_fanout(
         F.col("status") == "ok"
     )
     campaigns = write_table(created, f"{out}/campaigns")
-    campaigns.select("campaign_urn", "class_id").write.mode("overwrite").parquet(f"{out}/campaign_class")
+    campaigns.select("campaign_urn", "class_id").write.mode("errorifexists").parquet(f"{out}/campaign_class")
     return campaigns.select("definition_id", "class_id", "campaign_urn", "campaign_name")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` to ``path`` (replacing that folder) and return the written table."""
-    writer = df.write.mode("overwrite").format(fmt)
+    """Write ``df`` to a new folder ``path`` (failing if it exists; nothing is replaced) and return the written
+    table."""
+    writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -28,10 +29,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def write_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` unless a committed copy (a ``_SUCCESS`` marker) is already there, then read it back. A rerun
-    after a failure therefore neither repeats nor duplicates a completed write."""
+    after a failure therefore neither repeats nor duplicates a completed write. Files become visible only when a
+    write job commits, so an attempt that failed left nothing behind and appending to the folder deletes nothing."""
     spark = df.sparkSession
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

@@ -105,7 +105,7 @@ def write_dump_lines(lines: DataFrame, path: str, partition_by: Sequence[str], m
     """Write dump lines as text part files, one folder per ``partition_by`` value, each part bounded in records."""
     (
         lines.select(*partition_by, F.col("line").alias("value"))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy(*partition_by)
         .option("maxRecordsPerFile", max_records_per_file)
         .text(path)
@@ -399,4 +399,4 @@ def recovery_restore(
             F.greatest(F.coalesce("_amax", F.lit(0)), F.coalesce("_tmax", F.lit(0))).cast("long").alias("max_id_after"),
         )
         summary = row if summary is None else summary.unionByName(row)
-    return write_table(summary, f"{out}/_summary")
+    return write_once(summary, f"{out}/summary")

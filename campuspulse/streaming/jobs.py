@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from campuspulse.operators.sync import account_changes, merge_sync_state
 from campuspulse.plans.exports import PAYLOAD_SCHEMA
-from campuspulse.plans.output import path_exists
+from campuspulse.plans.output import path_exists, write_once
 from campuspulse.sources import dumps
 from campuspulse.sources.schemas import SCHEMAS
 
@@ -40,8 +40,9 @@ def account_sync_stream(
     """Process account snapshots (Parquet files of seq, username, password) in arrival order.
 
     For each micro-batch the state of the previous batch id is read, each snapshot in the batch is compared with the
-    running state in ``seq`` order, the changes are written to ``<out>/changes/batch=<id>`` (overwritten on a replay,
-    so at-least-once delivery gives exactly-once output) and the new state to ``<out>/state/batch=<id>``.
+    running state in ``seq`` order, the changes are written to ``<out>/changes/batch=<id>`` (each folder is
+    written once: a replayed batch finds its committed output and keeps it, so at-least-once delivery gives
+    exactly-once output) and the new state to ``<out>/state/batch=<id>``.
     """
     stream = spark.readStream.schema(SNAPSHOT_SCHEMA).options(**_limit(files_per_batch)).parquet(snapshots)
 
@@ -65,8 +66,8 @@ def account_sync_stream(
             changes = found if changes is None else changes.unionByName(found)
             state = merge_sync_state(state, snap)
         if changes is not None:
-            changes.write.mode("overwrite").parquet(f"{out}/changes/batch={batch_id}")
-        state.write.mode("overwrite").parquet(f"{out}/state/batch={batch_id}")
+            write_once(changes, f"{out}/changes/batch={batch_id}")
+        write_once(state, f"{out}/state/batch={batch_id}")
 
     query = (
         stream.writeStream.foreachBatch(process)
@@ -122,7 +123,7 @@ def class_totals_stream(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        write_once(batch, f"{out}/batch={batch_id}")
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     if available_now:
@@ -189,7 +190,7 @@ def upload_ingest_stream(
 
     A survey key seen before is dropped (streaming ``dropDuplicates`` keyed by survey_key; its state holds one entry
     per survey, so a RocksDB state store suits large deployments). Each batch is written under ``batch=<id>`` and
-    overwritten on a replay, so restarts neither lose nor repeat rows.
+    written once (a replay keeps the committed output), so restarts neither lose nor repeat rows.
     """
     stream = spark.readStream.schema(PAYLOAD_FILE_SCHEMA).options(**_limit(files_per_batch)).json(payloads)
     parsed = stream.withColumn("_surveys", F.from_json("payload", PAYLOAD_SCHEMA))
@@ -202,12 +203,14 @@ def upload_ingest_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        batch.select("survey_key", "s.survey_id", "s.time", "s.timezone", "s.location_status").write.mode(
-            "overwrite"
-        ).parquet(f"{out}/responses/batch={batch_id}")
-        batch.select("survey_key", F.explode("s.responses").alias("r")).select(
-            "survey_key", "r.prompt_id", "r.value"
-        ).write.mode("overwrite").parquet(f"{out}/answers/batch={batch_id}")
+        write_once(
+            batch.select("survey_key", "s.survey_id", "s.time", "s.timezone", "s.location_status"),
+            f"{out}/responses/batch={batch_id}",
+        )
+        write_once(
+            batch.select("survey_key", F.explode("s.responses").alias("r")).select("survey_key", "r.prompt_id", "r.value"),
+            f"{out}/answers/batch={batch_id}",
+        )
         batch.unpersist()
 
     writer = surveys.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
