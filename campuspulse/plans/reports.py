@@ -194,9 +194,11 @@ def deployment_reports(
     tagged_classes = classes.withColumn("_dep", F.explode(F.filter(F.array(*tags), lambda x: x.isNotNull())))
     chosen = tagged_classes.select("id", "urn", "name").dropDuplicates(["id"])
     summary = format_summary(class_measures(t, chosen))
+    # One row per (deployment, class): materialised once so the summary and every top-k read it instead of
+    # recomputing the class measures.
     per_dep = summary.join(
         tagged_classes.select(F.col("id").alias("class_id"), "_dep.semester", "_dep.subject"), "class_id", "inner"
-    )
+    ).checkpoint(eager=True)
     parts = []
     if "summary" in grains:
         numbered = number_rows(per_dep, _by_urn(), "rank", partition_by=("semester", "subject"))
