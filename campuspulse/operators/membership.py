@@ -13,14 +13,14 @@ from campuspulse.operators.filters import class_search
 ROLE_NAMES = {1: "privileged", 2: "restricted"}
 
 
-def _member_names(memberships: DataFrame, users: DataFrame) -> DataFrame:
-    """(class_id, user_id, role, username) of memberships whose user exists; repeated rows count once."""
+def _member_names(memberships: DataFrame, users: DataFrame, classes: DataFrame | None = None) -> DataFrame:
+    """(class_id, user_id, role, username) of memberships whose user exists; repeated rows count once. With
+    ``classes`` (a frame with class_id) the memberships are restricted to those classes before any join."""
     u = users.select(F.col("id").alias("user_id"), "username")
-    return (
-        memberships.select("class_id", "user_id", "user_class_role_id")
-        .dropDuplicates(["class_id", "user_id"])
-        .join(u, "user_id", "inner")
-    )
+    m = memberships.select("class_id", "user_id", "user_class_role_id")
+    if classes is not None:
+        m = m.join(classes.select("class_id"), "class_id", "left_semi")
+    return m.dropDuplicates(["class_id", "user_id"]).join(u, "user_id", "inner")
 
 
 def policy_accounts(
@@ -41,13 +41,20 @@ def policy_accounts(
     named = F.lit(False)
     for term in name_terms:
         named = named | name.contains(term.lower())
-    rows = (
-        users.select(F.col("id").alias("user_id"), "username", "password", "enabled")
-        .join(memberships.select("user_id", "class_id"), "user_id", "inner")
-        .join(classes.select(F.col("id").alias("class_id"), "urn"), "class_id", "left")
+    # The two branches of the OR are computed apart: the name branch needs no class at all, and the class branch
+    # joins memberships only with the (few) policy classes, so the public class -- a large share of all
+    # memberships -- never meets the class table in a skewed join.
+    members = users.select(F.col("id").alias("user_id"), "username", "password", "enabled").join(
+        memberships.select("user_id", "class_id"), "user_id", "inner"
+    )
+    by_name = members.filter(named).select("username", "password")
+    policy_classes = classes.filter(in_policy_class).select(F.col("id").alias("class_id"))
+    by_class = (
+        members.filter(F.col("enabled") & ~F.col("username").contains("."))
+        .join(policy_classes, "class_id", "left_semi")
+        .select("username", "password")
     )
-    keep = (F.col("enabled") & ~F.col("username").contains(".") & in_policy_class) | named
-    return rows.filter(keep).select("username", "password").distinct()
+    return by_name.unionByName(by_class).distinct()
 
 
 def _with_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -63,8 +70,7 @@ def missing_required(
     chosen = classes.filter(F.col("urn").rlike(regex)).select(F.col("id").alias("class_id"), "urn")
     names = required.select("username").distinct()
     present = (
-        _member_names(memberships, users)
-        .join(chosen.select("class_id"), "class_id", "left_semi")
+        _member_names(memberships, users, chosen)
         .join(names, "username", "left_semi")
         .select("class_id", "username")
         .distinct()
@@ -134,6 +140,33 @@ def class_role_list(memberships: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def class_members_matching(chosen: DataFrame, memberships: DataFrame, users: DataFrame, matcher: str) -> DataFrame:
+    """(class_id, user_id, user_class_role_id, username) of the chosen classes' members whose username holds
+    ``matcher`` (case-sensitive)."""
+    return _member_names(memberships, users, chosen).filter(F.col("username").contains(matcher))
+
+
+def class_teachers(
+    classes: DataFrame,
+    memberships: DataFrame,
+    users: DataFrame,
+    term: str = "ids",
+    exclude_urns: Sequence[str] = (),
+    matcher: str = "lausd-",
+) -> DataFrame:
+    """Per class found by ``term``: (class_id, urn, teacher), the greatest matching username with role 1 or NULL."""
+    chosen = class_search(classes, contains=term, exclude_urns=exclude_urns).select(
+        F.col("id").alias("class_id"), "urn"
+    )
+    teachers = (
+        class_members_matching(chosen, memberships, users, matcher)
+        .filter(F.col("user_class_role_id") == 1)
+        .groupBy("class_id")
+        .agg(F.max("username").alias("teacher"))
+    )
+    return chosen.join(teachers, "class_id", "left")
+
+
 def class_roster(
     classes: DataFrame,
     memberships: DataFrame,
@@ -147,11 +180,7 @@ def class_roster(
     chosen = class_search(classes, contains=term, exclude_urns=exclude_urns).select(
         F.col("id").alias("class_id"), "urn"
     )
-    matching = (
-        _member_names(memberships, users)
-        .filter(F.col("username").contains(matcher))
-        .join(chosen.select("class_id"), "class_id", "left_semi")
-    )
+    matching = class_members_matching(chosen, memberships, users, matcher)
     per_class = matching.groupBy("class_id").agg(
         F.max(F.when(F.col("user_class_role_id") == 1, F.col("username"))).alias("teacher"),
         F.array_sort(F.collect_set("username")).alias("members"),

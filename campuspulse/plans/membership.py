@@ -65,8 +65,8 @@ def grant_memberships_job(spark: SparkSession, root: str, out: str | None = None
 
 def pseudonymise_classes_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    roster = mem.class_roster(t.school_class, t.class_member, t.app_user, "ids", HISTORY_EXCLUDED, "lausd-")
-    return mem.pseudonymise_classes(roster).select("class_id", "urn", "teacher", "key", "rewritten")
+    teachers = mem.class_teachers(t.school_class, t.class_member, t.app_user, "ids", HISTORY_EXCLUDED, "lausd-")
+    return mem.pseudonymise_classes(teachers).select("class_id", "urn", "teacher", "key", "rewritten")
 
 
 # -- analysis-session histories --------------------------------------------------------------------------------------
@@ -84,9 +84,11 @@ def history_scan(spark: SparkSession, home: str) -> DataFrame:
 def history_by_class(classes: DataFrame, memberships: DataFrame, users: DataFrame, history: DataFrame) -> DataFrame:
     """(key, username, path, content): each matching member's history filed under the class's pseudonymous key, once
     per (key, username); members without history are skipped."""
-    roster = mem.class_roster(classes, memberships, users, "ids", HISTORY_EXCLUDED, "lausd-")
-    keyed = mem.pseudonymise_classes(roster)
-    pairs = keyed.select("key", F.explode("members").alias("username")).distinct()
+    keyed = mem.pseudonymise_classes(mem.class_teachers(classes, memberships, users, "ids", HISTORY_EXCLUDED, "lausd-"))
+    members = mem.class_members_matching(keyed.select("class_id"), memberships, users, "lausd-")
+    pairs = keyed.select("class_id", "key").join(members.select("class_id", "username"), "class_id", "inner").select(
+        "key", "username"
+    ).distinct()
     return pairs.join(history, "username", "inner").select(
         "key", "username", F.concat(F.col("key"), F.lit("/"), F.col("username"), F.lit(".txt")).alias("path"), "content"
     )

@@ -281,7 +281,7 @@ def campaign_photos_job(spark: SparkSession, root: str) -> DataFrame:
     return campaign_photos(Tables(spark, root), CHOSEN_CAMPAIGNS).select(*SCHEMAS["url_based_resource"].names)
 
 
-def campaign_dump(spark: SparkSession, root: str, out: str | None = None, max_records_per_file: int = 200_000) -> DataFrame:
+def campaign_dump(spark: SparkSession, root: str, out: str | None = None, max_records_per_file: int = dumps.DEFAULT_MAX_RECORDS_PER_FILE) -> DataFrame:
     """Dump campaigns 1-3 (row, responses, answers, photo resources) as text files, one folder per campaign and dump;
     returns the written lines."""
     lines = campaign_dump_lines(Tables(spark, root), CHOSEN_CAMPAIGNS)
@@ -291,7 +291,7 @@ def campaign_dump(spark: SparkSession, root: str, out: str | None = None, max_re
     return table
 
 
-def incremental_recovery_dump(spark: SparkSession, root: str, out: str | None = None, max_records_per_file: int = 200_000) -> DataFrame:
+def incremental_recovery_dump(spark: SparkSession, root: str, out: str | None = None, max_records_per_file: int = dumps.DEFAULT_MAX_RECORDS_PER_FILE) -> DataFrame:
     """Dump the seven recovery tables past marks floor(max id / 2), one folder per table, bounded part files."""
     t = Tables(spark, root)
     lines = incremental_dump_lines(t, high_water_marks(t))
