@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # Subject aliases of the deployment reports: the 'ecs' course also runs as a seminar.
 SUBJECT_ALIASES = {"ecs": "ecs|seminar"}

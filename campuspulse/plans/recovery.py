@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campuspulse.operators.filters import rows_after
-from campuspulse.operators.numbering import number_rows
 from campuspulse.plans.output import write_once, write_table
 from campuspulse.session import work_folder
 from campuspulse.sources import dumps
