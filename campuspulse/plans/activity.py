@@ -56,3 +56,53 @@ def prompt_skip_rates_job(spark: SparkSession, root: str) -> DataFrame:
 
 def observer_daily_points_job(spark: SparkSession, root: str) -> DataFrame:
     return observer_daily_points(Tables(spark, root))
+
+
+def class_response_trend(t: Tables, semester="all", subject: str = "all", list_all: int = 0) -> DataFrame:
+    """Per deployment class and upload week (Monday): responses, shared responses and distinct responding users of
+    the class's campaigns. Responses are reduced per (campaign, week) -- and to distinct (campaign, week, user)
+    for the user count -- before they meet the campaign-class bridge."""
+    from campuspulse.operators.aggregates import class_links
+    from campuspulse.operators.filters import deployment_filter
+
+    classes = deployment_filter(t.school_class, semester, subject, list_all)
+    links = class_links(t.campaign_class, classes)
+    week = F.to_date(F.date_trunc("week", F.col("upload_timestamp")))
+    counts = (
+        t.responses("campaign_id", "privacy_state_id", "upload_timestamp")
+        .withColumn("week", week)
+        .groupBy("campaign_id", "week")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("privacy_state_id") == 1).alias("s"))
+    )
+    users = t.survey_response.select("campaign_id", "user_id", week.alias("week")).distinct()
+    per_class = (
+        links.join(counts, "campaign_id", "inner")
+        .groupBy("class_id", "week")
+        .agg(F.sum("n").cast("long").alias("responses"), F.sum("s").cast("long").alias("shared"))
+    )
+    active = links.join(users, "campaign_id", "inner").groupBy("class_id", "week").agg(
+        F.count_distinct("user_id").alias("users")
+    )
+    return per_class.join(active, ["class_id", "week"], "inner").select("class_id", "week", "responses", "shared", "users")
+
+
+def audit_request_latency(t: Tables, accuracy: int = 10_000) -> DataFrame:
+    """Per request path and UTC day: requests, median and 95th percentile of the server time
+    (respond - received, ms) and the maximum. Percentiles are approximate (Greenwald-Khanna summaries merged
+    map-side, rank error about 1/accuracy), so a busy path costs a bounded summary per partition."""
+    latency = (F.col("respond_millis") - F.col("received_millis")).alias("ms")
+    rows = t.audit.select("uri", F.to_date("db_timestamp").alias("day"), latency)
+    return rows.groupBy("uri", "day").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.percentile_approx("ms", 0.5, accuracy).alias("p50_ms"),
+        F.percentile_approx("ms", 0.95, accuracy).alias("p95_ms"),
+        F.max("ms").alias("max_ms"),
+    )
+
+
+def class_response_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    return class_response_trend(Tables(spark, root))
+
+
+def audit_request_latency_job(spark: SparkSession, root: str) -> DataFrame:
+    return audit_request_latency(Tables(spark, root))

@@ -247,3 +247,23 @@ def test_number_rows_is_consistent_with_sparse_range_sampling(spark):
         assert [r.n for r in order] == list(range(1, 3001))
     finally:
         spark.conf.unset("spark.sql.execution.rangeExchange.sampleSizePerPartition")
+
+
+def test_latency_percentiles_within_rank_error(spark, data_dir):
+    from campuspulse.plans.activity import audit_request_latency
+
+    root = f"{data_dir}/sf0.01"
+    got = audit_request_latency(Tables(spark, root)).collect()
+    values = {}
+    for r in spark.read.parquet(f"{root}/audit.parquet").select(
+        "uri", F.to_date("db_timestamp").alias("day"), (F.col("respond_millis") - F.col("received_millis")).alias("ms")
+    ).collect():
+        values.setdefault((r.uri, r.day), []).append(r.ms)
+    assert {(r.uri, r.day) for r in got} == set(values)
+    for r in got:
+        xs = sorted(values[(r.uri, r.day)])
+        assert r.requests == len(xs) and r.max_ms == xs[-1]
+        for p, v in ((0.5, r.p50_ms), (0.95, r.p95_ms)):
+            lo = xs[max(0, int(p * len(xs)) - 1 - len(xs) // 1000)]
+            hi = xs[min(len(xs) - 1, int(p * len(xs)) + 1 + len(xs) // 1000)]
+            assert lo <= v <= hi
