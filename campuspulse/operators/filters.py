@@ -52,3 +52,14 @@ def rows_after(df: DataFrame, column: str, cutoff) -> DataFrame:
     """Rows whose ``column`` is strictly greater than ``cutoff`` (pushed down to the Parquet scan)."""
     bound = F.to_timestamp_ntz(F.lit(cutoff)) if isinstance(cutoff, str) else F.lit(cutoff)
     return df.filter(F.col(column) > bound)
+
+
+def first_rows_after(df: DataFrame, column: str, cutoff, k: int, descending: bool = False) -> DataFrame:
+    """The k rows with ``column`` strictly greater than ``cutoff``, taken from the smallest values (or the greatest
+    when ``descending``), with ``ord`` 1..k in that order. A distributed top-k: each partition keeps k rows."""
+    from pyspark.sql import Window
+
+    order = F.col(column).desc() if descending else F.col(column).asc()
+    top = rows_after(df, column, cutoff).orderBy(order).limit(k)
+    # At most k rows remain, so this window is bounded by k.
+    return top.withColumn("ord", F.row_number().over(Window.orderBy(order)).cast("int"))

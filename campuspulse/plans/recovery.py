@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuspulse.operators.filters import rows_after
+from campuspulse.operators.filters import first_rows_after, rows_after
 from campuspulse.plans.output import write_once, write_table
 from campuspulse.session import work_folder
 from campuspulse.sources import dumps
@@ -155,19 +155,14 @@ PROBES = (
 
 def recovery_probe(t: Tables, marks: dict[str, int]) -> DataFrame:
     """First rows past each candidate mark: newest 10 responses, oldest 20 resources, oldest 50 observer rows (by
-    id). Each probe is a distributed top-k."""
+    id; repeated response ids once)."""
     out = None
     for probe, name, ts, k, newest in PROBES:
-        past = incremental_rows(t, marks, name).select("id", F.col(ts).alias("ts"))
-        order = F.col("id").desc() if newest else F.col("id").asc()
-        top = past.orderBy(order).limit(k)
-        ranked = top.select(
-            F.lit(probe).alias("probe"),
-            F.row_number().over(Window.orderBy(order)).cast("int").alias("ord"),
-            F.col("id").alias("record_id"),
-            "ts",
+        rows = _distinct_rows(t, name).select("id", F.col(ts).alias("ts"))
+        top = first_rows_after(rows, "id", marks[name], k, descending=newest).select(
+            F.lit(probe).alias("probe"), "ord", F.col("id").alias("record_id"), "ts"
         )
-        out = ranked if out is None else out.unionByName(ranked)
+        out = top if out is None else out.unionByName(top)
     return out
 
 
