@@ -255,6 +255,6 @@ def account_sheet_lines(accounts: DataFrame, layout: str) -> DataFrame:
 
 
 def write_account_sheet(lines: DataFrame, path: str) -> None:
-    """Write the sheet as text parts in line order (range-partitioned, so concatenating the parts by name gives the
-    sheet; the header is the first line of the first part) to a new folder."""
-    lines.orderBy("line_no").select("line").write.mode("errorifexists").text(path)
+    """Write the sheet as one text file (header first, then accounts in line order) to a new folder. The sort is
+    distributed; only the final write streams the sorted partitions through one task, in order."""
+    lines.orderBy("line_no").select("line").coalesce(1).write.mode("errorifexists").text(path)

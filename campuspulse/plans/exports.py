@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campuspulse.functions.text import file_key
-from campuspulse.plans.output import write_table
+from campuspulse.plans.output import write_grouped, write_table
 from campuspulse.plans.recovery import campaign_photos
 from campuspulse.plans.retention import _zip_bytes
 from campuspulse.session import work_folder
@@ -45,22 +45,24 @@ def response_rows(t: Tables) -> DataFrame:
     )
 
 
-def write_response_csv(rows: DataFrame, path: str) -> None:
-    """One CSV folder per campaign key (``file_key=<key>``). Rows are range-partitioned by (key, response) so a
-    campaign holding a large share of answers is written by several tasks as consecutive part files instead of one.
-    Quotes are doubled, spaces kept, and every field holding a separator, quote or line break is quoted."""
-    (
-        rows.repartitionByRange("file_key", "survey_response_id")
-        .sortWithinPartitions("file_key", "survey_response_id", "prompt_id")
-        .write.mode("errorifexists")
-        .partitionBy("file_key")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        .csv(path)
+MAX_ROWS_PER_CSV = 1_000_000
+
+
+def write_response_csv(rows: DataFrame, path: str, max_rows: int = MAX_ROWS_PER_CSV) -> None:
+    """One CSV file per campaign key (folder ``file_key=<key>``), rows in response order. A campaign above
+    ``max_rows`` answers is split over several files in its folder, written by several tasks. Quotes are doubled,
+    spaces kept, and every field holding a separator, quote or line break is quoted."""
+    write_grouped(
+        rows,
+        path,
+        ("file_key",),
+        max_rows,
+        fmt="csv",
+        sort_cols=("survey_response_id", "prompt_id"),
+        options={
+            "header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False,
+            "ignoreTrailingWhiteSpace": False, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+        },
     )
 
 

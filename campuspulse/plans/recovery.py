@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuspulse.operators.filters import first_rows_after, rows_after
-from campuspulse.plans.output import write_once, write_table
+from campuspulse.plans.output import write_grouped, write_once, write_table
 from campuspulse.session import work_folder
 from campuspulse.sources import dumps
 from campuspulse.sources.schemas import SCHEMAS
@@ -101,13 +101,17 @@ def _line_of(df: DataFrame, schema_name: str) -> Column:
 
 
 def write_dump_lines(lines: DataFrame, path: str, partition_by: Sequence[str], max_records_per_file: int) -> None:
-    """Write dump lines as text part files, one folder per ``partition_by`` value, each part bounded in records."""
-    (
-        lines.select(*partition_by, F.col("line").alias("value"))
-        .write.mode("errorifexists")
-        .partitionBy(*partition_by)
-        .option("maxRecordsPerFile", max_records_per_file)
-        .text(path)
+    """Write dump lines as text files, one folder per ``partition_by`` value: one file per folder, or several files
+    of at most ``max_records_per_file`` records for a large table or campaign."""
+    write_grouped(
+        lines.select(*partition_by, "record_id", F.col("line").alias("value")),
+        path,
+        tuple(partition_by),
+        max_records_per_file,
+        fmt="text",
+        sort_cols=("record_id",),
+        options={"maxRecordsPerFile": max_records_per_file},
+        drop_after_sort=("record_id",),
     )
 
 
@@ -350,6 +354,17 @@ APPEND_ORDER = (
 )
 
 
+def append_restored(appended: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
+    """Write the appended rows of each table in its own layout under ``<out>/<table>``, parents before children,
+    each table once (a rerun after a failure keeps what was committed). Returns the written tables."""
+    written = {}
+    for name in APPEND_ORDER:
+        if name in appended:
+            rows = as_table_rows(appended[name], name, FOREIGN_KEYS.get(name))
+            written[name] = write_once(rows, f"{out}/{name}")
+    return written
+
+
 def read_dump_folders(spark: SparkSession, folder: str, tables: Sequence[str] = RECOVERY_TABLES) -> dict[str, DataFrame]:
     """Typed rows of each table's dump folder ``<folder>/table_name=<name>``."""
     return {name: dumps.dump_read(spark, f"{folder}/table_name={name}", SCHEMAS[name]) for name in tables}
@@ -372,10 +387,7 @@ def recovery_restore(
     appended["observer_stream_data"] = shift_by_offset(
         dumped["observer_stream_data"], targets["observer_stream_data"], marks["observer_stream_data"]
     ).drop("_offset")
-    written = {}
-    for name in APPEND_ORDER:
-        rows = as_table_rows(appended[name], name, FOREIGN_KEYS.get(name))
-        written[name] = write_once(rows, f"{out}/{name}")
+    written = append_restored(appended, out)
     summary = None
     for name in APPEND_ORDER:
         collisions = written[name].select("id").join(targets[name].select("id"), "id", "left_semi")
