@@ -138,10 +138,10 @@ def incremental_rows(t: Tables, marks: dict[str, int], name: str) -> DataFrame:
     return df.filter(F.col(fk) > F.lit(marks[parent]))
 
 
-def incremental_dump_lines(t: Tables, marks: dict[str, int]) -> DataFrame:
-    """(table_name, record_id, line) for every row of the seven recovery tables past the marks."""
+def incremental_dump_lines(t: Tables, marks: dict[str, int], tables: Sequence[str] = RECOVERY_TABLES) -> DataFrame:
+    """(table_name, record_id, line) for every row of the recovery tables past the marks."""
     out = None
-    for name in RECOVERY_TABLES:
+    for name in tables:
         rows = incremental_rows(t, marks, name)
         lines = rows.select(F.lit(name).alias("table_name"), F.col("id").alias("record_id"), _line_of(rows, name).alias("line"))
         out = lines if out is None else out.unionByName(lines)
@@ -228,7 +228,8 @@ def restore_family(
     fresh: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
     """Appended rows per table for one parent table, its children (name -> foreign key) and independent tables
-    that only need fresh ids. Each frame keeps the dumped columns plus new_id (and parent_id for children)."""
+    that only need fresh ids. Each frame keeps the dumped columns plus new_id (and parent_id for children) and is
+    checkpointed, so the writes and checks that follow read it instead of re-parsing the dump."""
     out = {}
     parents = shift_by_offset(dumped[parent], targets[parent], mark)
     out[parent] = parents.drop("_offset")
@@ -240,7 +241,7 @@ def restore_family(
         )
     for name in fresh:
         out[name] = shift_block(dumped[name], targets[name])
-    return out
+    return {name: df.checkpoint(eager=True) for name, df in out.items()}
 
 
 def restore_report(appended: dict[str, DataFrame], parent: str) -> DataFrame:
@@ -386,7 +387,7 @@ def recovery_restore(
     appended.update(restore_audit(targets, dumped, marks["audit"]))
     appended["observer_stream_data"] = shift_by_offset(
         dumped["observer_stream_data"], targets["observer_stream_data"], marks["observer_stream_data"]
-    ).drop("_offset")
+    ).drop("_offset").checkpoint(eager=True)
     written = append_restored(appended, out)
     summary = None
     for name in APPEND_ORDER:
