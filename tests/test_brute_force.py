@@ -118,3 +118,22 @@ def test_retention_notices_address_the_first_author(spark, data_dir):
         assert n.to_email == emails.get(first)
         assert n.attachment == (c.urn.replace(":", "_") + ".xml" if d.decision == "delete" else None)
     assert len(notices) == decisions.count()
+
+
+def test_incremental_dump_reads_back_to_the_rows_past_the_marks(spark, data_dir):
+    from campuspulse.plans import recovery
+    from campuspulse.sources import dumps
+    from campuspulse.sources.schemas import SCHEMAS
+    from tests.compare import diff
+
+    t = Tables(spark, f"{data_dir}/odd")
+    marks = recovery.high_water_marks(t)
+    lines = recovery.incremental_dump_lines(t, marks)
+    for name in recovery.RECOVERY_TABLES:
+        text = lines.filter(F.col("table_name") == name).select(F.concat("line", F.lit("\n")).alias("value"))
+        back = dumps.parse_dump_text(text, SCHEMAS[name])
+        source = recovery.incremental_rows(t, marks, name)
+        # Timestamps are written to whole seconds; compare them truncated.
+        cols = [F.date_trunc("second", F.col(f.name)).alias(f.name) if f.dataType.typeName().startswith("timestamp")
+                else F.col(f.name) for f in SCHEMAS[name].fields]
+        assert not diff(back.select(*cols).collect(), source.select(*cols).collect()), name
