@@ -26,6 +26,9 @@ def number_rows(
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``name`` = 1..n following ``order_by``, restarting for each value of ``partition_by``."""
+    from campuspulse.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     groups = [F.col(c) for c in partition_by]
     ordered = df.orderBy(*groups, *order_by).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     local = ordered.withColumn(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from campuspulse.operators.filters import first_rows_after, rows_after
 from campuspulse.plans.output import write_grouped, write_once, write_table
-from campuspulse.session import work_folder
+from campuspulse.session import checkpoint_root, work_folder
 from campuspulse.sources import dumps
 from campuspulse.sources.schemas import SCHEMAS
 from campuspulse.sources.tables import Tables
@@ -230,6 +230,7 @@ def restore_family(
     """Appended rows per table for one parent table, its children (name -> foreign key) and independent tables
     that only need fresh ids. Each frame keeps the dumped columns plus new_id (and parent_id for children) and is
     checkpointed, so the writes and checks that follow read it instead of re-parsing the dump."""
+    checkpoint_root(dumped[parent].sparkSession)
     out = {}
     parents = shift_by_offset(dumped[parent], targets[parent], mark)
     out[parent] = parents.drop("_offset")

@@ -278,3 +278,20 @@ def test_role_list_chunks_concatenate_to_the_whole_list(spark, data_dir):
         joined.setdefault(r.class_id, []).append(r.role_list)
     assert {k: ",".join(v) for k, v in joined.items()} == whole
     assert all(len(r.role_list.split(",")) <= 7 for r in chunks)
+
+
+def test_unparseable_payloads_are_rejected(spark):
+    from campuspulse.plans.exports import parse_payloads
+
+    # Made-up upload payloads: one valid survey with control characters and emoji, one truncated upload.
+    good = (
+        '[{"survey_key":"k1","location_status":"valid","time":1,"timezone":"UTC","survey_id":"s",'
+        '"survey_launch_context":{"launch_time":1,"active_triggers":[]},'
+        '"responses":[{"prompt_id":"p","value":"tab\\there \\u00e9 \\ud83d\\ude00"}]}]'
+    )
+    cut = '[{"survey_key":"k2","responses":[{"prompt_id"'
+    answers, rejected = parse_payloads(spark.createDataFrame([(good,), (cut,)], "payload string"))
+    rows = answers.collect()
+    assert [(r.survey_key, r.prompt_id, r.value) for r in rows] == [("k1", "p", "tab\there é 😀")]
+    assert rows[0].launch_context == '{"launch_time":1,"active_triggers":[]}'
+    assert [r.payload for r in rejected.collect()] == [cut]
