@@ -381,8 +381,12 @@ def recovery_restore(
     is written once (a rerun after a failure reuses committed writes), then checked: no appended id may collide with
     the target. Returns (table_name, rows_added, max_id_after)."""
     t = Tables(spark, target_root)
-    targets = {name: _distinct_rows(t, name) for name in RECOVERY_TABLES}
-    dumped = read_dump_folders(spark, dump_folder)
+    # Only ids of the targets are used (maximum and collisions); repeated copies share their id, so the raw tables
+    # serve without a de-duplication shuffle.
+    targets = {name: t.table(name).select("id") for name in RECOVERY_TABLES}
+    checkpoint_root(spark)
+    # Parse each dump once; offsets, fresh ids and writes all read the parsed rows.
+    dumped = {name: df.checkpoint(eager=True) for name, df in read_dump_folders(spark, dump_folder).items()}
     appended: dict[str, DataFrame] = {}
     appended.update(restore_responses(targets, dumped, marks["survey_response"]))
     appended.update(restore_audit(targets, dumped, marks["audit"]))
