@@ -12,7 +12,7 @@ s AS (
     FROM links l LEFT JOIN resp r ON r.campaign_id = l.campaign_id GROUP BY l.class_id
 ),
 mem AS (SELECT class_id, count(*) AS n FROM (SELECT DISTINCT user_id, class_id FROM class_member) GROUP BY class_id)
-SELECT CAST(row_number() OVER (ORDER BY coalesce(s.total, 0) DESC, lower(c.urn), c.id) AS INTEGER) AS rank,
+SELECT CAST(row_number() OVER (ORDER BY coalesce(s.total, 0) DESC, c.urn, c.id) AS INTEGER) AS rank,
        c.name AS class, CAST(coalesce(s.campaigns, 0) AS BIGINT) AS campaigns,
        CAST(coalesce(s.shared, 0) AS BIGINT) AS shared, CAST(coalesce(s.total, 0) AS BIGINT) AS total,
        s.last_response,

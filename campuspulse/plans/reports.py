@@ -342,7 +342,9 @@ def class_participation(
             F.when(F.col("total_users") > 0, F.col("total_users")).cast("long").alias("total_users"),
         )
     )
-    return number_rows(rows, _by_total(), "rank").select(
+    # Ties on total go by URN in code-point order, then id.
+    order = [F.col("total").desc(), F.col("urn").asc(), F.col("class_id").asc()]
+    return number_rows(rows, order, "rank").select(
         "rank", "class", "campaigns", "shared", "total", "last_response", "duration_days", "active_users",
         "total_users",
     )
