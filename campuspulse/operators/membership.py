@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from campuspulse.functions.text import folder_key
 from campuspulse.operators.filters import class_search
+from campuspulse.operators.joins import attach_one_row
 from campuspulse.operators.numbering import number_rows
 
 ROLE_NAMES = {1: "privileged", 2: "restricted"}
@@ -58,10 +59,6 @@ def policy_accounts(
     return by_name.unionByName(by_class).distinct()
 
 
-def _with_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row (a broadcast hash join on a constant key)."""
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one")
-
 
 def missing_required(
     classes: DataFrame, memberships: DataFrame, users: DataFrame, regex: str, required: DataFrame
@@ -80,7 +77,7 @@ def missing_required(
     )
     n_required = names.agg(F.count(F.lit(1)).alias("_required"))
     return (
-        _with_single_row(chosen.join(present, "class_id", "left"), n_required)
+        attach_one_row(chosen.join(present, "class_id", "left"), n_required)
         .withColumn("n_missing", (F.col("_required") - F.coalesce("_present", F.lit(0))).cast("int"))
         .drop("_present", "_required")
     )
@@ -104,7 +101,7 @@ def grant_memberships(
     grants = required.select(F.col("user_id"), "username").dropDuplicates(["username"])
     packed = grants.agg(F.collect_list(F.col("user_id")).alias("_ids"))
     return (
-        _with_single_row(lacking, packed)
+        attach_one_row(lacking, packed)
         .select("class_id", F.explode("_ids").alias("user_id"))
         .withColumn("user_class_role_id", F.lit(role).cast("int"))
     )

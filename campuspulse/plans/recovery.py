@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuspulse.operators.filters import first_rows_after, rows_after
+from campuspulse.operators.joins import attach_one_row
 from campuspulse.plans.output import write_grouped, write_once, write_table
 from campuspulse.session import checkpoint_root, work_folder
 from campuspulse.sources import dumps
@@ -34,10 +35,6 @@ def _distinct_rows(t: Tables, name: str) -> DataFrame:
     return df.dropDuplicates(["id"]) if name in ("survey_response", "prompt_response") else df
 
 
-def _with_single_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row (a broadcast hash join on a constant key)."""
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one")
-
 
 # -- extracts --------------------------------------------------------------------------------------------------------
 
@@ -180,7 +177,7 @@ def audit_tail_counts(t: Tables, since: str) -> DataFrame:
     last_id = recent.agg(F.coalesce(F.min("id") - 1, F.lit(0)).alias("_last"))
     out = audit_row
     for child in ("audit_parameter", "audit_extra"):
-        rows = _with_single_row(t.table(child).select("id", "audit_id"), last_id).filter(
+        rows = attach_one_row(t.table(child).select("id", "audit_id"), last_id).filter(
             F.col("audit_id") > F.col("_last")
         )
         out = out.unionByName(
@@ -211,8 +208,8 @@ def _max_id(df: DataFrame, alias: str) -> DataFrame:
 
 def shift_block(dumped: DataFrame, target: DataFrame) -> DataFrame:
     """Dumped rows with ``new_id`` placed right after the target's maximum id, keeping their order and gaps."""
-    bounds = _with_single_row(_max_id(target, "_target_max"), dumped.agg(F.min("id").alias("_dump_min")))
-    return _with_single_row(dumped, bounds).withColumn(
+    bounds = attach_one_row(_max_id(target, "_target_max"), dumped.agg(F.min("id").alias("_dump_min")))
+    return attach_one_row(dumped, bounds).withColumn(
         "new_id", F.col("id") - F.col("_dump_min") + 1 + F.col("_target_max")
     ).drop("_target_max", "_dump_min")
 
@@ -220,7 +217,7 @@ def shift_block(dumped: DataFrame, target: DataFrame) -> DataFrame:
 def shift_by_offset(dumped: DataFrame, target: DataFrame, mark: int | Column) -> DataFrame:
     """Dumped parent rows with ``new_id = id + offset``, offset = max(target id) - mark."""
     off = _max_id(target, "_tmax").select((F.col("_tmax") - F.lit(mark)).alias("_offset"))
-    return _with_single_row(dumped, off).withColumn("new_id", F.col("id") + F.col("_offset"))
+    return attach_one_row(dumped, off).withColumn("new_id", F.col("id") + F.col("_offset"))
 
 
 def restore_family(
@@ -237,7 +234,7 @@ def restore_family(
     offset = _max_id(targets[parent], "_tmax").select((F.col("_tmax") - F.lit(mark)).alias("_offset"))
     for child, fk in children.items():
         moved = shift_block(dumped[child], targets[child])
-        out[child] = _with_single_row(moved, offset).withColumn("parent_id", F.col(fk) + F.col("_offset")).drop(
+        out[child] = attach_one_row(moved, offset).withColumn("parent_id", F.col(fk) + F.col("_offset")).drop(
             "_offset"
         )
     for name in fresh:
@@ -397,11 +394,11 @@ def recovery_restore(
     summary = None
     for name in APPEND_ORDER:
         collisions = written[name].select("id").join(targets[name].select("id"), "id", "left_semi")
-        stats = _with_single_row(
+        stats = attach_one_row(
             written[name].agg(F.count(F.lit(1)).alias("rows_added"), F.max("id").alias("_amax")),
             targets[name].agg(F.max("id").alias("_tmax")),
         )
-        stats = _with_single_row(stats, collisions.agg(F.count(F.lit(1)).alias("_collisions")))
+        stats = attach_one_row(stats, collisions.agg(F.count(F.lit(1)).alias("_collisions")))
         checked = stats.filter(
             F.when(F.col("_collisions") > 0, F.raise_error(F.lit(f"appended ids collide in {name}"))).isNull()
         )
