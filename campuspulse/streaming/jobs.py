@@ -102,7 +102,8 @@ def class_totals_stream(
     Repeated ids are dropped with ``dropDuplicatesWithinWatermark`` on upload time: copies are identical rows, so
     they share an upload time and the dedupe state is bounded by the delay instead of growing with every id. The
     watermark is on upload time, not device time, so late device clocks are counted in full. Totals are a streaming
-    aggregate per class (state bounded by the class count), published in full each batch.
+    aggregate per class (state bounded by the class count); each batch publishes only the classes it changed
+    (``read_class_totals`` gives the current totals).
     """
     links = campaign_class.select("campaign_id", "class_id").distinct()
     stream = (
@@ -123,20 +124,21 @@ def class_totals_stream(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, f"{out}/batch={batch_id}")
+        write_once(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{out}/batch={batch_id}")
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = totals.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return _run(writer.start(), available_now)
 
 
-def read_latest_batch(spark: SparkSession, out: str) -> DataFrame:
-    """The most recent complete output of a query that republishes its whole result per batch."""
-    from campuspulse.plans.output import list_subfolders
-
-    batches = [int(n.split("=", 1)[1]) for n in list_subfolders(spark, out) if n.startswith("batch=")]
-    return spark.read.parquet(f"{out}/batch={max(batches)}")
+def read_class_totals(spark: SparkSession, out: str) -> DataFrame:
+    """Current totals: for each class the row of the latest batch that changed it. Each batch holds only the
+    classes it changed (update mode), so the log grows with the changes, not with all classes per batch."""
+    log = spark.read.parquet(f"{out}/batch=*")
+    cols = ["shared", "total", "last_upload", "first_epoch_millis", "last_epoch_millis"]
+    latest = log.groupBy("class_id").agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("t"))
+    return latest.select("class_id", *[F.col(f"t.{c}").alias(c) for c in cols])
 
 
 # -- audit dumps -----------------------------------------------------------------------------------------------------
