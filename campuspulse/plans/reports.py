@@ -111,9 +111,28 @@ def top_classes(t: Tables, semester="all", subject: str = "all", list_all: int =
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*_by_total()))).select(*SUMMARY_COLUMNS)
 
 
+CAMPAIGN_COLUMNS = [
+    "item", "class", "campaign", "shared", "total", "last_response", "dur_days", "act_std", "tot_std", "pct_active",
+]
+
+
+def _campaign_order():
+    return [
+        F.lower(F.col("urn")).asc(),
+        F.col("class_id").asc(),
+        F.col("campaign_name").asc_nulls_first(),
+        F.col("campaign_id").asc_nulls_first(),
+    ]
+
+
 def class_campaign_summary(t: Tables, semester="all", subject: str = "all", list_all: int = 0) -> DataFrame:
     """Per (class, linked campaign) of a deployment; a class without campaigns gives one row with a null campaign."""
     classes = deployment_filter(t.school_class, semester, subject, list_all)
+    return number_rows(class_campaign_rows(t, classes), _campaign_order(), "item").select(*CAMPAIGN_COLUMNS)
+
+
+def class_campaign_rows(t: Tables, classes: DataFrame) -> DataFrame:
+    """The per-(class, campaign) rows of ``classes`` before numbering (keeps class_id, urn and campaign keys)."""
     responses = _response_columns(t)
     links = agg.class_links(t.campaign_class, classes)
     measures = agg.campaign_response_measures(responses)
@@ -159,16 +178,7 @@ def class_campaign_summary(t: Tables, semester="all", subject: str = "all", list
         tot_std.alias("tot_std"),
         F.when(tot_std > 0, tenths_text(percent_tenths(act_std, tot_std))).otherwise(F.lit("-")).alias("pct_active"),
     )
-    order = [
-        F.lower(F.col("urn")).asc(),
-        F.col("class_id").asc(),
-        F.col("campaign_name").asc_nulls_first(),
-        F.col("campaign_id").asc_nulls_first(),
-    ]
-    return number_rows(shaped, order, "item").select(
-        "item", "class", "campaign", "shared", "total", "last_response", "dur_days", "act_std", "tot_std",
-        "pct_active",
-    )
+    return shaped
 
 
 DEFAULT_DEPLOYMENTS = (("2014:fall", "math", 1), ("2014:fall", "ids", 1), ("2014:fall", "science", 1))
@@ -182,22 +192,15 @@ def deployment_reports(
 ) -> DataFrame:
     """Summary and top-k reports for a list of deployments in one job, numbered within each (deployment, grain).
 
-    Class measures are computed once for the union of all deployments' classes; each class row is then tagged with
-    every deployment it belongs to by a narrow ``explode`` (no join against the deployment list).
+    Class measures are computed once for the union of all deployments' classes, then tagged with every deployment
+    each class belongs to (``_tagged_classes``).
     """
-    tags = []
-    for i, (semester, subject, list_all) in enumerate(deployments):
-        include, exclude = deployment_regexes(semester, subject, list_all)
-        cond = matches_ci(F.col("urn"), include) & ~matches_ci(F.col("urn"), exclude)
-        tags.append(F.when(cond, F.struct(F.lit(semester).alias("semester"), F.lit(subject).alias("subject"))))
-    classes = t.school_class
-    tagged_classes = classes.withColumn("_dep", F.explode(F.filter(F.array(*tags), lambda x: x.isNotNull())))
-    chosen = tagged_classes.select("id", "urn", "name").dropDuplicates(["id"])
-    summary = format_summary(class_measures(t, chosen))
+    tagged = _tagged_classes(t, deployments)
+    summary = format_summary(class_measures(t, tagged.select("id", "urn", "name").dropDuplicates(["id"])))
     # One row per (deployment, class): materialised once so the summary and every top-k read it instead of
     # recomputing the class measures.
     per_dep = summary.join(
-        tagged_classes.select(F.col("id").alias("class_id"), "_dep.semester", "_dep.subject"), "class_id", "inner"
+        tagged.select(F.col("id").alias("class_id"), "semester", "subject"), "class_id", "inner"
     ).checkpoint(eager=True)
     parts = []
     if "summary" in grains:
@@ -221,6 +224,30 @@ def deployment_reports(
     return out.select("semester", "subject", "grain", *SUMMARY_COLUMNS)
 
 
+def _tagged_classes(t: Tables, deployments: Sequence[tuple[str, str, int]]) -> DataFrame:
+    """Each class row once per deployment it belongs to (columns id, urn, name, semester, subject), by a narrow
+    ``explode`` over the deployment conditions -- no join against the deployment list."""
+    tags = []
+    for semester, subject, list_all in deployments:
+        include, exclude = deployment_regexes(semester, subject, list_all)
+        cond = matches_ci(F.col("urn"), include) & ~matches_ci(F.col("urn"), exclude)
+        tags.append(F.when(cond, F.struct(F.lit(semester).alias("semester"), F.lit(subject).alias("subject"))))
+    return t.school_class.withColumn("_dep", F.explode(F.filter(F.array(*tags), lambda x: x.isNotNull()))).select(
+        "id", "urn", "name", "_dep.semester", "_dep.subject"
+    )
+
+
+def deployment_campaign_reports(
+    t: Tables, deployments: Sequence[tuple[str, str, int]] = DEFAULT_DEPLOYMENTS
+) -> DataFrame:
+    """The per-(class, campaign) report for a list of deployments in one job, numbered within each deployment."""
+    tagged = _tagged_classes(t, deployments)
+    rows = class_campaign_rows(t, tagged.select("id", "urn", "name").dropDuplicates(["id"]))
+    per_dep = rows.join(tagged.select(F.col("id").alias("class_id"), "semester", "subject"), "class_id", "inner")
+    numbered = number_rows(per_dep, _campaign_order(), "item", partition_by=("semester", "subject"))
+    return numbered.select("semester", "subject", *CAMPAIGN_COLUMNS)
+
+
 def _merged_campaigns(t: Tables, include: str, exclude: str | None) -> DataFrame:
     """Campaigns passing the LIKE filter, with the merge key: the name ignoring case and surrounding spaces."""
     return t.campaign.filter(like_filter(F.col("urn"), include, exclude)).select(

@@ -295,3 +295,13 @@ def test_unparseable_payloads_are_rejected(spark):
     assert [(r.survey_key, r.prompt_id, r.value) for r in rows] == [("k1", "p", "tab\there é 😀")]
     assert rows[0].launch_context == '{"launch_time":1,"active_triggers":[]}'
     assert [r.payload for r in rejected.collect()] == [cut]
+
+
+def test_batch_campaign_reports_equal_single_deployments(spark, data_dir):
+    t = Tables(spark, f"{data_dir}/sf0.1")
+    deployments = (("2014:fall", "math", 1), ("2014:spring", "science", 0))
+    batch = reports.deployment_campaign_reports(t, deployments)
+    for semester, subject, list_all in deployments:
+        single = reports.class_campaign_summary(t, semester, subject, list_all).collect()
+        part = batch.filter((F.col("semester") == semester) & (F.col("subject") == subject)).drop("semester", "subject")
+        assert sorted(single) == sorted(part.collect())
