@@ -109,16 +109,26 @@ def attach_campaigns(targets: DataFrame, definitions: DataFrame) -> DataFrame:
     )
 
 
-def sequential_accounts(requests: DataFrame) -> DataFrame:
-    """Expand (base, count, start, class_urn) requests into usernames base + number, numbers start..start+count-1
-    zero-padded to the digit count of ``count`` (never truncated). A count of 0 gives no rows."""
+def sequential_accounts(requests: DataFrame, default_class: str = "urn:class:public") -> DataFrame:
+    """Expand account requests (base, count[, start][, class_urn][, separator]) into usernames
+    base + separator + number, numbers start..start+count-1 zero-padded to the digit count of ``count`` (never
+    truncated). ``start`` defaults to 0, ``class_urn`` to the public class and ``separator`` to ''. A count of 0
+    gives no rows."""
+    cols = set(requests.columns)
+    start = F.col("start").cast("long") if "start" in cols else F.lit(0).cast("long")
+    class_urn = F.coalesce(F.col("class_urn"), F.lit(default_class)) if "class_urn" in cols else F.lit(default_class)
+    separator = F.coalesce(F.col("separator"), F.lit("")) if "separator" in cols else F.lit("")
     n = F.col("count").cast("long")
-    numbers = F.when(n > 0, F.sequence(F.col("start").cast("long"), F.col("start").cast("long") + n - 1)).otherwise(
-        F.array().cast("array<bigint>")
-    )
+    numbers = F.when(n > 0, F.sequence(start, start + n - 1)).otherwise(F.array().cast("array<bigint>"))
     width = F.length(n.cast("string"))
-    return requests.select("base", "class_urn", width.alias("_w"), F.explode(numbers).alias("_n")).select(
-        F.concat(F.col("base"), zero_pad(F.col("_n"), F.col("_w"))).alias("username"),
+    expanded = requests.select(
+        F.concat(F.col("base"), separator).alias("_prefix"),
+        class_urn.alias("class_urn"),
+        width.alias("_w"),
+        F.explode(numbers).alias("_n"),
+    )
+    return expanded.select(
+        F.concat(F.col("_prefix"), zero_pad(F.col("_n"), F.col("_w"))).alias("username"),
         "class_urn",
         F.lit("restricted").alias("role"),
         F.lit(True).alias("enabled"),

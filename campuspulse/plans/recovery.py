@@ -167,17 +167,20 @@ def recovery_probe(t: Tables, marks: dict[str, int]) -> DataFrame:
     return out
 
 
-def audit_tail_counts(t: Tables, since: str) -> DataFrame:
-    """Audit rows after ``since`` and child rows past last_id = (smallest such audit id) - 1, as
-    (table_name, min_id, n)."""
+def audit_tail_counts(t: Tables, since: str, last_id: int | None = None) -> DataFrame:
+    """Audit rows after ``since`` and child rows past ``last_id`` -- by default (smallest such audit id) - 1, or 0
+    when there is none -- as (table_name, min_id, n)."""
     recent = rows_after(t.audit.select("id", "db_timestamp"), "db_timestamp", since)
     audit_row = recent.agg(F.min("id").alias("min_id"), F.count(F.lit(1)).alias("n")).select(
         F.lit("audit").alias("table_name"), "min_id", "n"
     )
-    last_id = recent.agg(F.coalesce(F.min("id") - 1, F.lit(0)).alias("_last"))
+    if last_id is None:
+        last = recent.agg(F.coalesce(F.min("id") - 1, F.lit(0)).alias("_last"))
+    else:
+        last = t.audit.sparkSession.range(1).select(F.lit(last_id).cast("long").alias("_last"))
     out = audit_row
     for child in ("audit_parameter", "audit_extra"):
-        rows = attach_one_row(t.table(child).select("id", "audit_id"), last_id).filter(
+        rows = attach_one_row(t.table(child).select("id", "audit_id"), last).filter(
             F.col("audit_id") > F.col("_last")
         )
         out = out.unionByName(

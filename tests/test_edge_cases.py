@@ -305,3 +305,9 @@ def test_batch_campaign_reports_equal_single_deployments(spark, data_dir):
         single = reports.class_campaign_summary(t, semester, subject, list_all).collect()
         part = batch.filter((F.col("semester") == semester) & (F.col("subject") == subject)).drop("semester", "subject")
         assert sorted(single) == sorted(part.collect())
+
+
+def test_sequential_account_defaults_and_separator(spark):
+    requests = spark.createDataFrame([("guest", 3, ".")], "base string, count int, separator string")
+    rows = sequential_accounts(requests).collect()
+    assert [(r.username, r.class_urn) for r in rows] == [("guest.0", "urn:class:public"), ("guest.1", "urn:class:public"), ("guest.2", "urn:class:public")]
