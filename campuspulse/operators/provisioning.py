@@ -206,7 +206,7 @@ def student_accounts(
     taken: DataFrame,
     class_urn: str,
     base: str = "lausd-",
-    width: int = 8,
+    width: int = 5,
     organization: str = "campus",
     seed: int = 0,
 ) -> DataFrame:
@@ -227,7 +227,7 @@ def student_accounts(
 
 
 def teacher_accounts(
-    roster: DataFrame, taken: DataFrame, class_urn: str, base: str = "lausd-", width: int = 8, seed: int = 0
+    roster: DataFrame, taken: DataFrame, class_urn: str, base: str = "lausd-", width: int = 5, seed: int = 0
 ) -> DataFrame:
     """Teacher accounts from an (employee_id, first_name, last_name, email, school_name) roster: random unused
     usernames, the roster id as personal id and the school as organisation, with class-creation and user-setup
