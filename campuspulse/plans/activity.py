@@ -34,7 +34,8 @@ def observer_daily_points(t: Tables) -> DataFrame:
     aggregate is combined map-side before the shuffle and the distinct count is split into two phases."""
     points = t.observer_stream_data.select(
         "user_id",
-        F.to_date(F.timestamp_millis(F.col("time"))).alias("day"),
+        # UTC day from epoch milliseconds by integer arithmetic: independent of the session time zone.
+        F.date_from_unix_date(F.floor(F.col("time") / F.lit(86_400_000)).cast("int")).alias("day"),
         "uid",
         "time",
         (F.col("location_latitude").isNotNull() & F.col("location_longitude").isNotNull()).alias("located"),
@@ -67,7 +68,9 @@ def class_response_trend(t: Tables, semester="all", subject: str = "all", list_a
 
     classes = deployment_filter(t.school_class, semester, subject, list_all)
     links = class_links(t.campaign_class, classes)
-    week = F.to_date(F.date_trunc("week", F.col("upload_timestamp")))
+    # Monday of the upload week; TIMESTAMP_NTZ -> DATE carries no time zone.
+    day = F.to_date(F.col("upload_timestamp"))
+    week = F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
     counts = (
         t.responses("campaign_id", "privacy_state_id", "upload_timestamp")
         .withColumn("week", week)

@@ -64,8 +64,9 @@ def inactive_campaigns(
 def retention_decisions(inactive: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """Adds decision 'delete' (created strictly before the 90-day cutoff) or 'warn' (not after the 81-day cutoff);
     campaigns created after the 81-day cutoff drop out."""
-    warn_from = F.lit(cutoff(as_of, WARN_DAYS)).cast("timestamp_ntz")
-    delete_before = F.lit(cutoff(as_of, DELETE_DAYS)).cast("timestamp_ntz")
+    # Literals parsed from text, so they do not depend on the session or process time zone.
+    warn_from = F.to_timestamp_ntz(F.lit(cutoff(as_of, WARN_DAYS).isoformat(sep=" ")))
+    delete_before = F.to_timestamp_ntz(F.lit(cutoff(as_of, DELETE_DAYS).isoformat(sep=" ")))
     created = F.col("creation_timestamp")
     return inactive.filter(created <= warn_from).withColumn(
         "decision", F.when(created < delete_before, F.lit("delete")).otherwise(F.lit("warn"))

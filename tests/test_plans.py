@@ -49,3 +49,23 @@ def test_cutoffs_reach_the_parquet_scan(spark, data_dir):
     assert "ReadSchema: struct<id:bigint,audit_id:bigint,param_key:string,param_value:string>" in tail
     narrow = _plan(recovery.rows_after_job(spark, root))
     assert "ReadSchema: struct<id:bigint,campaign_id:bigint,upload_timestamp:timestamp_ntz>" in narrow
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir):
+    from campuspulse.plans import activity, retention
+
+    t = Tables(spark, f"{data_dir}/sf0.01")
+    queries = [
+        lambda: reports.class_summary(t).collect(),
+        lambda: activity.observer_daily_points(t).collect(),
+        lambda: activity.class_response_trend(t).collect(),
+        lambda: retention.retention_decisions(retention.inactive_campaigns(t)).select("campaign_id", "decision").collect(),
+    ]
+    utc = [q() for q in queries]
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        local = [q() for q in queries]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for a, b in zip(utc, local):
+        assert not diff(a, b)
