@@ -311,3 +311,19 @@ def test_sequential_account_defaults_and_separator(spark):
     requests = spark.createDataFrame([("guest", 3, ".")], "base string, count int, separator string")
     rows = sequential_accounts(requests).collect()
     assert [(r.username, r.class_urn) for r in rows] == [("guest.0", "urn:class:public"), ("guest.1", "urn:class:public"), ("guest.2", "urn:class:public")]
+
+
+def test_response_scan_rejects_rows_missing_required_columns(spark):
+    from campuspulse.plans.checks import response_scan
+
+    good = _response(1, 10, 7, 1000)
+    copy = dict(good)
+    no_user = dict(_response(2, 10, 7, 1000), user_id=None)
+    no_time = dict(_response(3, 10, 7, 1000), upload_timestamp=None)
+    root = write_tables(spark, {"survey_response": [good, copy, no_user, no_time]})
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="scan-") + "/run"
+    valid = response_scan(spark, root, out=out).collect()
+    assert [r.id for r in valid] == [1]
+    assert sorted(r.id for r in spark.read.parquet(f"{out}/rejected").collect()) == [2, 3]
