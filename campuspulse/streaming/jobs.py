@@ -186,22 +186,36 @@ PAYLOAD_FILE_SCHEMA = T.StructType([T.StructField("payload", T.StringType())])
 
 
 def upload_ingest_stream(
-    spark: SparkSession, payloads: str, out: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None
+    spark: SparkSession,
+    payloads: str,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+    files_per_batch: int | None = None,
+    resend_window: str | None = None,
 ):
     """Ingest upload payload files (JSON lines with a ``payload`` text column) into response and answer tables.
 
-    A survey key seen before is dropped (streaming ``dropDuplicates`` keyed by survey_key; its state holds one entry
-    per survey, so a RocksDB state store suits large deployments). Each batch is written under ``batch=<id>`` and
-    written once (a replay keeps the committed output), so restarts neither lose nor repeat rows.
+    A survey key seen before is dropped. By default the de-duplication is exact over the whole stream (its state
+    holds one key per survey; use the RocksDB state store for large deployments). With ``resend_window`` (for
+    example "45 days") a watermark on each file's arrival time bounds the state to that window: a re-sent survey is
+    dropped when it arrives within the window of the first copy. Each batch is written under ``batch=<id>``
+    once (a replay keeps the committed output), so restarts neither lose nor repeat rows.
     """
     stream = spark.readStream.schema(PAYLOAD_FILE_SCHEMA).options(**_limit(files_per_batch)).json(payloads)
-    parsed = stream.withColumn("_surveys", F.from_json("payload", PAYLOAD_SCHEMA))
+    parsed = stream.withColumn("_surveys", F.from_json("payload", PAYLOAD_SCHEMA)).withColumn(
+        "_arrived", F.col("_metadata.file_modification_time")
+    )
     surveys = (
         parsed.filter(F.col("_surveys").isNotNull())
-        .select(F.explode("_surveys").alias("s"))
-        .select(F.col("s.survey_key").alias("survey_key"), F.col("s"))
-        .dropDuplicates(["survey_key"])
+        .select("_arrived", F.explode("_surveys").alias("s"))
+        .select("_arrived", F.col("s.survey_key").alias("survey_key"), F.col("s"))
     )
+    if resend_window is None:
+        surveys = surveys.dropDuplicates(["survey_key"])
+    else:
+        surveys = surveys.withWatermark("_arrived", resend_window).dropDuplicatesWithinWatermark(["survey_key"])
+    surveys = surveys.drop("_arrived")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
