@@ -59,3 +59,8 @@ def has_photo_prompt(xml: Column) -> Column:
 
 def has_own_identity(xml: Column) -> Column:
     return F.xpath_boolean(xml, F.lit(OWN_IDENTITY))
+
+
+def prompt_count(xml: Column) -> Column:
+    """Number of prompts directly under contentList."""
+    return F.xpath_int(xml, F.lit(f"count({PROMPTS})"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuspulse.functions.numbers import percent_tenths, tenths_to_decimal
+from campuspulse.functions.numbers import percent_tenths, tenths_half_up, tenths_to_decimal
 from campuspulse.sources.tables import Tables
 
 
@@ -109,3 +109,44 @@ def class_response_trend_job(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_request_latency_job(spark: SparkSession, root: str) -> DataFrame:
     return audit_request_latency(Tables(spark, root))
+
+
+UNANSWERED = ("SKIPPED", "NOT_DISPLAYED")
+
+
+def campaign_completion(t: Tables) -> DataFrame:
+    """Per campaign with responses: prompts in its definition (direct prompts of contentList; NULL when the XML is
+    not well-formed), responses, answered prompts per response (mean, half up to one decimal) and complete
+    responses (every defined prompt answered). Surveys abandoned half way show up as a low share of complete
+    responses. Answers and responses count once per id; SKIPPED and NOT_DISPLAYED are not answers."""
+    from campuspulse.functions.xml import prompt_count, well_formed
+
+    responses = t.responses("campaign_id").withColumnRenamed("id", "survey_response_id")
+    answered = (
+        t.answers("survey_response_id", "prompt_id", "response")
+        .filter(~F.col("response").isin(list(UNANSWERED)))
+        .groupBy("survey_response_id")
+        .agg(F.count_distinct("prompt_id").alias("answered"))
+    )
+    prompts = t.campaign.select(
+        F.col("id").alias("campaign_id"), F.when(well_formed("xml"), prompt_count(F.col("xml"))).alias("prompts")
+    )
+    per_response = responses.join(answered, "survey_response_id", "left").join(prompts, "campaign_id", "left")
+    n_answered = F.coalesce(F.col("answered"), F.lit(0))
+    per_campaign = per_response.groupBy("campaign_id").agg(
+        F.first("prompts").alias("prompts"),
+        F.count(F.lit(1)).alias("responses"),
+        F.sum(n_answered).alias("_answered"),
+        F.count_if(F.col("prompts").isNotNull() & (n_answered >= F.col("prompts"))).alias("complete_responses"),
+    )
+    return per_campaign.select(
+        "campaign_id",
+        "prompts",
+        "responses",
+        tenths_to_decimal(tenths_half_up(F.col("_answered"), F.col("responses")), 10).alias("answered_per_response"),
+        "complete_responses",
+    )
+
+
+def campaign_completion_job(spark: SparkSession, root: str) -> DataFrame:
+    return campaign_completion(Tables(spark, root))

@@ -137,3 +137,31 @@ def test_incremental_dump_reads_back_to_the_rows_past_the_marks(spark, data_dir)
         cols = [F.date_trunc("second", F.col(f.name)).alias(f.name) if f.dataType.typeName().startswith("timestamp")
                 else F.col(f.name) for f in SCHEMAS[name].fields]
         assert not diff(back.select(*cols).collect(), source.select(*cols).collect()), name
+
+
+def test_campaign_completion(spark, data_dir):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from campuspulse.plans.activity import campaign_completion
+
+    t = Tables(spark, f"{data_dir}/odd")
+    got = {r.campaign_id: r for r in campaign_completion(t).collect()}
+    prompts = {}
+    for c in t.campaign.collect():
+        root = _parse(c.xml)
+        prompts[c.id] = None if root is None else len(_prompts(root))
+    responses = {r.id: r.campaign_id for r in t.survey_response.collect()}
+    answered = {}
+    for a in t.prompt_response.dropDuplicates(["id"]).collect():
+        if a.response not in ("SKIPPED", "NOT_DISPLAYED"):
+            answered.setdefault(a.survey_response_id, set()).add(a.prompt_id)
+    per_campaign = {}
+    for rid, cid in responses.items():
+        per_campaign.setdefault(cid, []).append(len(answered.get(rid, ())))
+    assert set(got) == set(per_campaign)
+    for cid, counts in per_campaign.items():
+        r = got[cid]
+        n = prompts.get(cid)
+        mean = (Decimal(sum(counts)) / len(counts)).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)
+        assert (r.prompts, r.responses, r.answered_per_response) == (n, len(counts), mean)
+        assert r.complete_responses == (0 if n is None else sum(1 for c in counts if c >= n))
