@@ -15,10 +15,6 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), fm
     return df.sparkSession.read.format(fmt).load(path)
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(path)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (Hadoop-compatible) file system."""
     jvm = spark.sparkContext._jvm

@@ -56,9 +56,6 @@ SCHEMAS: dict[str, T.StructType] = {
     "sync_state": _schema(("username", _S), ("password", _S)),
 }
 
-# Tables whose extracts may hold the same row twice (overlapping uploads); rows sharing an id are identical copies.
-COPY_PRONE = ("survey_response", "prompt_response")
-
 # Columns a valid row must carry, per table (the rest may be null).
 REQUIRED = {
     "survey_response": ("id", "user_id", "campaign_id", "epoch_millis", "upload_timestamp"),

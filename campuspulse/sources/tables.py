@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,10 +68,6 @@ class Tables:
             df = df.select("id", *[c for c in cols if c != "id"])
         return distinct_by_id(df)
 
-    @cached_property
-    def names(self) -> tuple[str, ...]:
-        return tuple(SCHEMAS)
-
 
 def jdbc_scan(
     spark: SparkSession,
