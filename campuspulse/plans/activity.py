@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campuspulse.functions.numbers import percent_tenths, tenths_half_up, tenths_to_decimal
@@ -150,3 +150,27 @@ def campaign_completion(t: Tables) -> DataFrame:
 
 def campaign_completion_job(spark: SparkSession, root: str) -> DataFrame:
     return campaign_completion(Tables(spark, root))
+
+
+def observer_provider_mix(t: Tables) -> DataFrame:
+    """Per UTC day of device time and location provider ('unknown' when empty or null): distinct passive points
+    (a re-sent uid counts once) and their share of the day's points in percent (half up, one decimal). A sudden
+    shift between providers usually means a device setting changed for many phones at once."""
+    day = F.date_from_unix_date(F.floor(F.col("time") / F.lit(86_400_000)).cast("int"))
+    provider = F.when(F.coalesce(F.trim(F.col("location_provider")), F.lit("")) == "", F.lit("unknown")).otherwise(
+        F.col("location_provider")
+    )
+    points = (
+        t.observer_stream_data.select(day.alias("day"), provider.alias("provider"), "uid")
+        .groupBy("day", "provider")
+        .agg(F.count_distinct("uid").alias("points"))
+    )
+    # One row per (day, provider): the per-day window holds a handful of providers.
+    day_total = F.sum("points").over(Window.partitionBy("day"))
+    return points.select(
+        "day", "provider", "points", tenths_to_decimal(percent_tenths(F.col("points"), day_total), 5).alias("share_pct")
+    )
+
+
+def observer_provider_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    return observer_provider_mix(Tables(spark, root))
