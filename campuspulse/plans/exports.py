@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campuspulse.functions.text import file_key
+from campuspulse.plans.archives import split_into_parts, zip_bytes
 from campuspulse.plans.output import write_grouped, write_table
 from campuspulse.plans.recovery import campaign_photos
-from campuspulse.plans.retention import _zip_bytes
 from campuspulse.session import work_folder
 from campuspulse.sources.tables import Tables
 
@@ -94,7 +94,7 @@ def _photo_zip_writer(folder: str):
         pdf = pdf.sort_values("member")
         file_name = pdf["file_name"].iloc[0]
         found = pdf[pdf["content"].notna()]
-        data = _zip_bytes([(m, bytes(c)) for m, c in zip(found["member"], found["content"])])
+        data = zip_bytes([(m, bytes(c)) for m, c in zip(found["member"], found["content"])])
         filesystem, base = pafs.FileSystem.from_uri(folder)
         filesystem.create_dir(base, recursive=True)
         with filesystem.open_output_stream(f"{base}/{file_name}") as stream:
@@ -106,18 +106,6 @@ def _photo_zip_writer(folder: str):
     return write
 
 
-def split_into_parts(members: DataFrame, group: str, item: str, max_items: int) -> DataFrame:
-    """Add ``part`` and ``n_parts``: a group with more than ``max_items`` rows is spread over
-    ceil(rows / max_items) parts by a hash of ``item``, so no Python call receives an unbounded group. The
-    per-group counts are one row per group."""
-    counts = members.groupBy(group).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(max_items)).cast("int").alias("n_parts")
-    )
-    return members.join(counts, group, "inner").withColumn(
-        "part", F.pmod(F.xxhash64(F.col(item)), F.col("n_parts")).cast("int")
-    )
-
-
 def photo_members(t: Tables, images: DataFrame | None = None) -> DataFrame:
     """(campaign_id, archive, member, url, content): one member per distinct photo resource of each campaign."""
     keys = t.campaign.select(F.col("id").alias("campaign_id"), file_key(F.col("urn")).alias("key"))

@@ -3,7 +3,9 @@
 A deployment is a set of classes picked by semester and subject. For each class the reports join three independent
 aggregates -- response measures (reduced per campaign first), enrolment and student activity -- and number the rows.
 Numbering uses ``number_rows`` (a distributed sort with per-partition offsets); the top-k reports use a distributed
-top-k (``orderBy().limit()``), which keeps only k rows per partition.
+top-k (``orderBy().limit()``), which keeps only k rows per partition. The functions taking ``Tables`` accept any
+deployment parameters; the ``*_report`` / ``*_job`` functions at the end run them on a folder of tables with the
+parameters of the standard reports.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from campuspulse.functions.numbers import percent_tenths, span_days_tenths, tenths_text, tenths_to_decimal
 from campuspulse.functions.patterns import deployment_regexes, like_filter, matches_ci
 from campuspulse.operators import aggregates as agg
-from campuspulse.operators.filters import deployment_filter, student_members
+from campuspulse.operators.filters import deployment_filter, student_members, urn_like_filter
 from campuspulse.operators.numbering import number_rows
 from campuspulse.plans.output import write_table
 from campuspulse.session import work_folder
@@ -453,13 +455,9 @@ def deployment_filter_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def urn_like_filter_job(spark: SparkSession, root: str) -> DataFrame:
-    from campuspulse.operators.filters import urn_like_filter
-
     return urn_like_filter(Tables(spark, root).campaign, "%:2014:spring:%", "%:math:%").select("id", "urn", "name")
 
 
 def class_count_job(spark: SparkSession, root: str) -> DataFrame:
-    from campuspulse.operators.filters import urn_like_filter
-
     classes = urn_like_filter(Tables(spark, root).school_class, "%lausd:2014:spring:%:science:%", "%:p1")
     return agg.class_count(classes)

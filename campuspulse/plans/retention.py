@@ -8,8 +8,6 @@ Inactive campaigns (no response in 270 days, not protected) are labelled by age:
 from __future__ import annotations
 
 import datetime as dt
-import io
-import zipfile
 from collections.abc import Sequence
 
 import pandas as pd
@@ -19,6 +17,7 @@ from pyspark.sql import types as T
 
 from campuspulse.functions.text import csv_line, file_key
 from campuspulse.functions.xml import has_photo_prompt, well_formed
+from campuspulse.plans.archives import split_into_parts, zip_bytes
 from campuspulse.plans.output import write_table
 from campuspulse.session import work_folder
 from campuspulse.sources.tables import Tables
@@ -117,22 +116,9 @@ def retention_notices(decisions: DataFrame, users: DataFrame) -> DataFrame:
 
 # -- archives --------------------------------------------------------------------------------------------------------
 
-_ZIP_TIME = (1980, 1, 1, 0, 0, 0)
 RESPONSE_CSV_HEADER = "survey_response_id,user_id,survey_id,prompt_id,prompt_type,response,epoch_millis,upload_timestamp,privacy"
 
 
-def _zip_bytes(members: list[tuple[str, bytes]]) -> bytes:
-    """A zip with fixed member order and timestamps, so equal content gives equal bytes."""
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-        for name, data in members:
-            info = zipfile.ZipInfo(name, date_time=_ZIP_TIME)
-            info.compress_type = zipfile.ZIP_DEFLATED
-            info.external_attr = 0o644 << 16
-            zf.writestr(info, data)
-    return buf.getvalue()
-
-
 ARCHIVE_SCHEMA = T.StructType(
     [
         T.StructField("campaign_id", T.LongType()),
@@ -157,9 +143,9 @@ def _archive_writer(folder: str):
             if bool(first["has_photo"]):
                 photos = pdf[pdf["photo_name"].notna()].drop_duplicates("photo_name").sort_values("photo_name")
                 members.append(
-                    ("photos.zip", _zip_bytes([(n, bytes(b)) for n, b in zip(photos["photo_name"], photos["photo"])]))
+                    ("photos.zip", zip_bytes([(n, bytes(b)) for n, b in zip(photos["photo_name"], photos["photo"])]))
                 )
-        data = _zip_bytes(members)
+        data = zip_bytes(members)
         filesystem, base = pafs.FileSystem.from_uri(folder)
         filesystem.create_dir(base, recursive=True)
         with filesystem.open_output_stream(f"{base}/{archive}") as out:
@@ -222,8 +208,6 @@ def campaign_archives(
         )
     else:
         rows = rows.withColumn("photo", F.lit(None).cast("binary")).withColumn("photo_name", F.lit(None).cast("string"))
-    from campuspulse.plans.exports import split_into_parts
-
     parted = split_into_parts(rows.drop("_uuid", "url"), "campaign_id", "sort_response", max_rows)
     grouped = deleted.join(parted, "campaign_id", "left").withColumn(
         "n_parts", F.coalesce("n_parts", F.lit(1))
