@@ -268,3 +268,11 @@ def write_account_sheet(lines: DataFrame, path: str) -> None:
     """Write the sheet as one text file (header first, then accounts in line order) to a new folder. The sort is
     distributed; only the final write streams the sorted partitions through one task, in order."""
     lines.orderBy("line_no").select("line").coalesce(1).write.mode("errorifexists").text(path)
+
+
+def account_sheet(accounts: DataFrame, layout: str, path: str) -> DataFrame:
+    """Write created accounts as a one-file CSV sheet with the header of ``layout`` to a new folder ``path``;
+    returns the sheet's lines (line_no, line)."""
+    lines = account_sheet_lines(accounts, layout)
+    write_account_sheet(lines, path)
+    return lines

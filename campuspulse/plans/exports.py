@@ -191,3 +191,8 @@ def parse_payloads(payloads: DataFrame, column: str = "payload") -> tuple[DataFr
         F.explode("s.responses").alias("r"),
     ).select(*INGEST_COLUMNS[:6], F.col("r.prompt_id").alias("prompt_id"), F.col("r.value").alias("value"))
     return answers, rejected
+
+
+def upload_ingest(payloads: DataFrame, column: str = "payload") -> tuple[DataFrame, DataFrame]:
+    """Turn phone upload payloads into answer rows; returns (answers, rejected payloads). See ``parse_payloads``."""
+    return parse_payloads(payloads, column)
