@@ -50,14 +50,17 @@ def guarded(xml: Column, expr: Column) -> Column:
 
 
 def bad_choice_count(xml: Column) -> Column:
+    """Number of choice prompts without options (see ``BAD_CHOICE_COUNT``)."""
     return F.xpath_int(xml, F.lit(BAD_CHOICE_COUNT))
 
 
 def has_photo_prompt(xml: Column) -> Column:
+    """Whether the definition has a photo prompt directly under contentList."""
     return F.xpath_boolean(xml, F.lit(PHOTO_PROMPT))
 
 
 def has_own_identity(xml: Column) -> Column:
+    """Whether the root campaign element names its own campaign or URN."""
     return F.xpath_boolean(xml, F.lit(OWN_IDENTITY))
 
 

@@ -116,6 +116,7 @@ def apply_grants(memberships: DataFrame, grants: DataFrame) -> DataFrame:
 
 
 def role_name(role: Column) -> Column:
+    """The API role name of a membership role code ('privileged', 'restricted'), NULL for other codes."""
     expr = None
     for code, name in ROLE_NAMES.items():
         expr = F.when(role == code, F.lit(name)) if expr is None else expr.when(role == code, F.lit(name))

@@ -55,10 +55,12 @@ def observer_daily_points(t: Tables) -> DataFrame:
 
 
 def prompt_skip_rates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Skip rates per campaign prompt over the tables under ``root``."""
     return prompt_skip_rates(Tables(spark, root))
 
 
 def observer_daily_points_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily passive-point counts per user over the tables under ``root``."""
     return observer_daily_points(Tables(spark, root))
 
 
@@ -104,10 +106,12 @@ def audit_request_latency(t: Tables, accuracy: int = 10_000) -> DataFrame:
 
 
 def class_response_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly responses per class of the ('all', 'all', 0) deployment."""
     return class_response_trend(Tables(spark, root))
 
 
 def audit_request_latency_job(spark: SparkSession, root: str) -> DataFrame:
+    """Request latency percentiles per path and day."""
     return audit_request_latency(Tables(spark, root))
 
 
@@ -147,6 +151,7 @@ def campaign_completion(t: Tables) -> DataFrame:
 
 
 def campaign_completion_job(spark: SparkSession, root: str) -> DataFrame:
+    """Prompt completion per campaign."""
     return campaign_completion(Tables(spark, root))
 
 
@@ -171,4 +176,5 @@ def observer_provider_mix(t: Tables) -> DataFrame:
 
 
 def observer_provider_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Location-provider shares per day."""
     return observer_provider_mix(Tables(spark, root))

@@ -12,10 +12,12 @@ from campuspulse.sources.tables import Tables
 
 
 def malformed_campaigns_job(spark: SparkSession, root: str) -> DataFrame:
+    """Campaigns with option-less choice prompts."""
     return defs.malformed_campaigns(Tables(spark, root).campaign)
 
 
 def photo_campaigns_job(spark: SparkSession, root: str) -> DataFrame:
+    """Photo-prompt flag per campaign."""
     return defs.photo_campaigns(Tables(spark, root).campaign)
 
 

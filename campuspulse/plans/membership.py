@@ -27,16 +27,19 @@ def class_search_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def class_roster_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rosters of the classes found by 'ids' (teacher and 'lausd-' members)."""
     t = Tables(spark, root)
     return mem.class_roster(t.school_class, t.class_member, t.app_user, "ids", HISTORY_EXCLUDED, "lausd-")
 
 
 def class_role_list_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bulk-update role lists of every class."""
     t = Tables(spark, root)
     return mem.class_role_list(t.class_member, t.app_user)
 
 
 def policy_accounts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts picked by the sync policy."""
     t = Tables(spark, root)
     return mem.policy_accounts(t.app_user, t.class_member, t.school_class)
 
@@ -47,6 +50,7 @@ def required_users(users: DataFrame, ids=REQUIRED_USER_IDS) -> DataFrame:
 
 
 def classes_missing_users_job(spark: SparkSession, root: str) -> DataFrame:
+    """Classes matching ':ids:' that lack one of the required accounts."""
     t = Tables(spark, root)
     return mem.classes_missing_users(t.school_class, t.class_member, t.app_user, ":ids:", required_users(t.app_user))
 
@@ -64,6 +68,7 @@ def grant_memberships_job(spark: SparkSession, root: str, out: str | None = None
 
 
 def pseudonymise_classes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Pseudonymous folder keys of the classes found by 'ids'."""
     t = Tables(spark, root)
     teachers = mem.class_teachers(t.school_class, t.class_member, t.app_user, "ids", HISTORY_EXCLUDED, "lausd-")
     return mem.pseudonymise_classes(teachers).select("class_id", "urn", "teacher", "key", "rewritten")

@@ -274,10 +274,12 @@ CHOSEN_CAMPAIGNS = (1, 2, 3)
 
 
 def campaign_answers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Answers of campaigns 1, 2 and 3."""
     return campaign_answers(Tables(spark, root), CHOSEN_CAMPAIGNS)
 
 
 def campaign_photos_job(spark: SparkSession, root: str) -> DataFrame:
+    """Photo resources of campaigns 1, 2 and 3 (one row per reaching answer)."""
     return campaign_photos(Tables(spark, root), CHOSEN_CAMPAIGNS).select(*SCHEMAS["url_based_resource"].names)
 
 
@@ -311,20 +313,24 @@ def dump_write_job(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 
 def rows_after_job(spark: SparkSession, root: str, cutoff: str = "2015-01-01 00:00:00") -> DataFrame:
+    """Responses uploaded strictly after ``cutoff``, once per id."""
     t = Tables(spark, root)
     return rows_after(t.survey_response.select("id", "upload_timestamp", "campaign_id"), "upload_timestamp", cutoff).dropDuplicates(["id"])
 
 
 def recovery_probe_job(spark: SparkSession, root: str) -> DataFrame:
+    """First rows past marks floor(max id / 2)."""
     t = Tables(spark, root)
     return recovery_probe(t, high_water_marks(t))
 
 
 def audit_tail_counts_job(spark: SparkSession, root: str, since: str = "2015-03-01 00:00:00") -> DataFrame:
+    """Audit and child rows past ``since``."""
     return audit_tail_counts(Tables(spark, root), since)
 
 
 def restore_offsets_job(spark: SparkSession, root: str) -> DataFrame:
+    """Id offsets against last backed-up ids of 1000."""
     return restore_offsets(
         Tables(spark, root), {"survey_response": 1000, "audit": 1000, "observer_stream_data": 1000}
     )

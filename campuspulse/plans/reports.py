@@ -389,10 +389,12 @@ def class_summary_report(spark: SparkSession, root: str, out: str | None = None)
 
 
 def top_classes_report(spark: SparkSession, root: str) -> DataFrame:
+    """Top-15 classes of the ('all', 'all', 0) deployment."""
     return top_classes(Tables(spark, root))
 
 
 def class_campaign_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per (class, campaign) report of the ('all', 'all', 0) deployment."""
     return class_campaign_summary(Tables(spark, root))
 
 
@@ -403,14 +405,17 @@ def deployment_report_batch(spark: SparkSession, root: str, out: str | None = No
 
 
 def campaign_leaderboard_report(spark: SparkSession, root: str) -> DataFrame:
+    """Leaderboard of 2014 fall campaigns, seminars excluded."""
     return campaign_leaderboard(Tables(spark, root))
 
 
 def campaign_participation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Participation per merged campaign name of 2014 fall campaigns, seminars excluded."""
     return campaign_participation(Tables(spark, root))
 
 
 def class_participation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Older class report of 2014 fall classes, seminars excluded."""
     return class_participation(Tables(spark, root))
 
 
@@ -419,20 +424,24 @@ def _deployment_classes(t: Tables) -> DataFrame:
 
 
 def privacy_totals_job(spark: SparkSession, root: str) -> DataFrame:
+    """Shared, private and total responses."""
     return agg.privacy_totals(Tables(spark, root).responses("privacy_state_id"))
 
 
 def class_response_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    """Response measures per class of the ('all', 'all', 0) deployment."""
     t = Tables(spark, root)
     return agg.class_response_stats(_deployment_classes(t), t.campaign_class, _response_columns(t))
 
 
 def class_enrolment_job(spark: SparkSession, root: str) -> DataFrame:
+    """Students per class of the ('all', 'all', 0) deployment."""
     t = Tables(spark, root)
     return agg.class_enrolment(_deployment_classes(t), student_members(t.class_member, t.app_user))
 
 
 def class_activity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Active students and campaigns per class of the ('all', 'all', 0) deployment."""
     t = Tables(spark, root)
     classes = _deployment_classes(t)
     links = agg.class_links(t.campaign_class, classes)
@@ -441,23 +450,28 @@ def class_activity_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def student_members_job(spark: SparkSession, root: str) -> DataFrame:
+    """All student memberships."""
     t = Tables(spark, root)
     return student_members(t.class_member, t.app_user)
 
 
 def campaign_response_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Responses per privacy state of every campaign."""
     t = Tables(spark, root)
     return agg.campaign_response_counts(t.campaign, t.responses("campaign_id", "privacy_state_id"))
 
 
 def deployment_filter_job(spark: SparkSession, root: str) -> DataFrame:
+    """Classes of deployment ('2014:fall', 'ecs', 0)."""
     return deployment_filter(Tables(spark, root).school_class, "2014:fall", "ecs", 0).select("id", "urn", "name")
 
 
 def urn_like_filter_job(spark: SparkSession, root: str) -> DataFrame:
+    """2014 spring campaigns outside math."""
     return urn_like_filter(Tables(spark, root).campaign, "%:2014:spring:%", "%:math:%").select("id", "urn", "name")
 
 
 def class_count_job(spark: SparkSession, root: str) -> DataFrame:
+    """Number of 2014 spring science classes outside period 1."""
     classes = urn_like_filter(Tables(spark, root).school_class, "%lausd:2014:spring:%:science:%", "%:p1")
     return agg.class_count(classes)

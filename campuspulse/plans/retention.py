@@ -219,19 +219,23 @@ def campaign_archives(
 
 
 def inactive_campaigns_job(spark: SparkSession, root: str) -> DataFrame:
+    """Inactive public campaigns as of 2015-04-01."""
     return inactive_campaigns(Tables(spark, root)).select("campaign_id", "urn", "creation_timestamp", "n_responses")
 
 
 def retention_decisions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Retention decisions for public campaigns as of 2015-04-01."""
     return retention_decisions(inactive_campaigns(Tables(spark, root))).select("campaign_id", "decision")
 
 
 def retention_notices_job(spark: SparkSession, root: str) -> DataFrame:
+    """Outbox rows for the retention decisions as of 2015-04-01."""
     t = Tables(spark, root)
     return retention_notices(retention_decisions(inactive_campaigns(t)), t.app_user)
 
 
 def campaign_archives_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Archives of the campaigns to delete as of 2015-04-01."""
     t = Tables(spark, root)
     folder = work_folder(spark, "campaign_archives", out)
     decisions = retention_decisions(inactive_campaigns(t))

@@ -81,6 +81,7 @@ def account_sync_stream(
 
 
 def read_sync_changes(spark: SparkSession, out: str) -> DataFrame:
+    """Every change the account sync stream has emitted (seq, username, change)."""
     return spark.read.parquet(f"{out}/changes").select("seq", "username", "change")
 
 
