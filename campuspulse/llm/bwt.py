@@ -5,17 +5,21 @@ from __future__ import annotations
 import numpy as np
 
 
-def _suffix_ranks(text: np.ndarray, length: int) -> np.ndarray:
-    """Rank of every rotation of ``text`` by its first ``length`` bytes or more, by prefix doubling from eight bytes."""
+# Bytes that fit into one sort key.
+KEY = 8
+
+
+def _suffix_ranks(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ranks of all rotations of ``text`` by their first eight bytes, and by ``length`` or more, by prefix doubling."""
     key = np.zeros(len(text), np.uint64)
-    for k in range(8):
+    for k in range(KEY):
         key = key << np.uint64(8) | np.roll(text, -k)
-    rank = np.unique(key, return_inverse=True)[1]
-    size = 8
+    rank = short = np.unique(key, return_inverse=True)[1]
+    size = KEY
     while size < length:
         rank = np.unique(rank * len(text) + np.roll(rank, -size), return_inverse=True)[1]
         size *= 2
-    return rank
+    return short, rank
 
 
 def equal_substrings(text: np.ndarray, length: int) -> np.ndarray:
@@ -23,13 +27,15 @@ def equal_substrings(text: np.ndarray, length: int) -> np.ndarray:
 
     Positions near the end read on from the beginning. The transform's intervals are extended backwards breadth first:
     extending all intervals of strings of one length by one byte gives the places where the common prefix of
-    neighbouring suffixes has exactly that length, so common prefixes come out in increasing order. The search stops
-    at ``length``; places not reached by then lie between suffixes that share at least so many bytes.
+    neighbouring suffixes has exactly that length, so common prefixes come out in increasing order. Those of less than
+    eight bytes are read off the sort keys. The search stops at ``length``, eight at least; places not reached by then lie
+    between suffixes that share at least so many bytes.
     """
     n = len(text)
     if not n:
         return np.empty(0, np.int64)
-    order = np.argsort(_suffix_ranks(text, length), kind="stable")
+    short, rank = _suffix_ranks(text, length)
+    order = np.argsort(rank, kind="stable")
     last = text[order - 1]
     # Backward step: the k-th occurrence of a byte in the transform is the k-th suffix that begins with it.
     by_byte = np.argsort(last, kind="stable")
@@ -40,9 +46,11 @@ def equal_substrings(text: np.ndarray, length: int) -> np.ndarray:
     before[by_byte[1:][same]] = by_byte[:-1][same]
     after[by_byte[:-1][same]] = by_byte[1:][same]
     border = np.zeros(n + 1, bool)
-    border[0] = True
-    left, right = np.array([0]), np.array([n])
-    for _ in range(length):
+    border[0] = border[n] = True
+    border[1:n] = short[order[1:]] != short[order[:-1]]
+    places = np.flatnonzero(border)
+    left, right = places[:-1], places[1:]
+    for _ in range(KEY, length):
         sizes = right - left
         inside = np.repeat(left - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         begins = step[inside[before[inside] < np.repeat(left, sizes)]]

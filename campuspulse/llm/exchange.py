@@ -32,15 +32,18 @@ def edges(keys: np.ndarray, buckets: int) -> np.ndarray:
     return np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
 
 
-def questions(part: int, keys: np.ndarray, body: np.ndarray, buckets: int) -> pa.Table:
-    """One row per bucket that any of the sorted ``keys`` belongs to; ``body`` has one entry per key."""
+def questions(part: int, keys: np.ndarray, body: list[np.ndarray], buckets: int) -> pa.Table:
+    """One row per bucket that any of the sorted ``keys`` belongs to; the columns of ``body`` have one entry per key.
+
+    Columns stay apart, as repeated values then compress well.
+    """
     at = edges(keys, buckets)
     used = np.flatnonzero(np.diff(at))
     return pa.table(
         {
             "bucket": pa.array(used, pa.int32()),
             "part": pa.array(np.full(len(used), part), pa.int32()),
-            "body": pa.array([body[at[b] : at[b + 1]].tobytes() for b in used], pa.binary()),
+            "body": pa.array([b"".join(c[at[b] : at[b + 1]].tobytes() for c in body) for b in used], pa.binary()),
         }
     )
 
@@ -75,9 +78,9 @@ def answered(asked: DataFrame, stage: int, answer: Callable[[list[bytes]], list[
 def two_rounds(
     docs: DataFrame,
     parts: int,
-    first: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
+    first: Callable[[pa.Table], tuple[np.ndarray, list[np.ndarray]]],
     first_answer: Callable[[list[bytes]], list[np.ndarray]],
-    second: Callable[[pa.Table, Callable], tuple[np.ndarray, np.ndarray]],
+    second: Callable[[pa.Table, Callable], tuple[np.ndarray, list[np.ndarray]]],
     second_answer: Callable[[list[bytes]], list[np.ndarray]],
     finish: Callable[[pa.Table, Callable, Callable], Iterator[pa.RecordBatch]],
     schema: str,

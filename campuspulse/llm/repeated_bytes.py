@@ -5,7 +5,7 @@ windows with one anchor form a run. Parts of the corpus first compare runs: a ru
 new, and one that is the same wherever its anchor occurs is decided as a whole. Only runs that differ from others with
 their anchor, at the edges of copied passages, are examined window by window: a Burrows-Wheeler transform of their text,
 expanded up to the wanted length, gives the classes of equal windows. For every run and class the smallest doc_id of
-all parts is then found by 128-bit hash.
+all parts is then found by 128 bits of hashes, 64 of the anchor and 64 of the string.
 
 Windows are judged on the input, and a window that starts in a smaller doc_id loses all of its bytes. Null and empty
 texts have no bytes. Of rows with one doc_id none is earlier than the other. Two runs are taken for equal in the first
@@ -53,6 +53,10 @@ class Runs:
         return Runs(self.anchor[keep], self.shape[keep], self.first[keep], self.last[keep], self.doc[keep])
 
 
+def _together(found: list[Runs]) -> Runs:
+    return Runs(*(np.concatenate([getattr(run, name) for run in found]) for name in Runs.__annotations__))
+
+
 class Part:
     """The texts of a part behind one another; windows and runs are named by their place among all bytes."""
 
@@ -76,6 +80,7 @@ class Part:
 
     def runs(self) -> Runs:
         found = [Runs(*(np.empty(0, kind) for kind in (U, U, np.int64, np.int64, np.int64)))]
+        self.windows = np.zeros(len(self.bytes), U)
         size = min(ANCHOR_BYTES, max(1, self.length * 2 // 5))
         for a, b in self._blocks():
             start, end = int(self.ends[a] - self.sizes[a]), int(self.ends[b - 1])
@@ -85,6 +90,7 @@ class Part:
             windows = np.flatnonzero(left >= self.length)
             if not len(windows):
                 continue
+            self.windows[start : start + len(whole)] = whole
             place = smallest(grams, self.length - size + 1)[windows]
             new = np.ones(len(windows), bool)
             new[1:] = (place[1:] != place[:-1]) | (windows[1:] != windows[:-1] + 1)
@@ -94,18 +100,11 @@ class Part:
             shape = joined(joined(whole[first], whole[last], 3), reach, 3)
             doc = np.searchsorted(self.ends, start + first, side="right")
             found.append(Runs(grams[place], shape, first + start, last + start, doc))
-        return Runs(*(np.concatenate([getattr(run, name) for run in found]) for name in Runs.__annotations__))
-
-    def digests(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """128-bit hash of the bytes that each run of windows covers, as two integers."""
-        import xxhash
-
-        slices = map(self.raw.__getitem__, map(slice, first.tolist(), (last + self.length).tolist()))
-        return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, slices)), U).reshape(-1, 2)
+        return _together(found)
 
-    def windows_of(self, runs: Runs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every window of ``runs``, the number of its text and the hash of its class of equal windows."""
-        windows, docs, hashes = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty((0, 2), U)]
+    def windows_of(self, runs: Runs) -> Runs:
+        """Every window of ``runs`` as a run of its own; equal windows have the shape of the first of their class."""
+        found = [runs.only(slice(0, 0))]
         slices = np.cumsum(runs.last - runs.first + self.length) // TRANSFORM_BYTES
         for k in range(int(slices[-1]) + 1 if len(slices) else 0):
             some = runs.only(slices == k)
@@ -118,10 +117,9 @@ class Part:
             text = self.bytes[low : low + len(inside)][inside]
             classes = equal_substrings(text, self.length)[(np.cumsum(inside) - 1)[own - low]]
             _, sample, of_window = np.unique(classes, return_index=True, return_inverse=True)
-            windows.append(own)
-            docs.append(np.repeat(some.doc, sizes))
-            hashes.append(self.digests(own[sample], own[sample])[of_window])
-        return np.concatenate(windows), np.concatenate(docs), np.concatenate(hashes)
+            shape = self.windows[own[sample]][of_window]
+            found.append(Runs(np.repeat(some.anchor, sizes), shape, own, own, np.repeat(some.doc, sizes)))
+        return _together(found)
 
 
 def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,13 +157,13 @@ def _compare(bodies: list[bytes]) -> list[np.ndarray]:
 
 @dataclass
 class Pieces:
-    """Runs and single windows to be decided, with the distinct strings (hash, smallest doc_id) they are."""
+    """Runs and single windows to be decided, with the distinct strings (anchor, shape, smallest doc_id) they are."""
 
-    first: np.ndarray
-    last: np.ndarray
+    runs: Runs
     doc_id: np.ndarray
     string: np.ndarray
-    hashes: np.ndarray
+    anchor: np.ndarray
+    shape: np.ndarray
     smallest: np.ndarray
 
 
@@ -173,48 +171,49 @@ def _pieces(part: Part, compared: Callable) -> Pieces:
     runs = part.runs()
     keys, _ = _anchors(runs)
     verdict = compared(keys)[np.searchsorted(keys, runs.anchor)] if len(keys) else np.empty(0, np.uint8)
-    whole = runs.only(verdict == SAME)
-    windows, docs, hashes = part.windows_of(runs.only(verdict == MIXED))
-    first, last = np.concatenate([whole.first, windows]), np.concatenate([whole.last, windows])
-    doc_id = part.ids[np.concatenate([whole.doc, docs])]
-    hashes = np.concatenate([part.digests(whole.first, whole.last), hashes])
-    order = np.lexsort((doc_id, hashes[:, 1], hashes[:, 0]))
+    pieces = _together([runs.only(verdict == SAME), part.windows_of(runs.only(verdict == MIXED))])
+    doc_id = part.ids[pieces.doc]
+    order, string, at = _strings(pieces.anchor, pieces.shape)
+    least = np.minimum.reduceat(doc_id[order], at) if len(at) else doc_id
+    return Pieces(pieces, doc_id, string, pieces.anchor[order[at]], pieces.shape[order[at]], least)
+
+
+def _strings(anchor: np.ndarray, shape: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order by anchor and shape, the number of each entry's string, and where each string begins in the order."""
+    order = np.lexsort((shape, anchor))
     new = np.ones(len(order), bool)
-    new[1:] = (hashes[order[1:]] != hashes[order[:-1]]).any(axis=1)
+    new[1:] = (anchor[order[1:]] != anchor[order[:-1]]) | (shape[order[1:]] != shape[order[:-1]])
     string = np.empty(len(order), np.int64)
     string[order] = np.cumsum(new) - 1
-    return Pieces(first, last, doc_id, string, hashes[order[new]], doc_id[order[new]])
+    return order, string, np.flatnonzero(new)
 
 
-def _ask_anchors(data: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
-    return _anchors(Part(data, length).runs())
+def _ask_anchors(data: pa.Table, length: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    keys, entries = _anchors(Part(data, length).runs())
+    return keys, [entries]
 
 
-def _ask_strings(data: pa.Table, compared: Callable, length: int) -> tuple[np.ndarray, np.ndarray]:
+def _ask_strings(data: pa.Table, compared: Callable, length: int) -> tuple[np.ndarray, list[np.ndarray]]:
     pieces = _pieces(Part(data, length), compared)
-    return pieces.hashes[:, 0], np.column_stack([pieces.hashes, pieces.smallest.astype(np.int64).view(U)])
+    return pieces.anchor, [pieces.anchor, pieces.shape, pieces.smallest.astype(np.int64)]
 
 
 def _earlier(bodies: list[bytes]) -> list[np.ndarray]:
     """For each string whether another part has it in a smaller doc_id."""
-    entries = [np.frombuffer(body, U).reshape(-1, 3) for body in bodies]
-    every = np.concatenate(entries)
-    doc_id = every[:, 2].astype(np.int64)
-    order = np.lexsort((doc_id, every[:, 1], every[:, 0]))
-    new = np.ones(len(order), bool)
-    new[1:] = (every[order[1:], :2] != every[order[:-1], :2]).any(axis=1)
-    least = doc_id[order[new]][np.cumsum(new) - 1]
-    out = np.empty(len(order), bool)
-    out[order] = doc_id[order] > least
-    return np.split(out, np.cumsum([len(entry) for entry in entries])[:-1])
+    entries = [np.frombuffer(body, U).reshape(3, -1) for body in bodies]
+    anchor, shape, doc_id = np.concatenate(entries, axis=1)
+    doc_id = doc_id.view(np.int64)
+    order, string, at = _strings(anchor, shape)
+    later = doc_id > np.minimum.reduceat(doc_id[order], at)[string]
+    return np.split(later, np.cumsum([entry.shape[1] for entry in entries])[:-1])
 
 
 def _finish(data: pa.Table, compared: Callable, earlier: Callable, length: int) -> pa.Table:
     part = Part(data, length)
     pieces = _pieces(part, compared)
-    gone = (pieces.doc_id > pieces.smallest[pieces.string]) | (earlier(pieces.hashes[:, 0])[pieces.string] > 0)
-    change = np.bincount(pieces.first[gone], minlength=len(part.bytes) + 1).astype(np.int64)
-    change -= np.bincount(pieces.last[gone] + length, minlength=len(part.bytes) + 1)
+    gone = (pieces.doc_id > pieces.smallest[pieces.string]) | (earlier(pieces.anchor)[pieces.string] > 0)
+    change = np.bincount(pieces.runs.first[gone], minlength=len(part.bytes) + 1).astype(np.int64)
+    change -= np.bincount(pieces.runs.last[gone] + length, minlength=len(part.bytes) + 1)
     removed = np.cumsum(change[:-1]) > 0
     starts = part.ends - part.sizes
     begins = removed.copy()

@@ -68,11 +68,11 @@ class Words:
         return high[new], low[new], np.bincount(number, minlength=int(new.sum())), number
 
 
-def _sketch(data: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray]:
+def _sketch(data: pa.Table, window: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """The part's sketch in sparse form: for each anchor its counter in either row, and whether it occurs again here."""
     keys, times, _ = Words(data.column("text").to_pylist(), window).anchors()
     counters = keys & np.uint64((1 << 2 * ROW_BITS) - 1)
-    return keys, counters << np.uint64(1) | (times > 1).astype(np.uint64)
+    return keys, [counters << np.uint64(1) | (times > 1).astype(np.uint64)]
 
 
 def _merge(bodies: list[bytes]) -> list[np.ndarray]:
@@ -91,26 +91,26 @@ def _suspects(words: Words, estimate: Callable) -> np.ndarray:
     return words.starts[estimate(keys)[of_window] > 0]
 
 
-def _windows(data: pa.Table, estimate: Callable, window: int) -> tuple[np.ndarray, np.ndarray]:
+def _windows(data: pa.Table, estimate: Callable, window: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """Exact hashes of the windows estimated to be repeated; the lowest bit is 0 if one occurs again in this part."""
     words = Words(data.column("text").to_pylist(), window)
     high, low, times, _ = words.exact(_suspects(words, estimate))
-    return high, np.column_stack([high, low ^ (times > 1).astype(np.uint64)])
+    return high, [high, low ^ (times > 1).astype(np.uint64)]
 
 
 def _count(bodies: list[bytes]) -> list[np.ndarray]:
     """Which windows occur at least twice in all parts together."""
-    entries = [np.frombuffer(body, np.uint64).reshape(-1, 2) for body in bodies]
-    every = np.concatenate(entries)
-    order = np.lexsort((every[:, 1] | np.uint64(1), every[:, 0]))
-    high, low = every[order, 0], every[order, 1]
+    entries = [np.frombuffer(body, np.uint64).reshape(2, -1) for body in bodies]
+    high, low = np.concatenate(entries, axis=1)
+    order = np.lexsort((low | np.uint64(1), high))
+    high, low = high[order], low[order]
     same = (high[1:] == high[:-1]) & ((low[1:] | np.uint64(1)) == (low[:-1] | np.uint64(1)))
     again = low & np.uint64(1) == 0
     again[1:] |= same
     again[:-1] |= same
     out = np.empty(len(order), bool)
     out[order] = again
-    return np.split(out, np.cumsum([len(entry) for entry in entries])[:-1])
+    return np.split(out, np.cumsum([entry.shape[1] for entry in entries])[:-1])
 
 
 def _finish(data: pa.Table, estimate: Callable, exact: Callable, window: int) -> pa.Table:

@@ -50,7 +50,5 @@ def smallest(hashes: np.ndarray, width: int) -> np.ndarray:
 
 def covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
     """Which of ``size`` places lie in a window of ``width`` that begins at one of ``starts``."""
-    change = np.zeros(size + 1, np.int64)
-    np.add.at(change, starts, 1)
-    np.subtract.at(change, starts + width, 1)
+    change = np.bincount(starts, minlength=size + 1) - np.bincount(starts + width, minlength=size + 1)
     return np.cumsum(change[:-1]) > 0
