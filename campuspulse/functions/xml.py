@@ -1,69 +1,94 @@
-"""Campaign definition (XML) checks.
+"""Facts about campaign definitions (XML), read in one pass per document.
 
-The checks themselves are Spark's built-in ``xpath_*`` functions. They fail the whole job on a document that is not
-well-formed, so every use is guarded by ``well_formed``: a vectorised (Arrow-batched) check with the standard
-library's expat parser, the one piece of per-row Python. ``CASE WHEN`` evaluates the xpath branch only for rows that
-passed the guard.
+A document is parsed once, by an Arrow-batched function that returns whether it is well-formed together with everything
+the audits ask about, so no second parser can disagree and fail the job. A byte-order mark, a document type and
+entities declared elsewhere are no faults.
 """
 
 from __future__ import annotations
 
+from xml.etree.ElementTree import Element, TreeBuilder
+from xml.parsers import expat
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Prompts checked are direct children of contentList; prompts inside a repeatableSet are not checked.
-PROMPTS = "campaign/surveys/survey/contentList/prompt"
-# A choice prompt without any option: first promptType is single_choice or multi_choice, no properties/property.
-BAD_CHOICE_COUNT = (
-    f'count({PROMPTS}[(promptType[1]="single_choice" or promptType[1]="multi_choice") and not(properties/property)])'
+CHOICE_TYPES = ("single_choice", "multi_choice")
+FACTS = T.StructType(
+    [
+        T.StructField("well_formed", T.BooleanType()),
+        T.StructField("bad_choices", T.IntegerType()),
+        T.StructField("has_photo", T.BooleanType()),
+        T.StructField("own_identity", T.BooleanType()),
+    ]
+)
+SURVEY_PROMPTS = T.ArrayType(
+    T.StructType([T.StructField("survey_id", T.StringType()), T.StructField("prompts", T.IntegerType())])
 )
-# A prompt whose first promptType is exactly 'photo'.
-PHOTO_PROMPT = f'{PROMPTS}[promptType[1]="photo"]'
-# A definition carrying its own name or URN directly under the root campaign element.
-OWN_IDENTITY = "campaign/campaignName or campaign/campaignUrn"
-
 
-def _is_well_formed(text) -> bool | None:
-    from xml.parsers import expat
 
+def parse(text: str | None) -> Element | None:
+    """The root element, or None for a null text and for one that is not well-formed."""
     if text is None:
         return None
+    builder = TreeBuilder()
     parser = expat.ParserCreate("UTF-8")
+    parser.StartElementHandler = builder.start
+    parser.EndElementHandler = builder.end
+    parser.CharacterDataHandler = builder.data
     try:
         parser.Parse(text.encode("utf-8"), True)
     except expat.ExpatError:
-        return False
-    return True
+        return None
+    return builder.close()
+
+
+def _surveys(root: Element) -> list[Element]:
+    return root.findall("surveys/survey") if root.tag == "campaign" else []
+
+
+def _prompts(survey: Element) -> list[Element]:
+    """Prompts directly under contentList; those inside a repeatableSet are not checked."""
+    return survey.findall("contentList/prompt")
 
 
-@F.pandas_udf(T.BooleanType())
-def well_formed(xml: pd.Series) -> pd.Series:
-    """True when the text is one well-formed XML document with a single root (junk after the root fails)."""
-    return xml.map(_is_well_formed).astype("object")
+def _type(prompt: Element) -> str | None:
+    first = prompt.find("promptType")
+    return None if first is None else "".join(first.itertext())
 
 
-def guarded(xml: Column, expr: Column) -> Column:
-    """``expr`` (an xpath over ``xml``) for well-formed documents, NULL otherwise."""
-    return F.when(well_formed(xml), expr)
+def _facts(text: str | None) -> tuple[bool, int | None, bool | None, bool | None]:
+    root = parse(text)
+    if root is None:
+        return False, None, None, None
+    prompts = [prompt for survey in _surveys(root) for prompt in _prompts(survey)]
+    bad = sum(_type(p) in CHOICE_TYPES and p.find("properties/property") is None for p in prompts)
+    own = root.tag == "campaign" and (root.find("campaignName") is not None or root.find("campaignUrn") is not None)
+    return True, bad, any(_type(p) == "photo" for p in prompts), own
 
 
-def bad_choice_count(xml: Column) -> Column:
-    """Number of choice prompts without options (see ``BAD_CHOICE_COUNT``)."""
-    return F.xpath_int(xml, F.lit(BAD_CHOICE_COUNT))
+@F.pandas_udf(FACTS)
+def definition_facts(xml: pd.Series) -> pd.DataFrame:
+    """Whether the definition is well-formed, how many choice prompts lack options, whether it has a photo prompt and
+    whether it names its own campaign or URN; the last three are null when it is not well-formed."""
+    return pd.DataFrame([_facts(text) for text in xml], columns=FACTS.names, dtype=object)
 
 
-def has_photo_prompt(xml: Column) -> Column:
-    """Whether the definition has a photo prompt directly under contentList."""
-    return F.xpath_boolean(xml, F.lit(PHOTO_PROMPT))
+@F.pandas_udf(SURVEY_PROMPTS)
+def survey_prompts(xml: pd.Series) -> pd.Series:
+    """The number of prompts directly under each survey's contentList; null when the text is not well-formed."""
 
+    def count(text: str | None) -> list[dict] | None:
+        root = parse(text)
+        if root is None:
+            return None
+        return [{"survey_id": s.findtext("id"), "prompts": len(_prompts(s))} for s in _surveys(root)]
 
-def has_own_identity(xml: Column) -> Column:
-    """Whether the root campaign element names its own campaign or URN."""
-    return F.xpath_boolean(xml, F.lit(OWN_IDENTITY))
+    return pd.Series([count(text) for text in xml], dtype=object)
 
 
-def prompt_count(xml: Column) -> Column:
-    """Number of prompts directly under contentList."""
-    return F.xpath_int(xml, F.lit(f"count({PROMPTS})"))
+def fact(name: str, xml: str = "xml") -> Column:
+    """One field of ``definition_facts``."""
+    return definition_facts(xml)[name]

@@ -96,8 +96,8 @@ def class_activity(links: DataFrame, pairs: DataFrame, students: DataFrame) -> D
     """Per class: distinct students of that class who answered one of its campaigns, and the distinct campaigns they
     answered. Classes without such a response give no row."""
     active = (
-        pairs.join(links, "campaign_id", "inner")
-        .join(students.select("user_id", "class_id"), ["user_id", "class_id"], "left_semi")
+        pairs.join(students.select("user_id", "class_id"), "user_id", "inner")
+        .join(links, ["campaign_id", "class_id"], "left_semi")
     )
     return active.groupBy("class_id").agg(
         F.count_distinct("user_id").alias("active_students"),

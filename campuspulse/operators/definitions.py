@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campuspulse.functions.xml import bad_choice_count, has_own_identity, has_photo_prompt, well_formed
+from campuspulse.functions.xml import definition_facts, fact
 
 
 def classify_definitions(campaigns: DataFrame) -> DataFrame:
     """Per campaign: status 'unparseable', 'malformed' or 'ok' and n_bad (NULL when unparseable)."""
-    checked = campaigns.select(F.col("id").alias("campaign_id"), "urn", "xml").withColumn("_wf", well_formed("xml"))
-    n_bad = F.when(F.col("_wf"), bad_choice_count(F.col("xml")))
+    checked = campaigns.select(F.col("id").alias("campaign_id"), "urn", "xml").withColumn("_facts", definition_facts("xml"))
+    n_bad = F.col("_facts.bad_choices")
     return checked.select(
         "campaign_id",
         "urn",
-        F.when(~F.col("_wf") | F.col("_wf").isNull(), F.lit("unparseable"))
+        F.when(~F.col("_facts.well_formed"), F.lit("unparseable"))
         .when(n_bad > 0, F.lit("malformed"))
         .otherwise(F.lit("ok"))
         .alias("status"),
@@ -37,12 +37,12 @@ def photo_campaigns(campaigns: DataFrame) -> DataFrame:
     """Per campaign: whether its definition has a photo prompt (NULL when not well-formed)."""
     return campaigns.select(
         F.col("id").alias("campaign_id"),
-        F.when(well_formed("xml"), has_photo_prompt(F.col("xml"))).alias("has_photo"),
+        fact("has_photo").alias("has_photo"),
     )
 
 
 def definition_conflicts(definitions: DataFrame) -> DataFrame:
     """Per definition (name, xml): whether it names its own campaign or URN (NULL when not well-formed)."""
     return definitions.select(
-        "name", F.when(well_formed("xml"), has_own_identity(F.col("xml"))).alias("conflict")
+        "name", fact("own_identity").alias("conflict")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campuspulse.functions.numbers import percent_tenths, tenths_half_up, tenths_to_decimal
-from campuspulse.functions.xml import prompt_count, well_formed
+from campuspulse.functions.xml import survey_prompts
 from campuspulse.operators.aggregates import class_links
 from campuspulse.operators.filters import deployment_filter
 from campuspulse.sources.tables import Tables
@@ -17,7 +17,7 @@ def prompt_skip_rates(t: Tables) -> DataFrame:
     and the skipped share in percent (half up, one decimal). Prompts skipped far more often than their neighbours
     usually have a broken label or option list. Answers and responses count once per id; answers whose response is
     missing are left out."""
-    responses = t.responses("campaign_id").withColumnRenamed("id", "survey_response_id")
+    responses = t.responses("campaign_id", "survey_id").withColumnRenamed("id", "survey_response_id")
     answers = t.answers("survey_response_id", "prompt_id", "prompt_type", "response")
     per_prompt = (
         answers.join(responses, "survey_response_id", "inner")
@@ -121,25 +121,30 @@ UNANSWERED = ("SKIPPED", "NOT_DISPLAYED")
 def campaign_completion(t: Tables) -> DataFrame:
     """Per campaign with responses: prompts in its definition (direct prompts of contentList; NULL when the XML is
     not well-formed), responses, answered prompts per response (mean, half up to one decimal) and complete
-    responses (every defined prompt answered). Surveys abandoned half way show up as a low share of complete
+    responses (every prompt of the survey that was taken is answered). Surveys abandoned half way show up as a low share of complete
     responses. Answers and responses count once per id; SKIPPED and NOT_DISPLAYED are not answers."""
-    responses = t.responses("campaign_id").withColumnRenamed("id", "survey_response_id")
+    responses = t.responses("campaign_id", "survey_id").withColumnRenamed("id", "survey_response_id")
     answered = (
         t.answers("survey_response_id", "prompt_id", "response")
         .filter(~F.col("response").isin(list(UNANSWERED)))
         .groupBy("survey_response_id")
         .agg(F.count_distinct("prompt_id").alias("answered"))
     )
-    prompts = t.campaign.select(
-        F.col("id").alias("campaign_id"), F.when(well_formed("xml"), prompt_count(F.col("xml"))).alias("prompts")
+    surveys = t.campaign.select(F.col("id").alias("campaign_id"), survey_prompts("xml").alias("surveys"))
+    prompts = surveys.select(
+        "campaign_id",
+        "surveys",
+        F.aggregate("surveys", F.lit(0), lambda total, s: total + s.prompts).alias("prompts"),
     )
     per_response = responses.join(answered, "survey_response_id", "left").join(prompts, "campaign_id", "left")
     n_answered = F.coalesce(F.col("answered"), F.lit(0))
+    own = F.filter("surveys", lambda s: s.survey_id == F.col("survey_id"))
+    needed = F.when(F.size(own) > 0, F.get(own, F.lit(0)).prompts)
     per_campaign = per_response.groupBy("campaign_id").agg(
         F.first("prompts").alias("prompts"),
         F.count(F.lit(1)).alias("responses"),
         F.sum(n_answered).alias("_answered"),
-        F.count_if(F.col("prompts").isNotNull() & (n_answered >= F.col("prompts"))).alias("complete_responses"),
+        F.count_if(needed.isNotNull() & (n_answered >= needed)).alias("complete_responses"),
     )
     return per_campaign.select(
         "campaign_id",

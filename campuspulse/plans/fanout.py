@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuspulse.functions.xml import has_own_identity, well_formed
+from campuspulse.functions.xml import definition_facts
 from campuspulse.operators.provisioning import campaigns_from_classes
 from campuspulse.plans.output import write_table
 
@@ -24,8 +24,9 @@ def campaign_fanout(
     refused and written to ``<out>/refused``. The others (restricted to ``fan_out_ids`` when given) become one
     campaign per matching class, written with their class links. Returns (definition_id, class_id, campaign_urn,
     campaign_name) of the created campaigns."""
-    checked = definitions.withColumn("_wf", well_formed("xml")).withColumn(
-        "_own", F.when(F.col("_wf"), has_own_identity(F.col("xml")))
+    facts = definitions.withColumn("_facts", definition_facts("xml"))
+    checked = facts.select("*", F.col("_facts.well_formed").alias("_wf"), F.col("_facts.own_identity").alias("_own")).drop(
+        "_facts"
     )
     checked = write_table(checked, f"{out}/checked")
     refused = checked.filter(~F.coalesce(F.col("_wf"), F.lit(False)) | F.col("_own"))

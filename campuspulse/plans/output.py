@@ -12,7 +12,9 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), fm
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+    # An empty table may leave no file to read columns from.
+    reader = df.sparkSession.read.format(fmt)
+    return (reader.schema(df.schema) if fmt == "parquet" else reader).load(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

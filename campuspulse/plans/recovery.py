@@ -18,7 +18,7 @@ from campuspulse.plans.output import write_grouped, write_once, write_table
 from campuspulse.session import checkpoint_root, work_folder
 from campuspulse.sources import dumps
 from campuspulse.sources.schemas import SCHEMAS
-from campuspulse.sources.tables import Tables
+from campuspulse.sources.tables import Tables, distinct_by_id
 
 RECOVERY_TABLES = (
     "survey_response", "prompt_response", "url_based_resource", "audit", "audit_parameter", "audit_extra",
@@ -44,7 +44,8 @@ def campaign_answers(t: Tables, campaign_ids: Sequence[int]) -> DataFrame:
     responses = t.survey_response.filter(F.col("campaign_id").isin(list(campaign_ids))).select(
         F.col("id").alias("survey_response_id")
     )
-    return t.answers().join(responses, "survey_response_id", "left_semi").select(*SCHEMAS["prompt_response"].names)
+    answers = t.prompt_response.join(responses, "survey_response_id", "left_semi")
+    return distinct_by_id(answers).select(*SCHEMAS["prompt_response"].names)
 
 
 def campaign_photos(t: Tables, campaign_ids: Sequence[int] | None) -> DataFrame:
@@ -54,8 +55,9 @@ def campaign_photos(t: Tables, campaign_ids: Sequence[int] | None) -> DataFrame:
     if campaign_ids is not None:
         responses = responses.filter(F.col("campaign_id").isin(list(campaign_ids)))
     photo_answers = (
-        t.answers("survey_response_id", "prompt_type", "response")
-        .filter(F.col("prompt_type") == "photo")
+        distinct_by_id(
+            t.prompt_response.filter(F.col("prompt_type") == "photo").select("id", "survey_response_id", "response")
+        )
         .join(responses.dropDuplicates(["survey_response_id"]), "survey_response_id", "inner")
         .select(F.col("id").alias("answer_id"), "campaign_id", F.col("response").alias("uuid"))
     )
@@ -128,11 +130,9 @@ def high_water_marks(t: Tables) -> dict[str, int]:
 
 def incremental_rows(t: Tables, marks: dict[str, int], name: str) -> DataFrame:
     """Rows of ``name`` past the marks: own id for marked tables, the parent id for child tables."""
-    df = _distinct_rows(t, name)
-    if name in MARKED_TABLES:
-        return df.filter(F.col("id") > F.lit(marks[name]))
-    parent, fk = PARENT_OF[name]
-    return df.filter(F.col(fk) > F.lit(marks[parent]))
+    table, key = (name, "id") if name in MARKED_TABLES else PARENT_OF[name]
+    df = t.table(name).filter(F.col(key) > F.lit(marks[table]))
+    return distinct_by_id(df) if name in ("survey_response", "prompt_response") else df
 
 
 def incremental_dump_lines(t: Tables, marks: dict[str, int], tables: Sequence[str] = RECOVERY_TABLES) -> DataFrame:

@@ -144,8 +144,8 @@ def class_campaign_rows(t: Tables, classes: DataFrame) -> DataFrame:
     enrolment = students.groupBy("class_id").agg(F.count(F.lit(1)).alias("n_students"))
     active = (
         _pairs(t)
-        .join(links, "campaign_id", "inner")
-        .join(students.select("user_id", "class_id"), ["user_id", "class_id"], "left_semi")
+        .join(students.select("user_id", "class_id"), "user_id", "inner")
+        .join(links, ["campaign_id", "class_id"], "left_semi")
         .groupBy("class_id", "campaign_id")
         .agg(F.count(F.lit(1)).alias("active_students"))
     )
@@ -183,6 +183,8 @@ def class_campaign_rows(t: Tables, classes: DataFrame) -> DataFrame:
     return shaped
 
 
+# What tells two deployments apart.
+DEPLOYMENT = ("semester", "subject", "list_all")
 DEFAULT_DEPLOYMENTS = (("2014:fall", "math", 1), ("2014:fall", "ids", 1), ("2014:fall", "science", 1))
 
 
@@ -202,16 +204,18 @@ def deployment_reports(
     # One row per (deployment, class): materialised once so the summary and every top-k read it instead of
     # recomputing the class measures.
     per_dep = summary.join(
-        tagged.select(F.col("id").alias("class_id"), "semester", "subject"), "class_id", "inner"
+        tagged.select(F.col("id").alias("class_id"), *DEPLOYMENT), "class_id", "inner"
     ).checkpoint(eager=True)
     parts = []
     if "summary" in grains:
-        numbered = number_rows(per_dep, _by_urn(), "rank", partition_by=("semester", "subject"))
+        numbered = number_rows(per_dep, _by_urn(), "rank", partition_by=DEPLOYMENT)
         parts.append(numbered.withColumn("grain", F.lit("summary")))
     if "top15" in grains:
-        for semester, subject, _ in deployments:
+        for semester, subject, list_all in deployments:
             top = (
-                per_dep.filter((F.col("semester") == semester) & (F.col("subject") == subject))
+                per_dep.filter(
+                    (F.col("semester") == semester) & (F.col("subject") == subject) & (F.col("list_all") == int(list_all))
+                )
                 .orderBy(*_by_total())
                 .limit(k)
             )
@@ -233,9 +237,11 @@ def _tagged_classes(t: Tables, deployments: Sequence[tuple[str, str, int]]) -> D
     for semester, subject, list_all in deployments:
         include, exclude = deployment_regexes(semester, subject, list_all)
         cond = matches_ci(F.col("urn"), include) & ~matches_ci(F.col("urn"), exclude)
-        tags.append(F.when(cond, F.struct(F.lit(semester).alias("semester"), F.lit(subject).alias("subject"))))
+        tags.append(F.when(cond, F.struct(
+            F.lit(semester).alias("semester"), F.lit(subject).alias("subject"), F.lit(int(list_all)).alias("list_all")
+        )))
     return t.school_class.withColumn("_dep", F.explode(F.filter(F.array(*tags), lambda x: x.isNotNull()))).select(
-        "id", "urn", "name", "_dep.semester", "_dep.subject"
+        "id", "urn", "name", "_dep.semester", "_dep.subject", "_dep.list_all"
     )
 
 
@@ -245,8 +251,8 @@ def deployment_campaign_reports(
     """The per-(class, campaign) report for a list of deployments in one job, numbered within each deployment."""
     tagged = _tagged_classes(t, deployments)
     rows = class_campaign_rows(t, tagged.select("id", "urn", "name").dropDuplicates(["id"]))
-    per_dep = rows.join(tagged.select(F.col("id").alias("class_id"), "semester", "subject"), "class_id", "inner")
-    numbered = number_rows(per_dep, _campaign_order(), "item", partition_by=("semester", "subject"))
+    per_dep = rows.join(tagged.select(F.col("id").alias("class_id"), *DEPLOYMENT), "class_id", "inner")
+    numbered = number_rows(per_dep, _campaign_order(), "item", partition_by=DEPLOYMENT)
     return numbered.select("semester", "subject", *CAMPAIGN_COLUMNS)
 
 
@@ -475,3 +481,12 @@ def class_count_job(spark: SparkSession, root: str) -> DataFrame:
     """Number of 2014 spring science classes outside period 1."""
     classes = urn_like_filter(Tables(spark, root).school_class, "%lausd:2014:spring:%:science:%", "%:p1")
     return agg.class_count(classes)
+
+
+CAMPAIGN_DEPLOYMENTS = (("2014:fall", "math", 0), ("2014", "ids", 0), ("2014:fall|2015:spring", "science", 0))
+
+
+def deployment_campaign_reports_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The per-campaign reports of the three deployments on the wiki, written to one table."""
+    folder = work_folder(spark, "deployment_campaign_reports", out)
+    return write_table(deployment_campaign_reports(Tables(spark, root), CAMPAIGN_DEPLOYMENTS), f"{folder}/reports")

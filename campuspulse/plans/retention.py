@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campuspulse.functions.text import csv_line, file_key
-from campuspulse.functions.xml import has_photo_prompt, well_formed
+from campuspulse.functions.xml import fact
 from campuspulse.plans.archives import split_into_parts, zip_bytes
 from campuspulse.plans.output import write_table
 from campuspulse.session import work_folder
@@ -182,7 +182,7 @@ def campaign_archives(
         file_key(F.col("urn")).alias("key"),
         "xml",
         "n_responses",
-        F.coalesce(F.when(well_formed("xml"), has_photo_prompt(F.col("xml"))), F.lit(False)).alias("has_photo"),
+        F.coalesce(fact("has_photo"), F.lit(False)).alias("has_photo"),
     )
     responses = t.responses("campaign_id", "user_id", "survey_id", "epoch_millis", "upload_timestamp", "privacy_state_id").join(
         deleted.select("campaign_id"), "campaign_id", "left_semi"

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "school_class", "app_user", "class_member", "campaign", "campaign_class", "survey_response", "prompt_response",
-    "url_based_resource", "audit", "audit_parameter", "audit_extra", "observer_stream_data",
+    "url_based_resource", "audit", "audit_parameter", "audit_extra", "observer_stream_data", "image_file",
 )
 
 
