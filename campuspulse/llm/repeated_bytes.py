@@ -28,7 +28,7 @@ from campuspulse.llm.exchange import two_rounds
 from campuspulse.llm.storage import parts_for, table
 from campuspulse.llm.windows import covered, joined, smallest, window_hashes
 
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 # Texts are hashed in blocks of about so many bytes, which fit into the processor's cache.
 BLOCK_BYTES = 1 << 18
 # Bytes in an anchor, at most two fifths of a window.
