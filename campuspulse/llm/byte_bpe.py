@@ -29,7 +29,7 @@ from campuspulse.llm.storage import table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Distinct words and pre-tokens that one task remembers before it starts afresh.
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 400_000
 
 # A space beside another white-space character.
 SPACE_RUN = re.compile(r" \s|\s ")

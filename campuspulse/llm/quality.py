@@ -30,7 +30,7 @@ BUCKETS = 1 << 18
 SAMPLE_ROWS = 6_000
 # A feature is used if it occurs in so many of them.
 LEAST_DOCUMENTS = 4
-CACHE_ENTRIES = 800_000
+CACHE_ENTRIES = 300_000
 # Signs that are cut from a word's ends.
 SIGNS = "\"'()[]{}<>.,;:!?|*#$%&-_=+/\\"
 WORD_FEATURES = 4
