@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from campuspulse.functions.text import folder_key
 from campuspulse.operators.filters import class_search
 from campuspulse.operators.joins import attach_one_row
-from campuspulse.operators.numbering import number_rows
 
 ROLE_NAMES = {1: "privileged", 2: "restricted"}
 
@@ -123,33 +122,12 @@ def role_name(role: Column) -> Column:
     return expr
 
 
-def _joined_items(items: DataFrame, group_cols: list[str]) -> DataFrame:
-    return items.groupBy(*group_cols).agg(
-        F.array_join(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("username", "role"))),
-                lambda s: F.concat(s["username"], F.lit(";"), s["role"]),
-            ),
-            ",",
-        ).alias("role_list")
-    )
-
-
-def class_role_list(memberships: DataFrame, users: DataFrame, max_items: int | None = None) -> DataFrame:
-    """Per class, the bulk-update text 'username;role,...' sorted by username; unknown roles and users dropped.
-
-    With ``max_items`` the list is cut into numbered chunks of at most that many members (column ``chunk``, from
-    0), one bulk call each: members are numbered within their class by a distributed sort, so even a class holding
-    a large share of all accounts is never sorted or collected in one task.
-    """
-    items = _member_names(memberships, users).withColumn("role", role_name(F.col("user_class_role_id"))).filter(
-        F.col("role").isNotNull()
-    ).select("class_id", "username", "role")
-    if max_items is None:
-        return _joined_items(items, ["class_id"])
-    numbered = number_rows(items, [F.col("username").asc()], "_n", partition_by=("class_id",))
-    chunked = numbered.withColumn("chunk", ((F.col("_n") - 1) / F.lit(max_items)).cast("long").cast("int"))
-    return _joined_items(chunked, ["class_id", "chunk"])
+def class_role_list(memberships: DataFrame, users: DataFrame) -> DataFrame:
+    """Per class, the bulk-update text 'username;role,...' sorted by username; unknown roles and users dropped."""
+    items = _member_names(memberships, users).withColumn("role", role_name(F.col("user_class_role_id")))
+    listed = F.array_sort(F.collect_list(F.struct("username", "role")))
+    text = F.array_join(F.transform(listed, lambda s: F.concat(s["username"], F.lit(";"), s["role"])), ",")
+    return items.filter("role IS NOT NULL").groupBy("class_id").agg(text.alias("role_list"))
 
 
 def class_members_matching(chosen: DataFrame, memberships: DataFrame, users: DataFrame, matcher: str) -> DataFrame:

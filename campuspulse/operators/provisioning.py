@@ -15,20 +15,6 @@ from pyspark.sql import functions as F
 from campuspulse.functions.text import csv_line, first_upper, zero_pad
 from campuspulse.operators.numbering import number_rows
 
-MAX_BROADCAST_DEFINITIONS = 10_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Broadcast ``df`` after proving it holds at most ``max_rows`` rows; raise otherwise."""
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"{what}: more than {max_rows} rows; split the input into batches")
-    return F.broadcast(df)
-
-
-def _tag(df: DataFrame) -> DataFrame:
-    return df.withColumn("_one", F.lit(1))
-
 
 def _after_prefix(col: Column, prefix: str) -> Column:
     return F.when(col.startswith(prefix), F.substring(col, len(prefix) + 1, 1 << 30)).otherwise(col)
@@ -45,10 +31,7 @@ def campaigns_from_classes(classes: DataFrame, definitions: DataFrame, regex: st
         F.col("id").alias("class_id"), F.col("urn").alias("class_urn"), F.col("name").alias("class_name")
     )
     id_cols = [c for c in definitions.columns if c == "definition_id"]
-    defs = bounded_broadcast(
-        _tag(definitions.select(*id_cols, F.col("name").alias("definition"))), MAX_BROADCAST_DEFINITIONS, "definitions"
-    )
-    pairs = _tag(chosen).join(defs, "_one").drop("_one")
+    pairs = chosen.crossJoin(definitions.select(*id_cols, F.col("name").alias("definition")))
     space = F.instr(F.col("class_name"), " ")
     ok = space > 0
     urn = F.concat(
@@ -92,12 +75,9 @@ def campaigns_from_urns(class_list: DataFrame, name: str, urn_subject: str) -> D
 
 def attach_campaigns(targets: DataFrame, definitions: DataFrame) -> DataFrame:
     """Every definition for each (class_urn, prefix) target: URN '<prefix>:<name>' (case kept), name as given."""
-    defs = bounded_broadcast(
-        _tag(definitions.select(F.col("name").alias("definition"))), MAX_BROADCAST_DEFINITIONS, "definitions"
-    )
     return (
-        _tag(targets.select("class_urn", "prefix"))
-        .join(defs, "_one")
+        targets.select("class_urn", "prefix")
+        .crossJoin(definitions.select(F.col("name").alias("definition")))
         .select(
             "class_urn",
             "definition",

@@ -1,35 +1,75 @@
-"""Archive helpers: repeatable zip bytes, and splitting large groups into bounded parts."""
+"""Zip archives packed from rows: files are written piece by piece as the rows arrive, whatever their size."""
 
 from __future__ import annotations
 
-import io
 import zipfile
+from collections.abc import Callable, Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 _ZIP_TIME = (1980, 1, 1, 0, 0, 0)
+LISTING = "archive string, member string, size long"
 
 
-def zip_bytes(members: list[tuple[str, bytes]]) -> bytes:
-    """A zip with fixed member order and timestamps, so equal content gives equal bytes."""
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-        for name, data in members:
-            info = zipfile.ZipInfo(name, date_time=_ZIP_TIME)
-            info.compress_type = zipfile.ZIP_DEFLATED
-            info.external_attr = 0o644 << 16
-            zf.writestr(info, data)
-    return buf.getvalue()
-
-
-def split_into_parts(members: DataFrame, group: str, item: str, max_items: int) -> DataFrame:
-    """Add ``part`` and ``n_parts``: a group with more than ``max_items`` rows is spread over
-    ceil(rows / max_items) parts by a hash of ``item``, so no Python call receives an unbounded group. The
-    per-group counts are one row per group."""
-    counts = members.groupBy(group).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(max_items)).cast("int").alias("n_parts")
-    )
-    return members.join(counts, group, "inner").withColumn(
-        "part", F.pmod(F.xxhash64(F.col(item)), F.col("n_parts")).cast("int")
-    )
+def _entry(name: str) -> zipfile.ZipInfo:
+    """A zip entry with a fixed time, so that equal content gives equal bytes."""
+    info = zipfile.ZipInfo(name, date_time=_ZIP_TIME)
+    info.compress_type = zipfile.ZIP_DEFLATED
+    info.external_attr = 0o644 << 16
+    return info
+
+
+def _add(packed: zipfile.ZipFile, member: str, pieces: Iterator[tuple]) -> None:
+    """Add one member from its (archive, member, file, content) pieces; a first piece without content adds none."""
+    first = next(pieces)
+    inner = first[2] is not None
+    if first[3] is None and not inner:
+        return
+    with packed.open(_entry(member), "w", force_zip64=True) as out:
+        if inner:
+            with zipfile.ZipFile(out, "w") as nested:
+                for _, _, name, content in chain([first], pieces):
+                    if content is not None:
+                        nested.writestr(_entry(name), content)
+        else:
+            for piece in chain([first], pieces):
+                out.write(piece[3])
+
+
+def _packer(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs as pafs
+
+        filesystem, base = pafs.FileSystem.from_uri(folder)
+        filesystem.create_dir(base, recursive=True)
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        for archive, members in groupby(rows, key=itemgetter(0)):
+            with filesystem.open_output_stream(f"{base}/{archive}") as stream, zipfile.ZipFile(stream, "w") as packed:
+                for member, pieces in groupby(members, key=itemgetter(1)):
+                    _add(packed, member, pieces)
+                listed = [(info.filename, info.file_size) for info in packed.infolist()]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([archive] * len(listed), pa.string()),
+                    pa.array([name for name, _ in listed], pa.string()),
+                    pa.array([size for _, size in listed], pa.int64()),
+                ],
+                ["archive", "member", "size"],
+            )
+
+    return write
+
+
+def pack(pieces: DataFrame, folder: str) -> DataFrame:
+    """Write one zip per ``archive`` into ``folder`` and return (archive, member, size) of what it holds.
+
+    ``pieces`` has archive, member, file, place and content. The pieces of a member are joined in order of ``place``;
+    if they name a ``file``, the member is itself a zip with one entry per piece. Null content adds nothing, but an
+    archive or inner zip is written even if it stays empty. Rows are sorted by Spark, which spills, and streamed into
+    the file, so an archive may be larger than memory.
+    """
+    ordered = pieces.repartition("archive").sortWithinPartitions("archive", "member", "file", "place")
+    return ordered.select("archive", "member", "file", "content").mapInArrow(_packer(folder), LISTING)

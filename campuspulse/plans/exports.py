@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campuspulse.functions.text import file_key
-from campuspulse.plans.archives import split_into_parts, zip_bytes
+from campuspulse.plans.archives import pack
 from campuspulse.plans.output import write_grouped, write_table
 from campuspulse.plans.recovery import campaign_photos
 from campuspulse.session import work_folder
@@ -45,18 +44,13 @@ def response_rows(t: Tables) -> DataFrame:
     )
 
 
-MAX_ROWS_PER_CSV = 1_000_000
-
-
-def write_response_csv(rows: DataFrame, path: str, max_rows: int = MAX_ROWS_PER_CSV) -> None:
-    """One CSV file per campaign key (folder ``file_key=<key>``), rows in response order. A campaign above
-    ``max_rows`` answers is split over several files in its folder, written by several tasks. Quotes are doubled,
+def write_response_csv(rows: DataFrame, path: str) -> None:
+    """One CSV file per campaign key (in folder ``file_key=<key>``), rows in response order. Quotes are doubled,
     spaces kept, and every field holding a separator, quote or line break is quoted."""
     write_grouped(
         rows,
         path,
         ("file_key",),
-        max_rows,
         fmt="csv",
         sort_cols=("survey_response_id", "prompt_id"),
         options={
@@ -74,75 +68,76 @@ def response_export(spark: SparkSession, root: str, out: str | None = None) -> D
     return rows
 
 
-PHOTO_SCHEMA = T.StructType(
-    [
-        T.StructField("archive", T.StringType()),
-        T.StructField("member", T.StringType()),
-        T.StructField("url", T.StringType()),
-        T.StructField("found", T.BooleanType()),
-    ]
-)
-
-
-MAX_MEMBERS_PER_ARCHIVE = 20_000
+def stored_images(t: Tables) -> DataFrame:
+    """(uuid, content): the stored bytes of each image; of several resources with one uuid, the lowest id that has any."""
+    files = t.image_file.filter(F.octet_length("content") > 0)
+    resources = t.url_based_resource.select(F.col("id").alias("resource_id"), "uuid")
+    first = resources.join(files.select("resource_id"), "resource_id", "left_semi").groupBy("uuid").agg(
+        F.min("resource_id").alias("resource_id")
+    )
+    return files.join(first, "resource_id").select("uuid", "content")
 
 
-def _photo_zip_writer(folder: str):
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        from pyarrow import fs as pafs
+def as_members(photos: DataFrame) -> DataFrame:
+    """``photos`` (archive, member, content) in the layout that ``pack`` takes: one piece per member."""
+    return photos.select("archive", "member", F.lit(None).cast("string").alias("file"), F.lit(0).alias("place"), "content")
 
-        pdf = pdf.sort_values("member")
-        file_name = pdf["file_name"].iloc[0]
-        found = pdf[pdf["content"].notna()]
-        data = zip_bytes([(m, bytes(c)) for m, c in zip(found["member"], found["content"])])
-        filesystem, base = pafs.FileSystem.from_uri(folder)
-        filesystem.create_dir(base, recursive=True)
-        with filesystem.open_output_stream(f"{base}/{file_name}") as stream:
-            stream.write(data)
-        return pd.DataFrame(
-            {"archive": pdf["archive"], "member": pdf["member"], "url": pdf["url"], "found": pdf["content"].notna()}
-        )
 
-    return write
+def photo_members(t: Tables) -> DataFrame:
+    """(archive, member, url): one member per distinct photo resource of each campaign key."""
+    keys = t.campaign.select(F.col("id").alias("campaign_id"), file_key(F.col("urn")).alias("key"))
+    photos = campaign_photos(t, None).join(keys, "campaign_id")
+    member = [F.concat("key", F.lit("_photos.zip")).alias("archive"), F.concat("uuid", F.lit(".jpg")).alias("member")]
+    return photos.groupBy(*member).agg(F.min_by("url", "id").alias("url"))
 
 
-def photo_members(t: Tables, images: DataFrame | None = None) -> DataFrame:
-    """(campaign_id, archive, member, url, content): one member per distinct photo resource of each campaign."""
-    keys = t.campaign.select(F.col("id").alias("campaign_id"), file_key(F.col("urn")).alias("key"))
-    photos = campaign_photos(t, None).select("campaign_id", "uuid", "url").distinct()
-    members = photos.join(keys, "campaign_id", "inner").select(
-        "campaign_id",
-        "key",
-        F.concat(F.col("key"), F.lit("_photos.zip")).alias("archive"),
-        F.concat(F.col("uuid"), F.lit(".jpg")).alias("member"),
-        "url",
-    )
-    if images is None:
-        return members.withColumn("content", F.lit(None).cast("binary"))
-    return members.join(images.select(F.col("path").alias("url"), "content"), "url", "left")
-
-
-def photo_export(
-    spark: SparkSession,
-    root: str,
-    out: str | None = None,
-    image_folder: str | None = None,
-    max_members: int = MAX_MEMBERS_PER_ARCHIVE,
-) -> DataFrame:
-    """One '<key>_photos.zip' per campaign with photos; image bytes are read with the ``binaryFile`` source from
-    ``image_folder`` and matched to resource URLs. A campaign with more than ``max_members`` photos is written as
-    numbered parts '<key>_photos.part-<k>-of-<n>.zip'. Returns (archive, member, url, found)."""
-    t = Tables(spark, root)
-    images = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(image_folder) if image_folder else None
+def photo_export(spark: SparkSession, root: str, out: str | None = None, image_folder: str | None = None) -> DataFrame:
+    """One '<key>_photos.zip' per campaign with photos. Image bytes are read from ``image_folder`` and matched to
+    resource URLs; without it every photo is listed as not found. Returns (archive, member, url, found)."""
     folder = work_folder(spark, "photo_export", out)
-    parted = split_into_parts(photo_members(t, images), "archive", "member", max_members).withColumn(
-        "file_name",
-        F.when(F.col("n_parts") == 1, F.col("archive")).otherwise(
-            F.format_string("%s_photos.part-%d-of-%d.zip", F.col("key"), F.col("part") + 1, F.col("n_parts"))
-        ),
+    members = photo_members(Tables(spark, root))
+    # ``file:/x`` and ``file:///x`` name one file.
+    place = lambda column: F.regexp_replace(column, "^file:/+", "/")
+    if image_folder:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(image_folder)
+        images = files.select(place("path").alias("_place"), "content")
+        photos = members.join(images, place("url") == F.col("_place"), "left")
+    else:
+        photos = members.withColumn("content", F.lit(None).cast("binary"))
+    packed = write_table(pack(as_members(photos), f"{folder}/zips"), f"{folder}/packed")
+    listing = members.join(packed, ["archive", "member"], "left")
+    return write_table(listing.select("archive", "member", "url", F.col("size").isNotNull().alias("found")), f"{folder}/members")
+
+
+def campaign_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export everything: per campaign key a CSV of its answers and '<key>_photos.zip' with its stored images.
+
+    Returns for every key the numbers of answers, packed photos, their bytes, and photos named without an image.
+    """
+    t = Tables(spark, root)
+    folder = work_folder(spark, "campaign_export", out)
+    rows = write_table(response_rows(t).select(*EXPORT_COLUMNS), f"{folder}/rows")
+    write_response_csv(rows, f"{folder}/csv")
+    taken = (F.col("prompt_type") == "photo") & ~F.col("response").isin("SKIPPED", "NOT_DISPLAYED")
+    named = rows.filter(taken).select("file_key", F.col("response").alias("uuid")).distinct()
+    photos = named.join(stored_images(t), "uuid", "left").select(
+        F.concat("file_key", F.lit("_photos.zip")).alias("archive"), F.concat("uuid", F.lit(".jpg")).alias("member"), "content"
+    )
+    packed = write_table(pack(as_members(photos), f"{folder}/zips"), f"{folder}/packed")
+    per_key = packed.groupBy(F.regexp_replace("archive", "_photos[.]zip$", "").alias("file_key")).agg(
+        F.count("*").alias("photos"), F.sum("size").alias("photo_bytes")
+    )
+    number = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return (
+        t.campaign.select(file_key(F.col("urn")).alias("file_key")).distinct()
+        .join(rows.groupBy("file_key").agg(F.count("*").alias("answers")), "file_key", "left")
+        .join(named.groupBy("file_key").agg(F.count("*").alias("named")), "file_key", "left")
+        .join(per_key, "file_key", "left")
+        .select(
+            "file_key", number("answers"), number("photos"), number("photo_bytes"),
+            (number("named") - number("photos")).alias("missing_photos"),
+        )
     )
-    listing = parted.groupBy("file_name").applyInPandas(_photo_zip_writer(f"{folder}/zips"), PHOTO_SCHEMA)
-    return write_table(listing, f"{folder}/members")
 
 
 # -- upload payloads -------------------------------------------------------------------------------------------------
@@ -173,14 +168,30 @@ LAUNCH_CONTEXT_SCHEMA = T.StructType(
 INGEST_COLUMNS = ["survey_key", "survey_id", "time", "timezone", "location_status", "launch_context", "prompt_id", "value"]
 
 
+def read_surveys(payloads: DataFrame, column: str = "payload") -> DataFrame:
+    """``payloads`` with the parsed ``_surveys`` and whether they are ``_good``: at least one survey, and no time or
+    responses of another type."""
+    surveys = F.from_json(F.col(column), PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})
+    # Read as text, a value of the wrong type is present; read by its type, it is null.
+    as_text = F.from_json(F.col(column), "array<struct<time: string, responses: string>>")
+    mistyped = F.zip_with(
+        "_surveys",
+        as_text,
+        lambda typed, text: typed.isNull()
+        | (typed.time.isNull() & text.time.isNotNull())
+        | (typed.responses.isNull() & text.responses.isNotNull()),
+    )
+    good = (F.size("_surveys") > 0) & ~F.exists(mistyped, lambda bad: bad)
+    return payloads.withColumn("_surveys", surveys).withColumn("_good", F.coalesce(good, F.lit(False)))
+
+
 def parse_payloads(payloads: DataFrame, column: str = "payload") -> tuple[DataFrame, DataFrame]:
     """(answers, rejected) from JSON upload payloads: one answer row per (survey, response); a payload that fails to
-    parse, or parses to nothing, goes to ``rejected`` unchanged. The launch context is kept as compact JSON text."""
-    parsed = payloads.withColumn(
-        "_surveys", F.from_json(F.col(column), PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})
-    )
-    rejected = parsed.filter(F.col("_surveys").isNull()).drop("_surveys")
-    surveys = parsed.filter(F.col("_surveys").isNotNull()).select(F.explode("_surveys").alias("s"))
+    parse, holds no survey, or has a time or responses of another type goes to ``rejected`` unchanged. The launch
+    context is kept as compact JSON text."""
+    parsed = read_surveys(payloads, column)
+    rejected = parsed.filter("NOT _good").drop("_surveys", "_good")
+    surveys = parsed.filter("_good").select(F.explode("_surveys").alias("s"))
     answers = surveys.select(
         F.col("s.survey_key").alias("survey_key"),
         F.col("s.survey_id").alias("survey_id"),

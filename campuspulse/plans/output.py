@@ -52,26 +52,15 @@ def write_grouped(
     df: DataFrame,
     path: str,
     group_cols: tuple[str, ...],
-    max_rows: int,
     fmt: str = "text",
     sort_cols: tuple[str, ...] = (),
     options: dict | None = None,
     drop_after_sort: tuple[str, ...] = (),
 ) -> None:
-    """Write one file per group (``partitionBy(group_cols)``) to a new folder.
+    """Write exactly one file per group (``partitionBy(group_cols)``) to a new folder, rows in order of ``sort_cols``.
 
-    Groups are counted first; a group above ``max_rows`` rows is spread over ceil(rows / max_rows) parts by a hash
-    of its rows, so a hot group is written by several tasks (several files in its folder) instead of one. Every
-    other group is written by exactly one task, giving one file.
+    A group is sorted, with spilling, and streamed to its file by one task, so its size is not bound by memory.
     """
-    from pyspark.sql import functions as F
-
-    counts = df.groupBy(*group_cols).agg(F.ceil(F.count(F.lit(1)) / F.lit(max_rows)).cast("int").alias("_parts"))
-    parted = df.join(counts, list(group_cols), "inner").withColumn(
-        "_part", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_parts"))
-    )
-    ordered = parted.repartition(*group_cols, "_part").sortWithinPartitions(*group_cols, *sort_cols).drop(
-        "_parts", "_part", *drop_after_sort
-    )
+    ordered = df.repartition(*group_cols).sortWithinPartitions(*group_cols, *sort_cols).drop(*drop_after_sort)
     writer = ordered.write.mode("errorifexists").partitionBy(*group_cols).options(**(options or {}))
     writer.format(fmt).save(path)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from campuspulse.operators.filters import first_rows_after, rows_after
 from campuspulse.operators.joins import attach_one_row
-from campuspulse.plans.output import write_grouped, write_once, write_table
+from campuspulse.plans.output import path_exists, write_grouped, write_once, write_table
 from campuspulse.session import checkpoint_root, work_folder
 from campuspulse.sources import dumps
 from campuspulse.sources.schemas import SCHEMAS
@@ -99,19 +99,10 @@ def _line_of(df: DataFrame, schema_name: str) -> Column:
     return F.concat_ws("\t", *[dumps.dump_field(F.col(f.name), f.dataType) for f in fields])
 
 
-def write_dump_lines(lines: DataFrame, path: str, partition_by: Sequence[str], max_records_per_file: int) -> None:
-    """Write dump lines as text files, one folder per ``partition_by`` value: one file per folder, or several files
-    of at most ``max_records_per_file`` records for a large table or campaign."""
-    write_grouped(
-        lines.select(*partition_by, "record_id", F.col("line").alias("value")),
-        path,
-        tuple(partition_by),
-        max_records_per_file,
-        fmt="text",
-        sort_cols=("record_id",),
-        options={"maxRecordsPerFile": max_records_per_file},
-        drop_after_sort=("record_id",),
-    )
+def write_dump_lines(lines: DataFrame, path: str, max_records_per_file: int) -> None:
+    """Write the dump lines of tables as text, one folder per ``table_name`` with part files of bounded length."""
+    writer = lines.select("table_name", F.col("line").alias("value")).write.mode("errorifexists").partitionBy("table_name")
+    writer.option("maxRecordsPerFile", max_records_per_file).text(path)
 
 
 def high_water_marks(t: Tables) -> dict[str, int]:
@@ -228,9 +219,7 @@ def restore_family(
     fresh: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
     """Appended rows per table for one parent table, its children (name -> foreign key) and independent tables
-    that only need fresh ids. Each frame keeps the dumped columns plus new_id (and parent_id for children) and is
-    checkpointed, so the writes and checks that follow read it instead of re-parsing the dump."""
-    checkpoint_root(dumped[parent].sparkSession)
+    that only need fresh ids. Each frame keeps the dumped columns plus new_id (and parent_id for children)."""
     out = {}
     parents = shift_by_offset(dumped[parent], targets[parent], mark)
     out[parent] = parents.drop("_offset")
@@ -242,7 +231,7 @@ def restore_family(
         )
     for name in fresh:
         out[name] = shift_block(dumped[name], targets[name])
-    return {name: df.checkpoint(eager=True) for name, df in out.items()}
+    return out
 
 
 def restore_report(appended: dict[str, DataFrame], parent: str) -> DataFrame:
@@ -283,13 +272,19 @@ def campaign_photos_job(spark: SparkSession, root: str) -> DataFrame:
     return campaign_photos(Tables(spark, root), CHOSEN_CAMPAIGNS).select(*SCHEMAS["url_based_resource"].names)
 
 
-def campaign_dump(spark: SparkSession, root: str, out: str | None = None, max_records_per_file: int = dumps.DEFAULT_MAX_RECORDS_PER_FILE) -> DataFrame:
-    """Dump campaigns 1-3 (row, responses, answers, photo resources) as text files, one folder per campaign and dump;
-    returns the written lines."""
+def campaign_dump(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Dump campaigns 1-3 (row, responses, answers, photo resources) as text, one file per campaign and dump; returns
+    the written lines."""
     lines = campaign_dump_lines(Tables(spark, root), CHOSEN_CAMPAIGNS)
     folder = work_folder(spark, "campaign_dump", out)
     table = write_table(lines, f"{folder}/lines")
-    write_dump_lines(table, f"{folder}/dumps", ("campaign_id", "dump"), max_records_per_file)
+    write_grouped(
+        table.withColumnRenamed("line", "value"),
+        f"{folder}/dumps",
+        ("campaign_id", "dump"),
+        sort_cols=("record_id",),
+        drop_after_sort=("record_id",),
+    )
     return table
 
 
@@ -299,7 +294,7 @@ def incremental_recovery_dump(spark: SparkSession, root: str, out: str | None =
     lines = incremental_dump_lines(t, high_water_marks(t))
     folder = work_folder(spark, "incremental_recovery_dump", out)
     table = write_table(lines, f"{folder}/lines")
-    write_dump_lines(table, f"{folder}/dumps", ("table_name",), max_records_per_file)
+    write_dump_lines(table, f"{folder}/dumps", max_records_per_file)
     return table
 
 
@@ -362,20 +357,25 @@ APPEND_ORDER = (
 )
 
 
-def append_restored(appended: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
-    """Write the appended rows of each table in its own layout under ``<out>/<table>``, parents before children,
-    each table once (a rerun after a failure keeps what was committed). Returns the written tables."""
+def append_restored(targets: dict[str, DataFrame], appended: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
+    """Write a new version of each table, its target's rows and the appended ones, under ``<out>/<table>``, parents
+    before children, each table once (a rerun after a failure keeps what was committed). Returns the new versions."""
     written = {}
     for name in APPEND_ORDER:
         if name in appended:
             rows = as_table_rows(appended[name], name, FOREIGN_KEYS.get(name))
-            written[name] = write_once(rows, f"{out}/{name}")
+            written[name] = write_once(targets[name].unionByName(rows), f"{out}/{name}")
     return written
 
 
 def read_dump_folders(spark: SparkSession, folder: str, tables: Sequence[str] = RECOVERY_TABLES) -> dict[str, DataFrame]:
-    """Typed rows of each table's dump folder ``<folder>/table_name=<name>``."""
-    return {name: dumps.dump_read(spark, f"{folder}/table_name={name}", SCHEMAS[name]) for name in tables}
+    """Typed rows of each table's dump folder ``<folder>/table_name=<name>``; a table without one had no rows."""
+
+    def rows(name: str) -> DataFrame:
+        path = f"{folder}/table_name={name}"
+        return dumps.dump_read(spark, path, SCHEMAS[name]) if path_exists(spark, path) else spark.createDataFrame([], SCHEMAS[name])
+
+    return {name: rows(name) for name in tables}
 
 
 def recovery_restore(
@@ -384,12 +384,10 @@ def recovery_restore(
     """Append every dumped table to the target, parents first, as new table versions under ``out``.
 
     ``marks`` holds the last backed-up ids of survey_response, audit and observer_stream_data. Each appended table
-    is written once (a rerun after a failure reuses committed writes), then checked: no appended id may collide with
-    the target. Returns (table_name, rows_added, max_id_after)."""
+    is written once (a rerun after a failure reuses committed writes). Appended ids must be distinct and above all of
+    the target's, or the job fails; appended children without a parent are listed under ``<out>/orphans``. Returns (table_name, rows_added, max_id_after)."""
     t = Tables(spark, target_root)
-    # Only ids of the targets are used (maximum and collisions); repeated copies share their id, so the raw tables
-    # serve without a de-duplication shuffle.
-    targets = {name: t.table(name).select("id") for name in RECOVERY_TABLES}
+    targets = {name: _distinct_rows(t, name) for name in RECOVERY_TABLES}
     checkpoint_root(spark)
     # Parse each dump once; offsets, fresh ids and writes all read the parsed rows.
     dumped = {name: df.checkpoint(eager=True) for name, df in read_dump_folders(spark, dump_folder).items()}
@@ -398,19 +396,24 @@ def recovery_restore(
     appended.update(restore_audit(targets, dumped, marks["audit"]))
     appended["observer_stream_data"] = shift_by_offset(
         dumped["observer_stream_data"], targets["observer_stream_data"], marks["observer_stream_data"]
-    ).drop("_offset").checkpoint(eager=True)
-    written = append_restored(appended, out)
+    ).drop("_offset")
+    append_restored(targets, appended, out)
+    orphans = None
+    for child, (parent, _) in PARENT_OF.items():
+        parents = appended[parent].select(F.col("new_id").alias("parent_id"))
+        lost = appended[child].join(parents, "parent_id", "left_anti").select(F.lit(child).alias("table_name"), "new_id", "parent_id")
+        orphans = lost if orphans is None else orphans.unionByName(lost)
+    write_once(orphans, f"{out}/orphans")
     summary = None
     for name in APPEND_ORDER:
-        collisions = written[name].select("id").join(targets[name].select("id"), "id", "left_semi")
-        stats = attach_one_row(
-            written[name].agg(F.count(F.lit(1)).alias("rows_added"), F.max("id").alias("_amax")),
-            targets[name].agg(F.max("id").alias("_tmax")),
-        )
-        stats = attach_one_row(stats, collisions.agg(F.count(F.lit(1)).alias("_collisions")))
-        checked = stats.filter(
-            F.when(F.col("_collisions") > 0, F.raise_error(F.lit(f"appended ids collide in {name}"))).isNull()
+        ids = appended[name].groupBy("new_id").agg(F.count("*").alias("n"))
+        added = ids.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows_added"), F.max("n").alias("_copies"),
+            F.min("new_id").alias("_amin"), F.max("new_id").alias("_amax"),
         )
+        stats = attach_one_row(added, t.table(name).agg(F.max("id").alias("_tmax")))
+        taken = (F.col("_copies") > 1) | (F.col("_amin") <= F.col("_tmax"))
+        checked = stats.filter(F.when(taken, F.raise_error(F.lit(f"appended ids collide in {name}"))).isNull())
         row = checked.select(
             F.lit(name).alias("table_name"),
             "rows_added",

@@ -9,17 +9,17 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from campuspulse.functions.text import csv_line, file_key
 from campuspulse.functions.xml import fact
-from campuspulse.plans.archives import split_into_parts, zip_bytes
+from campuspulse.plans.archives import pack
+from campuspulse.plans.exports import stored_images
 from campuspulse.plans.output import write_table
-from campuspulse.session import work_folder
+from campuspulse.session import checkpoint_root, work_folder
 from campuspulse.sources.tables import Tables
 
 PUBLIC_CLASS = "urn:class:public"
@@ -119,100 +119,53 @@ def retention_notices(decisions: DataFrame, users: DataFrame) -> DataFrame:
 RESPONSE_CSV_HEADER = "survey_response_id,user_id,survey_id,prompt_id,prompt_type,response,epoch_millis,upload_timestamp,privacy"
 
 
-ARCHIVE_SCHEMA = T.StructType(
-    [
-        T.StructField("campaign_id", T.LongType()),
-        T.StructField("archive", T.StringType()),
-        T.StructField("member", T.StringType()),
-        T.StructField("size", T.LongType()),
-    ]
-)
-
-
-def _archive_writer(folder: str):
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        from pyarrow import fs as pafs
-
-        first = pdf.iloc[0]
-        n_parts = int(first["n_parts"])
-        archive = f"{first['key']}.zip" if n_parts == 1 else f"{first['key']}.part-{int(first['part']) + 1}-of-{n_parts}.zip"
-        members = [("campaign.xml", (first["xml"] or "").encode("utf-8"))]
-        lines = [x for x in pdf.sort_values(["sort_response", "sort_answer"])["line"].tolist() if x is not None]
-        if first["n_responses"] > 0:
-            members.append(("responses.csv", ("\n".join([RESPONSE_CSV_HEADER, *lines]) + "\n").encode("utf-8")))
-            if bool(first["has_photo"]):
-                photos = pdf[pdf["photo_name"].notna()].drop_duplicates("photo_name").sort_values("photo_name")
-                members.append(
-                    ("photos.zip", zip_bytes([(n, bytes(b)) for n, b in zip(photos["photo_name"], photos["photo"])]))
-                )
-        data = zip_bytes(members)
-        filesystem, base = pafs.FileSystem.from_uri(folder)
-        filesystem.create_dir(base, recursive=True)
-        with filesystem.open_output_stream(f"{base}/{archive}") as out:
-            out.write(data)
-        return pd.DataFrame(
-            {
-                "campaign_id": [int(first["campaign_id"])] * len(members),
-                "archive": [archive] * len(members),
-                "member": [m for m, _ in members],
-                "size": [len(d) for _, d in members],
-            }
-        )
-
-    return write
-
-
-MAX_ROWS_PER_ARCHIVE = 500_000
-
-
-def campaign_archives(
-    t: Tables, decisions: DataFrame, folder: str, images: DataFrame | None = None, max_rows: int = MAX_ROWS_PER_ARCHIVE
-) -> DataFrame:
+def campaign_archives(t: Tables, decisions: DataFrame, folder: str, images: DataFrame | None = None) -> DataFrame:
     """Write a private '<key>.zip' per deleted campaign with campaign.xml, responses.csv (when it has responses) and
     photos.zip (when it also has a photo prompt); returns (campaign_id, archive, member, size).
 
-    Member rows are built with joins and grouped per campaign; one Python call packs one archive. A campaign with
-    more than ``max_rows`` answer rows is split by response into numbered archives '<key>.part-<k>-of-<n>.zip', each
-    holding the definition and its share of responses and photos, so no call receives an unbounded group. ``images`` holds
-    (path, content) image bytes (e.g. from the ``binaryFile`` source) matched to resource URLs; missing images are
-    left out of photos.zip.
+    ``images`` holds (uuid, content), by default the stored images; photos without one are left out of photos.zip.
+    A response without answers has one line with empty answer fields.
     """
+    checkpoint_root(decisions.sparkSession)
     deleted = decisions.filter(F.col("decision") == "delete").select(
         "campaign_id",
-        file_key(F.col("urn")).alias("key"),
-        "xml",
+        F.concat(file_key(F.col("urn")), F.lit(".zip")).alias("archive"),
+        F.coalesce("xml", F.lit("")).alias("xml"),
         "n_responses",
         F.coalesce(fact("has_photo"), F.lit(False)).alias("has_photo"),
-    )
+    ).checkpoint()
     responses = t.responses("campaign_id", "user_id", "survey_id", "epoch_millis", "upload_timestamp", "privacy_state_id").join(
-        deleted.select("campaign_id"), "campaign_id", "left_semi"
+        deleted.select("campaign_id", "archive", "has_photo"), "campaign_id"
     )
     answers = t.answers("survey_response_id", "prompt_id", "prompt_type", "response")
-    rows = responses.join(answers, responses["id"] == answers["survey_response_id"], "inner").select(
-        "campaign_id",
-        responses["id"].alias("sort_response"),
-        answers["id"].alias("sort_answer"),
-        csv_line(
-            responses["id"], F.col("user_id"), F.col("survey_id"), F.col("prompt_id"), F.col("prompt_type"),
-            F.col("response"), F.col("epoch_millis"), F.date_format("upload_timestamp", "yyyy-MM-dd HH:mm:ss"),
-            F.when(F.col("privacy_state_id") == 1, "shared").when(F.col("privacy_state_id") == 2, "private"),
-        ).alias("line"),
-        F.when(F.col("prompt_type") == "photo", F.col("response")).alias("_uuid"),
+    rows = responses.join(answers, responses["id"] == answers["survey_response_id"], "left")
+    line = csv_line(
+        responses["id"], F.col("user_id"), F.col("survey_id"), F.col("prompt_id"), F.col("prompt_type"),
+        F.col("response"), F.col("epoch_millis"), F.date_format("upload_timestamp", "yyyy-MM-dd HH:mm:ss"),
+        F.when(F.col("privacy_state_id") == 1, "shared").when(F.col("privacy_state_id") == 2, "private"),
     )
-    if images is not None:
-        resources = t.url_based_resource.select("uuid", "url").join(
-            images.select(F.col("path").alias("url"), F.col("content").alias("photo")), "url", "inner"
+    photos = rows.filter("has_photo AND prompt_type = 'photo'").select("archive", F.col("response").alias("uuid")).distinct()
+    photos = photos.join(stored_images(t) if images is None else images, "uuid")
+
+    def pieces(df: DataFrame, member: str, content: Column, file: Column | None = None, place: Column | None = None) -> DataFrame:
+        return df.select(
+            "archive",
+            F.lit(member).alias("member"),
+            (F.lit(None) if file is None else file).cast("string").alias("file"),
+            (F.lit(None) if place is None else place).cast("struct<response: long, answer: long>").alias("place"),
+            content.cast("binary").alias("content"),
         )
-        rows = rows.join(resources.withColumnRenamed("uuid", "_uuid"), "_uuid", "left").withColumn(
-            "photo_name", F.when(F.col("photo").isNotNull(), F.concat(F.col("_uuid"), F.lit(".jpg")))
-        )
-    else:
-        rows = rows.withColumn("photo", F.lit(None).cast("binary")).withColumn("photo_name", F.lit(None).cast("string"))
-    parted = split_into_parts(rows.drop("_uuid", "url"), "campaign_id", "sort_response", max_rows)
-    grouped = deleted.join(parted, "campaign_id", "left").withColumn(
-        "n_parts", F.coalesce("n_parts", F.lit(1))
-    ).withColumn("part", F.coalesce("part", F.lit(0)))
-    return grouped.groupBy("campaign_id", "part").applyInPandas(_archive_writer(folder), ARCHIVE_SCHEMA)
+
+    answered = deleted.filter("n_responses > 0")
+    parts = [
+        pieces(deleted, "campaign.xml", F.col("xml")),
+        pieces(answered, "responses.csv", F.lit(RESPONSE_CSV_HEADER + "\n")),
+        pieces(rows, "responses.csv", F.concat(line, F.lit("\n")), place=F.struct(responses["id"], answers["id"])),
+        pieces(answered.filter("has_photo"), "photos.zip", F.lit(None), file=F.lit("")),
+        pieces(photos, "photos.zip", F.col("content"), file=F.concat("uuid", F.lit(".jpg"))),
+    ]
+    packed = pack(reduce(DataFrame.unionByName, parts), folder)
+    return packed.join(deleted.select("campaign_id", "archive"), "archive").select("campaign_id", "archive", "member", "size")
 
 
 # -- entry points taking (spark, root) -------------------------------------------------------------------------------

@@ -6,6 +6,7 @@ Jobs that must write intermediate or final tables put them under the folder the
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,8 +50,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the file system on which Spark would put it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return re.sub("^file:/+", "file:///", fs.makeQualified(hadoop_path).toString())
+
+
 def work_folder(spark: SparkSession, job: str, out: str | None = None) -> str:
     """A fresh folder for one run of ``job``: ``out`` when given, else a new folder under the checkpoint root."""
-    if out:
-        return out.rstrip("/")
-    return f"{checkpoint_root(spark)}/campuspulse/{job}/{uuid.uuid4().hex}"
+    return qualified(spark, out.rstrip("/") if out else f"{checkpoint_root(spark)}/campuspulse/{job}/{uuid.uuid4().hex}")

@@ -53,6 +53,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("location_longitude", _D), ("location_accuracy", _D), ("location_provider", _S), ("data", _S),
         ("last_modified_timestamp", _TS),
     ),
+    "image_file": _schema(("resource_id", _L), ("content", T.BinaryType())),
     "sync_state": _schema(("username", _S), ("password", _S)),
 }
 

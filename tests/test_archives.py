@@ -1,50 +1,93 @@
-"""Archives: split into bounded parts, repeatable bytes, and member listings that match the rows."""
+"""Archives and restores on small made-up tables: images arrive in the zips, new table versions are whole."""
 
-import hashlib
+import datetime as dt
+import io
 import os
-import tempfile
 import zipfile
 
-from campuspulse.plans import exports, retention
+from campuspulse.plans import exports, recovery, retention
 from campuspulse.sources.tables import Tables
+from tests.tables import write_tables
 
+PHOTO_XML = (
+    "<campaign><surveys><survey><id>s</id><contentList><prompt><id>p</id><promptType>photo</promptType></prompt>"
+    "</contentList></survey></surveys></campaign>"
+)
+TIME = dt.datetime(2014, 1, 1, 12, 0, 0, 123456)
 
-def _digests(folder):
-    out = {}
-    for name in sorted(os.listdir(folder)):
-        with open(os.path.join(folder, name), "rb") as fh:
-            out[name] = hashlib.sha256(fh.read()).hexdigest()
-    return out
-
-
-def test_photo_archives_split_and_repeat(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
-    whole = tempfile.mkdtemp(prefix="photos-")
-    listing = exports.photo_export(spark, root, out=whole).collect()
-    expected = exports.photo_members(Tables(spark, root)).select("archive", "member").distinct().count()
-    assert len(listing) == expected and not any(r.found for r in listing)
-    split = tempfile.mkdtemp(prefix="photos-split-")
-    parts = exports.photo_export(spark, root, out=split, max_members=3).collect()
-    assert sorted((r.archive, r.member) for r in parts) == sorted((r.archive, r.member) for r in listing)
-    names = os.listdir(f"{split}/zips")
-    assert any(".part-" in n for n in names)
-    again = tempfile.mkdtemp(prefix="photos-again-")
-    exports.photo_export(spark, root, out=again, max_members=3).collect()
-    assert _digests(f"{split}/zips") == _digests(f"{again}/zips")
-
-
-def test_campaign_archive_members(spark, data_dir):
-    root = f"{data_dir}/sf0.1"
+
+def _tables(spark, image_folder):
+    """One campaign with three responses: two photos, of which one has an image, and no answer at all."""
+    resource = {"user_id": 1, "client": "c", "audit_timestamp": TIME, "processed": True}
+    response = {"user_id": 1, "campaign_id": 1, "survey_id": "s", "epoch_millis": 5, "upload_timestamp": TIME, "privacy_state_id": 1}
+    return write_tables(
+        spark,
+        {
+            "campaign": [{"id": 1, "urn": "urn:campaign:a", "name": "a", "xml": PHOTO_XML, "creation_timestamp": TIME}],
+            "survey_response": [response | {"id": k} for k in (1, 2, 3)],
+            "prompt_response": [
+                {"id": k, "survey_response_id": k, "prompt_id": "p", "prompt_type": "photo", "response": f"u{k}"} for k in (1, 2)
+            ],
+            "url_based_resource": [resource | {"id": k, "uuid": f"u{k}", "url": f"file://{image_folder}/u{k}.jpg"} for k in (1, 2)],
+            "image_file": [{"resource_id": 1, "content": b"picture"}, {"resource_id": 2, "content": b""}],
+        },
+    )
+
+
+def test_photo_export_packs_the_images_that_exist(spark, tmp_path):
+    images = tmp_path / "images"
+    images.mkdir()
+    (images / "u1.jpg").write_bytes(b"picture")
+    root = _tables(spark, images)
+    packed = []
+    for run in ("first", "again"):
+        rows = exports.photo_export(spark, root, out=str(tmp_path / run), image_folder=str(images)).collect()
+        assert {(r.member, r.found) for r in rows} == {("u1.jpg", True), ("u2.jpg", False)}
+        packed.append((tmp_path / run / "zips" / "urn_campaign_a_photos.zip").read_bytes())
+    assert packed[0] == packed[1]
+    with zipfile.ZipFile(io.BytesIO(packed[0])) as archive:
+        assert archive.namelist() == ["u1.jpg"] and archive.read("u1.jpg") == b"picture"
+
+
+def test_campaign_export_counts_answers_and_images(spark, tmp_path):
+    rows = exports.campaign_export(spark, _tables(spark, tmp_path), out=str(tmp_path / "out")).collect()
+    assert [tuple(r) for r in rows] == [("urn_campaign_a", 2, 1, 7, 1)]
+    written = [name for name in os.listdir(tmp_path / "out/csv/file_key=urn_campaign_a") if name.endswith(".csv")]
+    assert len(written) == 1
+
+
+def test_campaign_archive_holds_definition_responses_and_photos(spark, tmp_path):
+    t = Tables(spark, _tables(spark, tmp_path))
+    decisions = t.campaign.selectExpr("id AS campaign_id", "urn", "xml", "3L AS n_responses", "'delete' AS decision")
+    rows = retention.campaign_archives(t, decisions, str(tmp_path / "archives")).collect()
+    with zipfile.ZipFile(tmp_path / "archives/urn_campaign_a.zip") as archive:
+        assert {(r.member, r.size) for r in rows} == {(i.filename, i.file_size) for i in archive.infolist()}
+        assert archive.read("campaign.xml").decode() == PHOTO_XML
+        lines = archive.read("responses.csv").decode().splitlines()
+        assert lines[0] == retention.RESPONSE_CSV_HEADER and [line.split(",")[0] for line in lines[1:]] == ["1", "2", "3"]
+        with zipfile.ZipFile(io.BytesIO(archive.read("photos.zip"))) as photos:
+            assert photos.namelist() == ["u1.jpg"] and photos.read("u1.jpg") == b"picture"
+
+
+def test_restore_writes_whole_versions_and_passes_empty_tables(spark, tmp_path):
+    root = _tables(spark, tmp_path)
     t = Tables(spark, root)
-    decisions = retention.retention_decisions(retention.inactive_campaigns(t))
-    folder = tempfile.mkdtemp(prefix="archives-")
-    rows = retention.campaign_archives(t, decisions, folder).collect()
-    deleted = decisions.filter("decision = 'delete'").collect()
-    assert {r.campaign_id for r in rows} == {d.campaign_id for d in deleted}
-    for r in rows:
-        with zipfile.ZipFile(os.path.join(folder, r.archive)) as zf:
-            assert zf.getinfo(r.member).file_size == r.size
-    for d in deleted:
-        members = {r.member for r in rows if r.campaign_id == d.campaign_id}
-        assert "campaign.xml" in members
-        assert ("responses.csv" in members) == (d.n_responses > 0)
+    marks = recovery.high_water_marks(t)
+    recovery.write_dump_lines(recovery.incremental_dump_lines(t, marks), str(tmp_path / "dumps"), 10)
+    summary = recovery.recovery_restore(spark, root, str(tmp_path / "dumps"), marks, str(tmp_path / "out")).collect()
+    added = {r.table_name: (r.rows_added, r.max_id_after) for r in summary}
+    assert added == {name: (0, 0) for name in recovery.RECOVERY_TABLES} | {
+        "survey_response": (2, 5), "prompt_response": (1, 3), "url_based_resource": (1, 3)
+    }
+    version = spark.read.parquet(str(tmp_path / "out/survey_response")).select("id").collect()
+    assert sorted(r.id for r in version) == [1, 2, 3, 4, 5]
+    assert spark.read.parquet(str(tmp_path / "out/orphans")).count() == 0
+
+
+def test_payloads_of_other_types_are_rejected(spark):
+    # Made-up upload payloads.
+    good = '[{"survey_key":"k","time":1,"responses":[{"prompt_id":"p","value":"v"}]}]'
+    bad = ["[]", "{", good.replace('"time":1', '"time":"abc"'), good.replace('[{"prompt_id":"p","value":"v"}]', '"none"')]
+    answers, rejected = exports.parse_payloads(spark.createDataFrame([(x,) for x in [good, *bad]], "payload string"))
+    assert [r.value for r in answers.collect()] == ["v"]
+    assert sorted(r.payload for r in rejected.collect()) == sorted(bad)

@@ -269,17 +269,6 @@ def test_latency_percentiles_within_rank_error(spark, data_dir):
             assert lo <= v <= hi
 
 
-def test_role_list_chunks_concatenate_to_the_whole_list(spark, data_dir):
-    t = Tables(spark, f"{data_dir}/sf0.01")
-    whole = {r.class_id: r.role_list for r in mem.class_role_list(t.class_member, t.app_user).collect()}
-    chunks = mem.class_role_list(t.class_member, t.app_user, max_items=7).collect()
-    joined = {}
-    for r in sorted(chunks, key=lambda r: (r.class_id, r.chunk)):
-        joined.setdefault(r.class_id, []).append(r.role_list)
-    assert {k: ",".join(v) for k, v in joined.items()} == whole
-    assert all(len(r.role_list.split(",")) <= 7 for r in chunks)
-
-
 def test_unparseable_payloads_are_rejected(spark):
     from campuspulse.plans.exports import parse_payloads
 
