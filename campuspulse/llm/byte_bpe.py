@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 import struct
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +28,6 @@ from campuspulse.llm.storage import table
 # then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Distinct words and pre-tokens that one task remembers before it starts afresh.
-CACHE_ENTRIES = 400_000
-
-# A space beside another white-space character.
-SPACE_RUN = re.compile(r" \s|\s ")
-
 
 def byte_characters() -> list[str]:
     """The character that stands for each byte: itself where it is printable, else one from U+0100 on."""
@@ -85,59 +79,64 @@ def read_ranks(content: bytes) -> list[bytes]:
 class ByteBpe:
     """Encoder and decoder of one vocabulary, built once per Python worker.
 
-    No pre-token reaches across a single space between two words, so a text is first cut there and the ids of each
-    word are remembered. A text with a space beside other white space is cut by the split pattern alone.
+    No pre-token reaches across a single space between two words, so texts are first cut there and each distinct word of
+    a batch is encoded once. A text with a space beside other white space is cut by the split pattern alone.
     """
 
     def __init__(self, tokens: list[bytes], pattern: str = SPLIT_PATTERN):
         import regex
         import sentencepiece
 
-        self.tokens = tokens
+        self.tokens = pa.array(tokens, pa.binary())
         self.split = regex.compile(pattern).findall
         self.model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(tokens))
-        self.to_chars = dict(enumerate(byte_characters()))
-        # Packed ids of pre-tokens, and of words seen after a space (those of the space and the word).
-        self.pieces: dict[str, bytes] = {}
-        self.spaced: dict[str, bytes] = {}
-
-    def _cut(self, text: str) -> list[str]:
-        """Pre-tokens of ``text``; a word of letters after one space, with or without a stop, needs no pattern."""
-        if text[:1] == " ":
-            if text[1:].isalpha():
-                return [text]
-            if text[-1] in ".,;:!?" and text[1:-1].isalpha():
-                return [text[:-1], text[-1]]
-        return self.split(text)
-
-    def _encode_all(self, texts: list[str]) -> list[bytes]:
-        """Packed ids of each text; pre-tokens not met before go to the model in one call."""
-        if len(self.pieces) > CACHE_ENTRIES:
-            self.pieces.clear()
-        cut = [self._cut(text) for text in texts]
-        new = list({piece for row in cut for piece in row if piece not in self.pieces})
-        mapped = [piece.encode().decode("latin-1").translate(self.to_chars) for piece in new]
-        for piece, ids in zip(new, self.model.encode(mapped, num_threads=1), strict=True):
-            self.pieces[piece] = array("i", ids).tobytes()
-        return [b"".join([self.pieces[piece] for piece in row]) for row in cut]
-
-    def encode(self, text: str | None) -> np.ndarray:
-        if not text:
-            return np.empty(0, np.int32)
-        if SPACE_RUN.search(text):
-            return np.frombuffer(self._encode_all([text])[0], np.int32)
-        first, *rest = text.split(" ")
-        new = list(set(rest).difference(self.spaced))
-        if len(self.spaced) + len(new) > CACHE_ENTRIES:
-            self.spaced.clear()
-            new = list(set(rest))
-        self.spaced.update(zip(new, self._encode_all([f" {word}" for word in new]), strict=True))
-        packed = self._encode_all([first])
-        packed.extend(map(self.spaced.__getitem__, rest))
-        return np.frombuffer(b"".join(packed), np.int32)
-
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+        self.chars = np.array([ord(c) for c in byte_characters()], "<u4")
+
+    def _mapped(self, pieces: list[str]) -> list[str]:
+        """Each piece with its bytes as characters; no text holds the byte 255, which parts them meanwhile."""
+        joined = np.frombuffer(b"\xff".join(map(str.encode, pieces)), np.uint8)
+        return self.chars[joined].tobytes().decode("utf-32-le").split(chr(self.chars[255])) if pieces else []
+
+    def _encode_each(self, texts: list[str]) -> pa.ListArray:
+        """Ids of each text, every pre-token encoded separately."""
+        cut = [[text] if text[1:].isalpha() and text[0] == " " else self.split(text) for text in texts]
+        found = self.model.encode(self._mapped(list(chain.from_iterable(cut))), num_threads=1)
+        ends = np.cumsum([0, *map(len, found)])[np.cumsum([0, *map(len, cut)])]
+        ids = np.fromiter(chain.from_iterable(found), np.int32, ends[-1])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Ids of each text of a batch; none for nulls."""
+        if not len(texts):
+            return pa.array([], pa.list_(pa.int32()))
+        split = pc.split_pattern(texts.fill_null(""), " ")
+        starts = split.offsets.to_numpy()
+        words = split.flatten().dictionary_encode()
+        firsts = split.flatten().take(pa.array(starts[:-1])).dictionary_encode()
+        known = words.dictionary.to_pylist()
+        number = words.indices.to_numpy().copy()
+        # White space at a word's end stands beside a space, and so does an empty word.
+        loose = np.array([not word or word[0].isspace() or word[-1].isspace() for word in known])[number]
+        loose[starts[:-1]] &= np.diff(starts) > 1
+        loose[starts[:-1]] &= pc.not_equal(firsts, "").to_numpy(zero_copy_only=False)
+        whole = np.flatnonzero(np.add.reduceat(loose, starts[:-1], dtype=np.int64))
+        number[starts[:-1]] = len(known) + firsts.indices.to_numpy()
+        # A text that is cut by the pattern alone counts as one word.
+        keep = np.ones(len(number), bool)
+        for k, row in enumerate(whole):
+            keep[starts[row] + 1 : starts[row + 1]] = False
+            number[starts[row]] = len(known) + len(firsts.dictionary) + k
+        units = [f" {word}" for word in known] + firsts.dictionary.to_pylist() + texts.take(pa.array(whole)).to_pylist()
+        ids = self._encode_each(units).take(pa.array(number[keep]))
+        ends = np.concatenate([[0], np.cumsum(keep)])[starts]
+        return pa.ListArray.from_arrays(ids.offsets.take(pa.array(ends)), ids.values)
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes that each list of ids stands for; none for nulls."""
+        ends = np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_numpy()])
+        _, offsets, data = self.tokens.take(ids.flatten()).buffers()
+        offsets = np.frombuffer(offsets, np.int32)[ends] if ends[-1] else np.zeros(len(ends), np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), data])
 
 
 _CODECS: dict[int, ByteBpe] = {}
@@ -162,12 +161,7 @@ def encode(docs: DataFrame, vocabulary: bytes, pattern: str = SPLIT_PATTERN) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value, pattern)
         for batch in batches:
-            ids = [codec.encode(text) for text in batch.column(1).to_pylist()]
-            offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            values = pa.array(np.concatenate([np.empty(0, np.int32), *ids]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), values)], ["doc_id", "token_ids"]
-            )
+            yield pa.RecordBatch.from_arrays([batch.column(0), codec.encode(batch.column(1))], ["doc_id", "token_ids"])
 
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, "doc_id long, token_ids array<int>")
 
@@ -179,10 +173,8 @@ def decode(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value, SPLIT_PATTERN)
         for batch in batches:
-            texts = [codec.decode(ids or []) for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(texts, pa.binary())], ["doc_id", "token_ids", "decoded"]
-            )
+            columns = [batch.column(0), batch.column(1), codec.decode(batch.column(1))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token_ids", "decoded"])
 
     schema = "doc_id long, token_ids array<int>, decoded binary"
     return encoded.select("doc_id", "token_ids").mapInArrow(run, schema)
