@@ -14,7 +14,7 @@ import base64
 import os
 import struct
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,10 @@ from campuspulse.llm.storage import table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# Text bytes, or ids, that a task works on at a time; a longer text is taken whole.
+STEP = 4 << 20
+
+
 def byte_characters() -> list[str]:
     """The character that stands for each byte: itself where it is printable, else one from U+0100 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -154,6 +158,14 @@ def read_vocabulary(spark: SparkSession, path: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).select("content").first()[0])
 
 
+def _slices(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
+    """The batch in stretches of rows whose ``sizes`` add up to about ``STEP``."""
+    step = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // STEP
+    edges = [0, *(np.flatnonzero(np.diff(step)) + 1), len(batch)]
+    for start, end in pairwise(edges):
+        yield batch.slice(start, end - start)
+
+
 def encode(docs: DataFrame, vocabulary: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Token ids of each document: (doc_id, token_ids array<int>), one row per input row."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -161,7 +173,8 @@ def encode(docs: DataFrame, vocabulary: bytes, pattern: str = SPLIT_PATTERN) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value, pattern)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), codec.encode(batch.column(1))], ["doc_id", "token_ids"])
+            for rows in _slices(batch, pc.binary_length(batch.column(1))):
+                yield pa.RecordBatch.from_arrays([rows.column(0), codec.encode(rows.column(1))], ["doc_id", "token_ids"])
 
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, "doc_id long, token_ids array<int>")
 
@@ -173,8 +186,9 @@ def decode(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value, SPLIT_PATTERN)
         for batch in batches:
-            columns = [batch.column(0), batch.column(1), codec.decode(batch.column(1))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token_ids", "decoded"])
+            for rows in _slices(batch, pc.list_value_length(batch.column(1))):
+                columns = [rows.column(0), rows.column(1), codec.decode(rows.column(1))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token_ids", "decoded"])
 
     schema = "doc_id long, token_ids array<int>, decoded binary"
     return encoded.select("doc_id", "token_ids").mapInArrow(run, schema)
