@@ -28,7 +28,6 @@ from campuspulse.llm.storage import table
 # then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-
 # Text bytes, or ids, that a task works on at a time; a longer text is taken whole.
 STEP = 4 << 20
 
