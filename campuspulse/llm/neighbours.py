@@ -3,8 +3,10 @@
 Centroids come from a bounded sample of the vectors; clusters that are too large are split until the lists are balanced.
 The centroids are linked into a neighbourhood graph that every task holds in memory. Every vector is put into the list
 of its nearest centroid, and vectors near a boundary also into the lists of others that are almost as near. A query
-searches the graph and reads the lists whose centroids are within a distance ratio of the nearest one. Lists are dealt
-into blocks of bounded size, and so are the queries that read them.
+searches the graph for the nearest lists that together hold as many other vectors as it wants, and reads all lists whose
+centroids are within a distance ratio of the last of these. A vector that is alone in its list, or in one of few, so
+finds its neighbours in the lists around. Lists are dealt into blocks of bounded size, and so are the queries that read
+them.
 
 Scores are cosines of the original vectors in double precision; ties go to the smaller id. Vectors that are null or zero,
 hold null or non-finite components or differ in length from most others take no part. Of equal vectors in a block only
@@ -31,7 +33,8 @@ LIST_SAMPLE = 64
 LINKS = 16
 JOIN_BEAM = 16
 READ_BEAM = 512
-# A vector joins lists, and a query reads lists, whose centroid is at most so many times as far as the nearest.
+# A vector joins lists whose centroid is at most so many times as far as the nearest, and a query reads lists whose
+# centroid is at most so many times as far as the nearest ones that hold enough vectors.
 JOIN_RATIO = 1.05
 READ_RATIO = 1.35
 BLOCK_ROWS = 20_000
@@ -44,8 +47,12 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CentroidGraph:
+    """Centroids, their nearest neighbours among each other, the numbers of their lists and how many vectors these hold."""
+
     centroids: np.ndarray
     links: np.ndarray
+    lists: np.ndarray
+    held: np.ndarray
 
     def search(self, vectors: np.ndarray, beam: int = JOIN_BEAM) -> tuple[np.ndarray, np.ndarray]:
         """Nearest centroids of each unit vector and their distances, nearest first: a beam search over the graph."""
@@ -65,6 +72,13 @@ class CentroidGraph:
             best = ids
 
 
+def linked(centroids: np.ndarray, lists: np.ndarray | None = None, held: np.ndarray | None = None) -> CentroidGraph:
+    """The graph of the centroids; without ``lists`` and ``held`` they are numbered and hold one vector each."""
+    links = np.argsort(-(centroids @ centroids.T), axis=1, kind="stable")[:, : LINKS + 1]
+    size = len(centroids)
+    return CentroidGraph(centroids, links, np.arange(size) if lists is None else lists, np.ones(size, np.int64) if held is None else held)
+
+
 def _means(points: np.ndarray, count: int, rng: np.random.Generator, rounds: int = 12) -> np.ndarray:
     """Cluster number of each unit vector after a few rounds of spherical k-means."""
     centres = points[rng.choice(len(points), count, replace=False)]
@@ -91,9 +105,7 @@ def build_graph(sample: np.ndarray, list_sample: int = LIST_SAMPLE, seed: int =
                 continue
         centre = part.sum(axis=0, keepdims=True)
         centroids.append(unit(centre if np.linalg.norm(centre) > 0 else part[:1])[0])
-    found = np.array(centroids, np.float32)
-    links = np.argsort(-(found @ found.T), axis=1, kind="stable")[:, : LINKS + 1]
-    return CentroidGraph(found, links)
+    return linked(np.array(centroids, np.float32))
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -101,8 +113,23 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def lists_of(vectors: DataFrame, graph: CentroidGraph, ratio: float, beam: int) -> DataFrame:
-    """(list, vec_id, vector): every vector once for each list within the distance ratio."""
+def with_sizes(graph: CentroidGraph, posted: DataFrame) -> CentroidGraph:
+    """The graph of the lists that are nearest to some vector, with the number of these vectors.
+
+    Every vec_id counts in one list only, so lists hold together at least as many as their numbers add up to.
+    """
+    nearest_list = posted.filter("place = 0").groupBy("vec_id").agg(F.min("list").alias("list"))
+    sizes = nearest_list.groupBy("list").count().orderBy("list").toArrow()
+    lists = sizes.column("list").to_numpy()
+    return linked(graph.centroids[lists], lists, sizes.column("count").to_numpy()) if len(lists) else graph
+
+
+def lists_of(vectors: DataFrame, graph: CentroidGraph, ratio: float, beam: int, least: int = 1) -> DataFrame:
+    """(list, place, vec_id, vector): every vector once for each list within the distance ratio, from place 0.
+
+    The ratio is to the distance at which the nearest lists together hold ``least`` vectors, or all that there are.
+    """
+    beam = max(beam, least)
     shared = vectors.sparkSession.sparkContext.broadcast(graph)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,13 +138,17 @@ def lists_of(vectors: DataFrame, graph: CentroidGraph, ratio: float, beam: int)
             for start in range(0, len(batch), step):
                 rows = batch.slice(start, step)
                 ids, gaps = shared.value.search(unit(_matrix(rows.column(1)).astype(np.float64)).astype(np.float32), beam)
-                row, place = np.nonzero(gaps <= ratio * gaps[:, :1] + 1e-6)
+                held = shared.value.held[ids].cumsum(axis=1)
+                enough = (held >= np.minimum(least, held[:, -1:])).argmax(axis=1)[:, None]
+                row, place = np.nonzero(gaps <= ratio * np.take_along_axis(gaps, enough, axis=1) + 1e-6)
                 taken = rows.take(pa.array(row))
+                lists = pa.array(shared.value.lists[ids[row, place]], pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[row, place], pa.int32()), taken.column(0), taken.column(1)], ["list", "vec_id", "vector"]
+                    [lists, pa.array(place, pa.int32()), taken.column(0), taken.column(1)], ["list", "place", "vec_id", "vector"]
                 )
 
-    return vectors.mapInArrow(run, f"list int, vec_id long, vector {vectors.schema['vector'].dataType.simpleString()}")
+    kind = vectors.schema["vector"].dataType.simpleString()
+    return vectors.mapInArrow(run, f"list int, place int, vec_id long, vector {kind}")
 
 
 def usable(rows: DataFrame) -> DataFrame:
@@ -171,9 +202,11 @@ def nearest(
     """
     stored = usable(rows)
     sample = stored.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vector").toArrow()
-    graph = build_graph(_matrix(sample.column("vector"))) if len(sample) else CentroidGraph(np.zeros((1, 1), np.float32), np.zeros((1, 1), np.int64))
+    graph = build_graph(_matrix(sample.column("vector"))) if len(sample) else linked(np.zeros((1, 1), np.float32))
     posted = materialise(lists_of(stored, graph, JOIN_RATIO, JOIN_BEAM), "posting-lists")
-    asked = materialise(lists_of(usable(queries), graph, read_ratio, READ_BEAM), "posting-list-queries")
+    # One more than wanted, as a query may be among the vectors itself.
+    reading = lists_of(usable(queries), with_sizes(graph, posted), read_ratio, READ_BEAM, least=k + 1)
+    asked = materialise(reading, "posting-list-queries")
     blocks = lambda df, size, name: df.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias(name))
     sizes = materialise(blocks(posted, BLOCK_ROWS, "vectors").join(blocks(asked, BLOCK_QUERIES, "queries"), "list"), "posting-list-sizes")
     key = ["list", "vectors", "queries"]

@@ -150,6 +150,22 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 30
 
 
+def test_vectors_apart_from_dense_groups_have_all_their_neighbours(spark):
+    rng = np.random.default_rng(11)
+    topics = np.repeat(rng.normal(size=(8, 16)), 300, axis=0)
+    lone = rng.normal(size=(200, 16))
+    points = np.concatenate([topics + 0.05 * rng.normal(size=topics.shape), lone]).astype(np.float32)
+    rows = [(i, [float(x) for x in p]) for i, p in enumerate(points)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = neighbours.nearest(table, table.filter(f"vec_id >= {len(topics)}")).collect()
+    assert Counter(r.query_id for r in found) == dict.fromkeys(range(len(topics), len(points)), 5)
+    unit = neighbours.unit(points.astype(np.float64))
+    near = {q: [int(i) for i in np.argsort(-(unit @ unit[q]), kind="stable") if i != q][:5] for q in range(len(topics), len(points))}
+    assert sum(r.vec_id in near[r.query_id] for r in found) >= 0.8 * len(found)
+    few = neighbours.nearest(table.filter("vec_id % 800 = 0"), table.filter("vec_id = 0")).collect()
+    assert sorted(r.vec_id for r in few) == [800, 1600, 2400]
+
+
 def test_fixity_audit_finds_exactly_the_damage(spark):
     # The damage is made up for the test.
     ours = [("a", i * 100, f"u{i}", f"text {i}") for i in range(60)] + [("b", 0, "u", None)]
