@@ -4,8 +4,8 @@ Each window of ``length`` bytes belongs to its anchor, the short string in it wi
 windows with one anchor form a run. Parts of the corpus first compare runs: a run whose anchor occurs nowhere else is
 new, and one that is the same wherever its anchor occurs is decided as a whole. Only runs that differ from others with
 their anchor, at the edges of copied passages, are examined window by window: a Burrows-Wheeler transform of their text,
-expanded up to the wanted length, gives the classes of equal windows. For every run and class the smallest doc_id of
-all parts is then found by 128 bits of hashes, 64 of the anchor and 64 of the string.
+expanded up to the wanted length, gives the classes of equal windows. One window of each class then stands for it: for
+every run and class the smallest doc_id of all parts is found by 128 bits of hashes, 64 of the anchor and 64 of the string.
 
 Windows are judged on the input, and a window that starts in a smaller doc_id loses all of its bytes. Null and empty
 texts have no bytes. Of rows with one doc_id none is earlier than the other. Two runs are taken for equal in the first
@@ -58,9 +58,14 @@ def _together(found: list[Runs]) -> Runs:
 
 
 class Part:
-    """The texts of a part behind one another; windows and runs are named by their place among all bytes."""
+    """The texts of a part behind one another; windows and runs are named by their place among all bytes.
+
+    Rows are sorted, as they may come in another order each time and every round must cut the same transforms.
+    """
 
     def __init__(self, data: pa.Table, length: int):
+        data = data.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        self.doc_id = data.column("doc_id")
         self.ids = data.column("doc_id").to_numpy()
         texts = [(text or "").encode() for text in data.column("text").to_pylist()]
         self.length = length
@@ -102,9 +107,9 @@ class Part:
             found.append(Runs(grams[place], shape, first + start, last + start, doc))
         return _together(found)
 
-    def windows_of(self, runs: Runs) -> Runs:
-        """Every window of ``runs`` as a run of its own; equal windows have the shape of the first of their class."""
-        found = [runs.only(slice(0, 0))]
+    def windows_of(self, runs: Runs) -> tuple[Runs, np.ndarray]:
+        """Every window of ``runs`` as a run of its own, and the number of its class of equal windows in a transform."""
+        found, numbers, count = [runs.only(slice(0, 0))], [np.empty(0, np.int64)], 0
         slices = np.cumsum(runs.last - runs.first + self.length) // TRANSFORM_BYTES
         for k in range(int(slices[-1]) + 1 if len(slices) else 0):
             some = runs.only(slices == k)
@@ -116,10 +121,12 @@ class Part:
             inside = covered(own - low, self.length, int(own[-1]) + self.length - low)
             text = self.bytes[low : low + len(inside)][inside]
             classes = equal_substrings(text, self.length)[(np.cumsum(inside) - 1)[own - low]]
-            _, sample, of_window = np.unique(classes, return_index=True, return_inverse=True)
-            shape = self.windows[own[sample]][of_window]
-            found.append(Runs(np.repeat(some.anchor, sizes), shape, own, own, np.repeat(some.doc, sizes)))
-        return _together(found)
+            used = np.zeros(classes.max() + 1, bool)
+            used[classes] = True
+            numbers.append((np.cumsum(used) - 1 + count)[classes])
+            count += np.count_nonzero(used)
+            found.append(Runs(np.repeat(some.anchor, sizes), self.windows[own], own, own, np.repeat(some.doc, sizes)))
+        return _together(found), np.concatenate(numbers)
 
 
 def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,11 +178,19 @@ def _pieces(part: Part, compared: Callable) -> Pieces:
     runs = part.runs()
     keys, _ = _anchors(runs)
     verdict = compared(keys)[np.searchsorted(keys, runs.anchor)] if len(keys) else np.empty(0, np.uint8)
-    pieces = _together([runs.only(verdict == SAME), part.windows_of(runs.only(verdict == MIXED))])
+    same = runs.only(verdict == SAME)
+    windows, classes = part.windows_of(runs.only(verdict == MIXED))
+    pieces = _together([same, windows])
     doc_id = part.ids[pieces.doc]
-    order, string, at = _strings(pieces.anchor, pieces.shape)
+    _, string, at = _strings(same.anchor, same.shape)
+    string = np.concatenate([string, classes + len(at)])
+    order, at = _grouped(string)
     least = np.minimum.reduceat(doc_id[order], at) if len(at) else doc_id
-    return Pieces(pieces, doc_id, string, pieces.anchor[order[at]], pieces.shape[order[at]], least)
+    anchor, shape = pieces.anchor[order[at]], pieces.shape[order[at]]
+    by_anchor = np.lexsort((shape, anchor))
+    place = np.empty(len(at), np.int64)
+    place[by_anchor] = np.arange(len(at))
+    return Pieces(pieces, doc_id, place[string], anchor[by_anchor], shape[by_anchor], least[by_anchor])
 
 
 def _strings(anchor: np.ndarray, shape: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -225,7 +240,7 @@ def _finish(data: pa.Table, compared: Callable, earlier: Callable, length: int)
     kept, edge = part.bytes[~removed].tobytes(), np.arange(len(so_far)) - so_far
     return pa.table(
         {
-            "doc_id": data.column("doc_id"),
+            "doc_id": part.doc_id,
             "n_bytes": pa.array(part.sizes),
             "n_removed": pa.array(so_far[part.ends] - so_far[starts]),
             "n_spans": pa.array(spans[part.ends] - spans[starts]),

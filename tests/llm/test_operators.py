@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +62,32 @@ def test_earlier_strings_match_brute_force(docs, part_bytes):
         assert (rows[i].n_removed, rows[i].n_spans) == (sum(gone), len([g for g in bytes(gone).split(b"\0") if g]))
 
 
+def test_windows_of_a_part_are_told_apart_by_their_bytes(monkeypatch):
+    hashes = repeated_bytes.window_hashes
+
+    def alike(block, sizes):
+        grams, whole = hashes(block, sizes)
+        return grams, np.zeros_like(whole)
+
+    monkeypatch.setattr(repeated_bytes, "window_hashes", alike)
+    part = repeated_bytes.Part(pa.table({"doc_id": range(len(TEXTS)), "text": TEXTS}), 50)
+    pieces = repeated_bytes._pieces(part, lambda anchors: np.full(len(anchors), repeated_bytes.MIXED))
+    texts = [part.raw[at : at + 50] for at in pieces.runs.first]
+    assert len(set(zip(texts, pieces.string, strict=True))) == len(set(texts)) == len(pieces.anchor)
+    first = {}
+    for text, doc_id in zip(texts, pieces.doc_id, strict=True):
+        first[text] = min(doc_id, first.get(text, doc_id))
+    assert [first[text] for text in texts] == pieces.smallest[pieces.string].tolist()
+
+
+def test_questions_about_strings_do_not_depend_on_the_order_of_rows(monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "TRANSFORM_BYTES", 1000)
+    rows = pa.table({"doc_id": range(len(TEXTS)), "text": TEXTS})
+    mixed = lambda anchors: np.full(len(anchors), repeated_bytes.MIXED)
+    asked = [repeated_bytes._ask_strings(data, mixed, 50) for data in (rows, rows.take(list(range(len(TEXTS)))[::-1]))]
+    assert all(np.array_equal(a, b) for a, b in zip(asked[0][1], asked[1][1], strict=True))
+
+
 @pytest.mark.parametrize("part_bytes", [400, 1 << 22])
 def test_repeated_passages_match_brute_force(docs, part_bytes):
     words = [(t or "").encode().split() for t in TEXTS]
