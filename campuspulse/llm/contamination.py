@@ -5,23 +5,29 @@ of an item's shingles may then be missing, so of any larger choice of them at le
 partitioned by size; within a partition each is sketched by its smallest shingle hashes, as many as the partition's
 largest item may miss plus one. Whatever the length of a document, no item that it contains is therefore overlooked.
 
-Words are runs of letters and digits in lower case. A text with fewer words than a shingle is one shingle, found only
-in documents of the same words. Null texts and texts without words contain nothing and are found nowhere.
+Words are runs of letters and digits in lower case. An item with fewer words than a shingle is one shingle of its own
+length, found wherever a document has these words in a row. Null texts and texts without words contain nothing and are
+found nowhere.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campuspulse.llm.storage import materialise, table
 
 
+def word_list() -> Column:
+    return F.array_remove(F.split(F.lower(F.col("text").cast("string")), r"[^\p{L}\p{N}]+"), "")
+
+
 def shingles(rows: DataFrame, id_col: str, words: int) -> DataFrame:
     """(``id_col``, shingle long): a hash for every ``words`` consecutive words, repeats included."""
-    listed = F.array_remove(F.split(F.lower(F.col("text").cast("string")), r"[^\p{L}\p{N}]+"), "")
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - words, F.lit(0)))
-    placed = rows.select(id_col, listed.alias("words")).filter("size(words) > 0").select(
+    placed = rows.select(id_col, word_list().alias("words")).filter("size(words) > 0").select(
         id_col, "words", F.explode(starts).alias("at")
     )
     return placed.select(id_col, F.xxhash64(*[F.get("words", F.col("at") + k) for k in range(words)]).alias("shingle"))
@@ -33,6 +39,13 @@ def item_shingles(items: DataFrame, words: int) -> DataFrame:
     return distinct.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("item_id")))
 
 
+def shingle_lengths(items: DataFrame, words: int) -> list[int]:
+    """The lengths of the items' shingles: ``words``, and the number of words of each item that has fewer."""
+    length = F.least(F.size(word_list()), F.lit(words)).alias("length")
+    shorter = items.filter("text IS NOT NULL").select(length).filter(f"length > 0 AND length < {words}").distinct()
+    return [words, *sorted(row.length for row in shorter.collect())]
+
+
 def sketches(wanted: DataFrame, least_share: float) -> DataFrame:
     """(item_id, shingle): the smallest hashes of each item, as many as its size partition needs."""
     largest = F.pow(F.lit(2), F.ceil(F.log2("size")))
@@ -46,9 +59,11 @@ def contained_items(docs: DataFrame, items: DataFrame, words: int = 5, least_sha
     wanted = materialise(item_shingles(items, words), "item-shingles")
     sketch = materialise(sketches(wanted, least_share), "item-sketches")
     texts = docs.select("doc_id", "text")
-    found = shingles(texts, "doc_id", words).join(sketch, "shingle").select("doc_id", "item_id").distinct()
+    lengths = shingle_lengths(items, words)
+    cut = lambda rows: reduce(DataFrame.union, [shingles(rows, "doc_id", length) for length in lengths])
+    found = cut(texts).join(sketch, "shingle").select("doc_id", "item_id").distinct()
     found = materialise(found, "contamination-candidates")
-    held = shingles(texts.join(found.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id", words)
+    held = cut(texts.join(found.select("doc_id").distinct(), "doc_id", "left_semi"))
     matched = held.join(wanted, "shingle").select("doc_id", "item_id", "shingle", "size").distinct()
     counted = matched.groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("shared"), F.first("size").alias("size"))
     share = F.col("shared") / F.col("size")

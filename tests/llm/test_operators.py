@@ -132,6 +132,15 @@ def test_contained_items(spark, docs):
     assert not contamination.contained_items(docs.limit(0), items).count()
 
 
+def test_short_items_are_found_inside_long_documents(spark):
+    texts = ["one two three four five six seven", "Two, three!", "three two", "seven", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    short = ["two three", "SEVEN", "three four five six", "four six", "", None, "one two three four five"]
+    items = spark.createDataFrame(list(enumerate(short)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.share) for r in contamination.contained_items(docs, items).collect()}
+    assert found == {(0, 0, 1.0), (0, 1, 1.0), (0, 2, 1.0), (0, 6, 1.0), (1, 0, 1.0), (3, 1, 1.0)}
+
+
 def test_personal_data(spark):
     # Addresses and numbers are made up for the test.
     text = "Mail a.b@example.com or 4111 1111 1111 1111, +1 (286) 555-0136, 192.0.2.7; call (286) 555-0199 too. 999.1.1.1"
