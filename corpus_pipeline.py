@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campuspulse.llm import byte_bpe, contamination, near_copies, personal_data, quality
@@ -25,17 +25,41 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return rated.filter("top_probability >= 0.5").select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``number`` that no other row has: the id, or for rows without one a number above all ids.
+
+    Of rows with one id only that with the smallest text is returned. Rows without an id are numbered in order of texts.
+    """
+    named = docs.filter("doc_id IS NOT NULL")
+    repeated = materialise(named.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
+    by_text = [F.asc_nulls_last("text"), *docs.columns]
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(*by_text))
+    chosen = named.join(repeated, "doc_id", "left_semi").withColumn("place", place).filter("place = 1").drop("place")
+    above = (docs.agg(F.max("doc_id")).first()[0] or 0) + 1
+    unnamed = docs.filter("doc_id IS NULL").orderBy(*by_text).withColumn("number", F.monotonically_increasing_id() + above)
+    # Written once, as a second sort could number the rows in another way.
+    odd = materialise(chosen.withColumn("number", F.col("doc_id")).unionByName(unnamed), "numbered-documents")
+    return named.join(repeated, "doc_id", "left_anti").withColumn("number", F.col("doc_id")).unionByName(odd)
+
+
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group of near copies the document with the smallest id."""
-    groups = near_copies.near_copy_groups(docs, shingle_words=4, max_bits=4)
-    first = groups.filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Of each group of near copies the document with the smallest id, or if none has an id, with the smallest text.
+
+    Of rows with one id only that with the smallest text takes part.
+    """
+    rows = numbered(docs)
+    texts = rows.select(F.col("number").alias("doc_id"), "text")
+    groups = near_copies.near_copy_groups(texts, shingle_words=4, max_bits=4)
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("number"))
+    return rows.join(first, "number", "left_semi").select(docs.columns)
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    found = contamination.contained_items(docs, table(spark, root, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Documents that contain no benchmark item. Those without an id are told apart by their texts."""
+    key = F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.sha2("text", 256)).alias("digest"))
+    found = contamination.contained_items(docs.select(key.alias("doc_id"), "text"), table(spark, root, "benchmark"))
+    matched = found.select(F.col("doc_id").alias("key")).distinct()
+    return docs.withColumn("key", key).join(matched, "key", "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
