@@ -9,15 +9,31 @@ import numpy as np
 KEY = 8
 
 
+def _numbered(key: np.ndarray) -> np.ndarray:
+    """The rank of each key among the distinct ones."""
+    order = np.argsort(key, kind="stable").astype(np.int32)
+    key = key[order]
+    new = np.empty(len(key), bool)
+    new[:1], new[1:] = False, key[1:] != key[:-1]
+    del key
+    rank = np.empty(len(order), np.int32)
+    rank[order] = np.cumsum(new, dtype=np.int32)
+    return rank
+
+
 def _suffix_ranks(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Ranks of all rotations of ``text`` by their first eight bytes, and by ``length`` or more, by prefix doubling."""
     key = np.zeros(len(text), np.uint64)
     for k in range(KEY):
-        key = key << np.uint64(8) | np.roll(text, -k)
-    rank = short = np.unique(key, return_inverse=True)[1]
+        key <<= np.uint64(8)
+        key |= np.roll(text, -k)
+    rank = short = _numbered(key)
     size = KEY
     while size < length:
-        rank = np.unique(rank * len(text) + np.roll(rank, -size), return_inverse=True)[1]
+        key = rank.astype(np.int64)
+        key *= len(text)
+        key += np.roll(rank, -size)
+        rank = _numbered(key)
         size *= 2
     return short, rank
 
@@ -29,25 +45,27 @@ def equal_substrings(text: np.ndarray, length: int) -> np.ndarray:
     extending all intervals of strings of one length by one byte gives the places where the common prefix of
     neighbouring suffixes has exactly that length, so common prefixes come out in increasing order. Those of less than
     eight bytes are read off the sort keys. The search stops at ``length``, eight at least; places not reached by then lie
-    between suffixes that share at least so many bytes.
+    between suffixes that share at least so many bytes. Places are numbers of 32 bits, so ``text`` has less than 2 GB.
     """
     n = len(text)
     if not n:
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int32)
     short, rank = _suffix_ranks(text, length)
-    order = np.argsort(rank, kind="stable")
+    order = np.argsort(rank, kind="stable").astype(np.int32)
+    del rank
     last = text[order - 1]
     # Backward step: the k-th occurrence of a byte in the transform is the k-th suffix that begins with it.
-    by_byte = np.argsort(last, kind="stable")
-    step = np.empty(n, np.int64)
-    step[by_byte] = np.arange(n)
+    by_byte = np.argsort(last, kind="stable").astype(np.int32)
+    step = np.empty(n, np.int32)
+    step[by_byte] = np.arange(n, dtype=np.int32)
     same = last[by_byte[1:]] == last[by_byte[:-1]]
-    before, after = np.full(n, -1), np.full(n, n)
+    before, after = np.full(n, -1, np.int32), np.full(n, n, np.int32)
     before[by_byte[1:][same]] = by_byte[:-1][same]
     after[by_byte[:-1][same]] = by_byte[1:][same]
     border = np.zeros(n + 1, bool)
     border[0] = border[n] = True
     border[1:n] = short[order[1:]] != short[order[:-1]]
+    del short, last, by_byte, same
     places = np.flatnonzero(border)
     left, right = places[:-1], places[1:]
     for _ in range(KEY, length):
@@ -62,6 +80,6 @@ def equal_substrings(text: np.ndarray, length: int) -> np.ndarray:
         left, right = begins[new], ends[new]
         if not len(left):
             break
-    classes = np.empty(n, np.int64)
-    classes[order] = np.cumsum(border[:n]) - 1
+    classes = np.empty(n, np.int32)
+    classes[order] = np.cumsum(border[:n], dtype=np.int32) - 1
     return classes

@@ -8,7 +8,7 @@ expanded up to the wanted length, gives the classes of equal windows. One window
 every run and class the smallest doc_id of all parts is found by 128 bits of hashes, 64 of the anchor and 64 of the string.
 
 Windows are judged on the input, and a window that starts in a smaller doc_id loses all of its bytes. Null and empty
-texts have no bytes. Of rows with one doc_id none is earlier than the other. Two runs are taken for equal in the first
+texts have no bytes. Of rows with one doc_id none is earlier than the other; rows without one come last. Two runs are taken for equal in the first
 comparison if 31 bits of their hashes agree besides their anchors.
 """
 
@@ -37,6 +37,8 @@ ANCHOR_BYTES = 20
 TRANSFORM_BYTES = 1 << 20
 NEW, SAME, MIXED = 0, 1, 2
 U = np.uint64
+# Places in a part and numbers of its texts; a part is a few megabytes, or one text of less than 2 GB.
+I = np.int32
 
 
 @dataclass
@@ -66,7 +68,7 @@ class Part:
     def __init__(self, data: pa.Table, length: int):
         data = data.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.doc_id = data.column("doc_id")
-        self.ids = data.column("doc_id").to_numpy()
+        self.ids = data.column("doc_id").fill_null(np.iinfo(np.int64).max).to_numpy()
         texts = [(text or "").encode() for text in data.column("text").to_pylist()]
         self.length = length
         self.sizes = np.array([len(text) for text in texts], np.int64)
@@ -84,7 +86,7 @@ class Part:
                 first, size = k, 0
 
     def runs(self) -> Runs:
-        found = [Runs(*(np.empty(0, kind) for kind in (U, U, np.int64, np.int64, np.int64)))]
+        found = [Runs(*(np.empty(0, kind) for kind in (U, U, I, I, I)))]
         self.windows = np.zeros(len(self.bytes), U)
         size = min(ANCHOR_BYTES, max(1, self.length * 2 // 5))
         for a, b in self._blocks():
@@ -104,29 +106,42 @@ class Part:
             reach = ((last - first) << 20 | (place - first)).astype(U)
             shape = joined(joined(whole[first], whole[last], 3), reach, 3)
             doc = np.searchsorted(self.ends, start + first, side="right")
-            found.append(Runs(grams[place], shape, first + start, last + start, doc))
+            found.append(Runs(grams[place], shape, *(x.astype(I) for x in (first + start, last + start, doc))))
         return _together(found)
 
-    def windows_of(self, runs: Runs) -> tuple[Runs, np.ndarray]:
-        """Every window of ``runs`` as a run of its own, and the number of its class of equal windows in a transform."""
-        found, numbers, count = [runs.only(slice(0, 0))], [np.empty(0, np.int64)], 0
-        slices = np.cumsum(runs.last - runs.first + self.length) // TRANSFORM_BYTES
+    def windows_of(self, runs: Runs) -> Iterator[Strings]:
+        """Every window of ``runs`` by itself, the equal ones of each transform as one string."""
+        slices = np.cumsum(runs.last.astype(np.int64) - runs.first + self.length) // TRANSFORM_BYTES
         for k in range(int(slices[-1]) + 1 if len(slices) else 0):
             some = runs.only(slices == k)
             if not len(some.first):
                 continue
             sizes = some.last - some.first + 1
-            own = np.repeat(some.first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            own = np.repeat(some.first - np.cumsum(sizes) + sizes, sizes).astype(I) + np.arange(sizes.sum(), dtype=I)
             low = int(own[0])
             inside = covered(own - low, self.length, int(own[-1]) + self.length - low)
             text = self.bytes[low : low + len(inside)][inside]
-            classes = equal_substrings(text, self.length)[(np.cumsum(inside) - 1)[own - low]]
+            classes = equal_substrings(text, self.length)[(np.cumsum(inside, dtype=I) - 1)[own - low]]
             used = np.zeros(classes.max() + 1, bool)
             used[classes] = True
-            numbers.append((np.cumsum(used) - 1 + count)[classes])
-            count += np.count_nonzero(used)
-            found.append(Runs(np.repeat(some.anchor, sizes), self.windows[own], own, own, np.repeat(some.doc, sizes)))
-        return _together(found), np.concatenate(numbers)
+            string = (np.cumsum(used, dtype=I) - 1)[classes]
+            # Any window of a class stands for it.
+            one = np.empty(np.count_nonzero(used), I)
+            one[string] = np.arange(len(string), dtype=I)
+            anchor = some.anchor[np.searchsorted(np.cumsum(sizes), one, side="right")]
+            yield Strings(own, own, np.repeat(some.doc, sizes), string, anchor, self.windows[own[one]])
+
+
+@dataclass
+class Strings:
+    """Stretches of windows, from the first to the last one of each, and the distinct strings that they are."""
+
+    first: np.ndarray
+    last: np.ndarray
+    doc: np.ndarray
+    string: np.ndarray
+    anchor: np.ndarray
+    shape: np.ndarray
 
 
 def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -166,8 +181,9 @@ def _compare(bodies: list[bytes]) -> list[np.ndarray]:
 class Pieces:
     """Runs and single windows to be decided, with the distinct strings (anchor, shape, smallest doc_id) they are."""
 
-    runs: Runs
-    doc_id: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    doc: np.ndarray
     string: np.ndarray
     anchor: np.ndarray
     shape: np.ndarray
@@ -176,21 +192,28 @@ class Pieces:
 
 def _pieces(part: Part, compared: Callable) -> Pieces:
     runs = part.runs()
-    keys, _ = _anchors(runs)
+    keys = _anchors(runs)[0]
     verdict = compared(keys)[np.searchsorted(keys, runs.anchor)] if len(keys) else np.empty(0, np.uint8)
-    same = runs.only(verdict == SAME)
-    windows, classes = part.windows_of(runs.only(verdict == MIXED))
-    pieces = _together([same, windows])
-    doc_id = part.ids[pieces.doc]
-    _, string, at = _strings(same.anchor, same.shape)
-    string = np.concatenate([string, classes + len(at)])
-    order, at = _grouped(string)
-    least = np.minimum.reduceat(doc_id[order], at) if len(at) else doc_id
-    anchor, shape = pieces.anchor[order[at]], pieces.shape[order[at]]
-    by_anchor = np.lexsort((shape, anchor))
-    place = np.empty(len(at), np.int64)
-    place[by_anchor] = np.arange(len(at))
-    return Pieces(pieces, doc_id, place[string], anchor[by_anchor], shape[by_anchor], least[by_anchor])
+    same, mixed = runs.only(verdict == SAME), runs.only(verdict == MIXED)
+    del runs, keys, verdict
+    order, string, at = _strings(same.anchor, same.shape)
+    found = [Strings(same.first, same.last, same.doc, string, same.anchor[order[at]], same.shape[order[at]])]
+    found += part.windows_of(mixed)
+    del same, mixed
+    part.windows = None
+    before = 0
+    for strings in found:
+        strings.string += I(before)
+        before += len(strings.anchor)
+    first, last, doc, string, anchor, shape = (
+        np.concatenate([strings.__dict__.pop(name) for strings in found]) for name in Strings.__annotations__
+    )
+    smallest = np.full(len(anchor), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, string, part.ids[doc])
+    by_anchor = np.lexsort((shape, anchor)).astype(I)
+    place = np.empty(len(anchor), I)
+    place[by_anchor] = np.arange(len(anchor), dtype=I)
+    return Pieces(first, last, doc, place[string], anchor[by_anchor], shape[by_anchor], smallest[by_anchor])
 
 
 def _strings(anchor: np.ndarray, shape: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -198,8 +221,8 @@ def _strings(anchor: np.ndarray, shape: np.ndarray) -> tuple[np.ndarray, np.ndar
     order = np.lexsort((shape, anchor))
     new = np.ones(len(order), bool)
     new[1:] = (anchor[order[1:]] != anchor[order[:-1]]) | (shape[order[1:]] != shape[order[:-1]])
-    string = np.empty(len(order), np.int64)
-    string[order] = np.cumsum(new) - 1
+    string = np.empty(len(order), I)
+    string[order] = np.cumsum(new, dtype=I) - 1
     return order, string, np.flatnonzero(new)
 
 
@@ -226,10 +249,13 @@ def _earlier(bodies: list[bytes]) -> list[np.ndarray]:
 def _finish(data: pa.Table, compared: Callable, earlier: Callable, length: int) -> pa.Table:
     part = Part(data, length)
     pieces = _pieces(part, compared)
-    gone = (pieces.doc_id > pieces.smallest[pieces.string]) | (earlier(pieces.anchor)[pieces.string] > 0)
-    change = np.bincount(pieces.runs.first[gone], minlength=len(part.bytes) + 1).astype(np.int64)
-    change -= np.bincount(pieces.runs.last[gone] + length, minlength=len(part.bytes) + 1)
+    gone = (part.ids[pieces.doc] > pieces.smallest[pieces.string]) | (earlier(pieces.anchor)[pieces.string] > 0)
+    first, end = pieces.first[gone], pieces.last[gone] + length
+    del pieces, gone
+    change = np.bincount(first, minlength=len(part.bytes) + 1)
+    change -= np.bincount(end, minlength=len(part.bytes) + 1)
     removed = np.cumsum(change[:-1]) > 0
+    del change
     starts = part.ends - part.sizes
     begins = removed.copy()
     begins[1:] &= ~removed[:-1]
