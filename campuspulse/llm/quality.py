@@ -12,13 +12,14 @@ document the thresholds alone decide and everything is kept.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 from operator import eq
 from struct import pack
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,17 +41,18 @@ def _bucket(name: str) -> int:
     return crc32(name.encode("utf-8", "surrogatepass")) % BUCKETS
 
 
-@lru_cache(maxsize=100_000)
-def _common(kind: str, value: str) -> int:
-    """Bucket of a feature that many words share."""
-    return _bucket(f"{kind} {value}")
-
-
 @dataclass
 class Features:
-    """Hashed features of texts; the hashes of words already met are remembered."""
+    """Hashed features of texts; the hashes of words already met are remembered as long as this object lives."""
 
     known: dict[str, bytes] = field(default_factory=dict)
+    shared: dict[tuple[str, str], int] = field(default_factory=dict)
+
+    def _common(self, kind: str, value: str) -> int:
+        """Bucket of a feature that many words share."""
+        if (kind, value) not in self.shared:
+            self.shared[kind, value] = _bucket(f"{kind} {value}")
+        return self.shared[kind, value]
 
     def _word(self, word: str) -> bytes:
         """The word in lower case, its beginning, its trailing signs and whether it is all capitals."""
@@ -58,7 +60,8 @@ class Features:
         tail = "" if core and word[-1] == core[-1] else word[len(word.rstrip(SIGNS)) :]
         capitals = len(core) > 1 and core.isupper()
         core = core.lower()
-        return pack("<4i", _bucket(core), _common("start", core[:4]), _common("tail", tail), _common("capitals", str(capitals)))
+        facts = {"start": core[:4], "tail": tail, "capitals": str(capitals)}
+        return pack("<4i", _bucket(core), *(self._common(kind, value) for kind, value in facts.items()))
 
     def of(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Feature numbers in order and their values, the square root of each feature's share of the words."""
@@ -67,6 +70,7 @@ class Features:
         new = [word for word in counts if word not in self.known]
         if len(self.known) + len(new) > CACHE_ENTRIES:
             self.known.clear()
+            self.shared.clear()
             new = list(counts)
         for word in new:
             self.known[word] = self._word(word)
@@ -149,25 +153,23 @@ def learn(docs: DataFrame, ratings: DataFrame, sample_rows: int = SAMPLE_ROWS) -
 
 
 def rate(docs: DataFrame, model: OrdinalModel) -> DataFrame:
-    """All columns of ``docs`` with ``expected_grade`` and ``top_probability``, the chance of the highest grade."""
+    """All columns of ``docs`` with ``expected_grade`` and ``top_probability``, the chance of the highest grade.
+
+    Columns of ``docs`` with these two names are replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("expected_grade double, top_probability double")
-    def score(texts):
-        import pandas as pd
-
-        features, model = _FEATURES, shared.value
-        scores = np.array([float(values @ model.weights[numbers]) for numbers, values in map(features.of, texts)])
-        tails = model.tails(scores)
-        return pd.DataFrame({"expected_grade": tails.sum(axis=1), "top_probability": tails[:, -1]})
-
-    rated = score(F.col("text").cast("string"))
-    return docs.withColumn("_rated", rated).select(
-        *[F.col(f"`{c}`") for c in docs.columns if c not in ("expected_grade", "top_probability")], "_rated.*"
-    )
-
-
-_FEATURES = Features()
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        features, model = Features(), shared.value
+        for texts in batches:
+            scores = np.array([float(values @ model.weights[numbers]) for numbers, values in map(features.of, texts)])
+            tails = model.tails(scores)
+            yield pd.DataFrame({"expected_grade": tails.sum(axis=1), "top_probability": tails[:, -1]})
+
+    row = docs.select(F.struct("*").alias("row"), score(F.col("text").cast("string")).alias("rated"))
+    others = [F.col("row").getField(c).alias(c) for c in docs.columns if c not in ("expected_grade", "top_probability")]
+    return row.select(*others, "rated.*")
 
 
 def grade(toxic: Column, quality: Column) -> Column:
