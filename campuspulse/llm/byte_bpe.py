@@ -13,8 +13,10 @@ from __future__ import annotations
 import base64
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import chain, pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ from campuspulse.llm.storage import table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Text bytes, or ids, that a task works on at a time; a longer text is taken whole.
-STEP = 4 << 20
+STEP = 1 << 20
 
 
 def byte_characters() -> list[str]:
@@ -87,13 +89,22 @@ class ByteBpe:
     """
 
     def __init__(self, tokens: list[bytes], pattern: str = SPLIT_PATTERN):
+        self.tokens = pa.array(tokens, pa.binary())
+        self.pattern = pattern
+        self.chars = np.array([ord(c) for c in byte_characters()], "<u4")
+
+    @cached_property
+    def split(self) -> Callable[[str], list[str]]:
         import regex
+
+        return regex.compile(self.pattern).findall
+
+    @cached_property
+    def model(self):
+        """Made at the first use, as workers that only decode need none."""
         import sentencepiece
 
-        self.tokens = pa.array(tokens, pa.binary())
-        self.split = regex.compile(pattern).findall
-        self.model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(tokens))
-        self.chars = np.array([ord(c) for c in byte_characters()], "<u4")
+        return sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(self.tokens.to_pylist()))
 
     def _mapped(self, pieces: list[str]) -> list[str]:
         """Each piece with its bytes as characters; no text holds the byte 255, which parts them meanwhile."""
@@ -152,9 +163,9 @@ def _codec(content: bytes, pattern: str) -> ByteBpe:
     return _CODECS[key]
 
 
-def read_vocabulary(spark: SparkSession, path: str) -> bytes:
-    """The vocabulary file's content, from any store that Spark reads."""
-    return bytes(spark.read.format("binaryFile").load(path).select("content").first()[0])
+def read_vocabulary(folder: str, name: str = "byte_bpe_50k.tiktoken") -> bytes:
+    """The vocabulary file's content, read by the driver only."""
+    return (Path(folder) / name).read_bytes()
 
 
 def _slices(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
@@ -212,6 +223,5 @@ def token_digests(spark: SparkSession, root: str, tokenizer_dir: str | None = No
 
     ``tokenizer_dir`` defaults to the folder that the environment variable TOKENIZER_DIR names.
     """
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    vocabulary = read_vocabulary(spark, f"file://{os.path.abspath(folder)}/byte_bpe_50k.tiktoken")
+    vocabulary = read_vocabulary(tokenizer_dir or os.environ["TOKENIZER_DIR"])
     return digests(decode(encode(table(spark, root, "documents"), vocabulary), vocabulary))
