@@ -34,8 +34,7 @@ def docs(spark):
 def test_tokens_match_the_public_tokenizer_and_decode_exactly(spark, docs):
     import tiktoken
 
-    folder = os.environ["TOKENIZER_DIR"]
-    vocabulary = byte_bpe.read_vocabulary(spark, f"file://{folder}/byte_bpe_50k.tiktoken")
+    vocabulary = byte_bpe.read_vocabulary(os.environ["TOKENIZER_DIR"])
     ranks = {token: i for i, token in enumerate(byte_bpe.read_ranks(vocabulary))}
     public = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     for row in byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary).collect():
@@ -72,10 +71,10 @@ def test_windows_of_a_part_are_told_apart_by_their_bytes(monkeypatch):
     monkeypatch.setattr(repeated_bytes, "window_hashes", alike)
     part = repeated_bytes.Part(pa.table({"doc_id": range(len(TEXTS)), "text": TEXTS}), 50)
     pieces = repeated_bytes._pieces(part, lambda anchors: np.full(len(anchors), repeated_bytes.MIXED))
-    texts = [part.raw[at : at + 50] for at in pieces.runs.first]
+    texts = [part.raw[at : at + 50] for at in pieces.first]
     assert len(set(zip(texts, pieces.string, strict=True))) == len(set(texts)) == len(pieces.anchor)
     first = {}
-    for text, doc_id in zip(texts, pieces.doc_id, strict=True):
+    for text, doc_id in zip(texts, part.ids[pieces.doc], strict=True):
         first[text] = min(doc_id, first.get(text, doc_id))
     assert [first[text] for text in texts] == pieces.smallest[pieces.string].tolist()
 
