@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from campuspulse.llm.bwt import equal_substrings
 from campuspulse.llm.exchange import two_rounds
 from campuspulse.llm.storage import parts_for, table
-from campuspulse.llm.windows import covered, joined, smallest, window_hashes
+from campuspulse.llm.windows import covered, joined, scattered, smallest, window_hashes
 
 PART_BYTES = 4 << 20
 # Texts are hashed in blocks of about so many bytes, which fit into the processor's cache.
@@ -106,7 +106,7 @@ class Part:
             reach = ((last - first) << 20 | (place - first)).astype(U)
             shape = joined(joined(whole[first], whole[last], 3), reach, 3)
             doc = np.searchsorted(self.ends, start + first, side="right")
-            found.append(Runs(grams[place], shape, *(x.astype(I) for x in (first + start, last + start, doc))))
+            found.append(Runs(scattered(grams[place]), shape, *(x.astype(I) for x in (first + start, last + start, doc))))
         return _together(found)
 
     def windows_of(self, runs: Runs) -> Iterator[Strings]:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from campuspulse.llm.exchange import two_rounds
 from campuspulse.llm.storage import parts_for, table
-from campuspulse.llm.windows import covered, smallest, window_hashes
+from campuspulse.llm.windows import covered, scattered, smallest, window_hashes
 
 PART_BYTES = 8 << 20
 # Words in an anchor, at most; windows that are shorter have shorter anchors.
@@ -52,7 +52,7 @@ class Words:
         (grams,) = window_hashes(self.hashes, (size,))
         place = smallest(grams, self.window - size + 1)[self.starts]
         used, of_window = np.unique(place, return_inverse=True)
-        keys, of_place, times = np.unique(grams[used], return_inverse=True, return_counts=True)
+        keys, of_place, times = np.unique(scattered(grams[used]), return_inverse=True, return_counts=True)
         return keys, times, of_place[of_window]
 
     def exact(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

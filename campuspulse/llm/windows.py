@@ -48,6 +48,11 @@ def smallest(hashes: np.ndarray, width: int) -> np.ndarray:
     return (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
+def scattered(hashes: np.ndarray) -> np.ndarray:
+    """The hashes one to one as others over the whole range; hashes chosen for being the smallest crowd at its beginning."""
+    return hashes * MIX
+
+
 def covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
     """Which of ``size`` places lie in a window of ``width`` that begins at one of ``starts``."""
     change = np.bincount(starts, minlength=size + 1) - np.bincount(starts + width, minlength=size + 1)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from campuspulse.llm import byte_bpe, contamination, fixity, language, near_copies, neighbours, personal_data, quality
 from campuspulse.llm import repeated_bytes, repeated_words
 from campuspulse.llm.components import connected_components
+from campuspulse.llm.exchange import edges
 
 random.seed(5)
 WORDS = [f"{a}{b}" for a in ("sol", "mar", "ten", "vi") for b in ("a", "on", "eth", "u", "ir")]
@@ -209,3 +210,11 @@ def test_fixity_audit_finds_exactly_the_damage(spark):
     schema = "file string, offset long, uri string, payload string"
     found = fixity.audit(spark.createDataFrame(ours, schema), spark.createDataFrame(theirs, schema), 500, 2)
     assert {tuple(r) for r in found.collect()} == {("a", 700, "missing"), ("a", 3100, "changed"), ("b", 50, "extra")}
+
+
+def test_anchors_are_dealt_evenly_to_buckets():
+    words = [f"{WORDS[i % 20]}{i * i % 7919}" for i in range(60_000)]
+    part = repeated_bytes.Part(pa.table({"doc_id": [1], "text": [" ".join(words)]}), 50)
+    for keys in (np.sort(part.runs().anchor), repeated_words.Words([" ".join(words)], 35).anchors()[0]):
+        sizes = np.diff(edges(keys, 16))
+        assert sizes.min() > 0.5 * sizes.mean() and sizes.max() < 1.5 * sizes.mean()
