@@ -2,7 +2,7 @@
 
 Texts are lower-cased and every run of characters other than letters counts as one space. Trigram counts per language
 are added up over all labelled rows; the matrix of log-probabilities (languages x hash buckets) is shared with every
-task, which scores a document by summing the rows of its trigrams. A text that is null or has no letter is ``und`` with
+task, which scores documents batch by batch as a sparse matrix of trigram counts. Texts of any length are read whole. A text that is null or has no letter is ``und`` with
 score 0, as is every text when nothing was learned.
 """
 
@@ -10,18 +10,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campuspulse.llm.batches import by_bytes
 from campuspulse.llm.storage import table
 
 BUCKETS = 1 << 14
 UNKNOWN = "und"
-# Trigram codes are counted per language in steps of this many.
-COUNT_STEP = 1 << 20
+# Texts whose trigrams are counted or scored together, about; a longer text stands alone.
+BATCH_BYTES = 1 << 20
 
 
 @lru_cache(maxsize=1)
@@ -51,19 +53,12 @@ def count_trigrams(labelled: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        waiting: dict[str, list[np.ndarray]] = {}
-
-        def add(lang: str) -> None:
-            counts = np.bincount(np.concatenate(waiting.pop(lang)), minlength=BUCKETS)
-            totals[lang] = totals.get(lang, 0) + counts
-
-        for batch in batches:
+        for batch in chain.from_iterable(by_bytes(batch, 1, BATCH_BYTES) for batch in batches):
+            found: dict[str, list[np.ndarray]] = {}
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                waiting.setdefault(lang, []).append(trigrams(text))
-                if sum(map(len, waiting[lang][-1:])) > COUNT_STEP or len(waiting[lang]) >= 256:
-                    add(lang)
-        for lang in list(waiting):
-            add(lang)
+                found.setdefault(lang, []).append(trigrams(text))
+            for lang, grams in found.items():
+                totals[lang] = totals.get(lang, 0) + np.bincount(np.concatenate(grams), minlength=BUCKETS)
         for lang, counts in totals.items():
             used = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays(
@@ -86,30 +81,32 @@ def learn(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     return langs, np.log(matrix / matrix.sum(axis=0)).astype(np.float32)
 
 
+def scores(grams: list[np.ndarray], matrix: np.ndarray) -> np.ndarray:
+    """Log-probability of each text under each language: a sparse matrix of trigram counts times ``matrix``."""
+    text = np.repeat(np.arange(len(grams)), [len(own) for own in grams])
+    cells, times = np.unique(text * BUCKETS + np.concatenate(grams), return_counts=True)
+    text, bucket = np.divmod(cells, BUCKETS)
+    columns = [np.bincount(text, weights=times * column[bucket], minlength=len(grams)) for column in matrix.T]
+    return np.stack(columns, axis=1)
+
+
 def predict(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
     """(doc_id, lang_pred, score): the likeliest language and its posterior probability under equal priors."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def guess(text: str | None) -> tuple[str, float]:
-        langs, matrix = shared.value
-        grams = trigrams(text)
-        if not langs or not len(grams):
-            return UNKNOWN, 0.0
-        used, times = np.unique(grams, return_counts=True)
-        logs = times @ matrix[used].astype(np.float64)
-        best = int(logs.argmax())
-        return langs[best], float(1 / np.exp(logs - logs[best]).sum())
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [guess(text) for text in batch.column(1).to_pylist()]
+        langs, matrix = shared.value
+        for batch in chain.from_iterable(by_bytes(batch, 1, BATCH_BYTES) for batch in batches):
+            grams = [trigrams(text) for text in batch.column(1).to_pylist()]
+            known = np.array([bool(langs) and len(own) > 0 for own in grams])
+            best, score = np.zeros(len(grams), np.int64), np.zeros(len(grams))
+            if known.any():
+                logs = scores(grams, matrix)
+                best = logs.argmax(axis=1)
+                score = np.where(known, 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1), 0)
+            names = [langs[k] if use else UNKNOWN for k, use in zip(best, known, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array([lang for lang, _ in found], pa.string()),
-                    pa.array([score for _, score in found], pa.float64()),
-                ],
-                ["doc_id", "lang_pred", "score"],
+                [batch.column(0), pa.array(names, pa.string()), pa.array(score, pa.float64())], ["doc_id", "lang_pred", "score"]
             )
 
     rows = docs.select("doc_id", F.col("text").cast("string"))

@@ -11,18 +11,21 @@ Null and empty texts, and texts of white space, have no words and the fingerprin
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations, repeat
+from itertools import chain, combinations, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campuspulse.llm.batches import by_bytes
 from campuspulse.llm.components import connected_components
 from campuspulse.llm.storage import materialise, table
 
 # Shingle hashes whose bits are counted at a time.
 COUNT_STEP = 1 << 16
+# Texts that a task holds as words, about; a longer text is taken whole.
+BATCH_BYTES = 4 << 20
 
 
 def simhash(text: str | None, shingle_words: int) -> int:
@@ -48,7 +51,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """(doc_id, fingerprint long) for every row of ``docs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(by_bytes(batch, 1, BATCH_BYTES) for batch in batches):
             prints = [simhash(text, shingle_words) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(prints, pa.int64())], ["doc_id", "fingerprint"]
@@ -75,6 +78,16 @@ def segment_balls(max_bits: int, segments: int) -> list[tuple[int, int, list[int
     return balls
 
 
+def cheapest_segments(count: int, max_bits: int) -> int:
+    """Into how many segments to cut ``count`` fingerprints for the fewest lookups and matches together.
+
+    Fewer and longer segments take more lookups but have fewer matches by chance, whose number grows with the square of
+    the count. The links found are the same.
+    """
+    work = lambda segments: sum(len(masks) * (1 + count / 2**width) for _, width, masks in segment_balls(max_bits, segments))
+    return min(range(2, 9), key=work)
+
+
 def _lookups(segment: int, value: Column, masks: list[int]) -> Column:
     """Array of (segment, value, same): the values within the ball of ``masks`` around ``value``.
 
@@ -104,10 +117,15 @@ def close_pairs(prints: DataFrame, max_bits: int = 4, segments: int = 3) -> Data
 
 
 def near_copy_groups(
-    docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, segments: int = 3
+    docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, segments: int | None = None
 ) -> DataFrame:
-    """(doc_id, fingerprint long, component_id) per row: the smallest doc_id reachable over links, itself included."""
+    """(doc_id, fingerprint long, component_id) per row: the smallest doc_id reachable over links, itself included.
+
+    Fingerprints are cut into ``segments``, or as many as suit their number.
+    """
     marked = materialise(fingerprints(docs, shingle_words), "fingerprints")
+    if segments is None:
+        segments = cheapest_segments(marked.agg(F.approx_count_distinct("fingerprint")).first()[0], max_bits)
     first = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     members = connected_components(close_pairs(marked, max_bits, segments))
     named = first.join(members, first.fingerprint == members.node, "left").select(

@@ -218,3 +218,32 @@ def test_anchors_are_dealt_evenly_to_buckets():
     for keys in (np.sort(part.runs().anchor), repeated_words.Words([" ".join(words)], 35).anchors()[0]):
         sizes = np.diff(edges(keys, 16))
         assert sizes.min() > 0.5 * sizes.mean() and sizes.max() < 1.5 * sizes.mean()
+
+
+def test_language_scores_match_a_plain_sum():
+    langs = ["a", "b", "c"]
+    matrix = np.log(np.random.default_rng(1).dirichlet(np.ones(language.BUCKETS), 3).T + 1e-9)
+    grams = [language.trigrams(text) for text in TEXTS]
+    found = language.scores(grams, matrix)
+    for own, row in zip(grams, found, strict=True):
+        assert np.allclose(row, [sum(matrix[gram, k] for gram in own) for k in range(len(langs))])
+
+
+def test_fingerprints_match_a_plain_count():
+    import xxhash
+
+    for text in TEXTS:
+        words = [w for w in "".join(c.lower() if c.isascii() else c for c in text or "").encode().split()]
+        shingles = [b" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles]
+        bits = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert near_copies.simhash(text, 4) & (1 << 64) - 1 == bits
+
+
+def test_links_do_not_depend_on_the_number_of_segments(spark):
+    values = [random.getrandbits(63) for _ in range(20)]
+    values += [value ^ sum(1 << b for b in random.sample(range(63), 1 + i % 6)) for i, value in enumerate(values)]
+    prints = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    found = [{frozenset(r) for r in near_copies.close_pairs(prints, 4, n).collect()} for n in (2, 3, 5)]
+    assert found[0] == found[1] == found[2] and len(found[0]) >= 13
+    assert near_copies.cheapest_segments(10**5, 4) >= 3 and near_copies.cheapest_segments(10**9, 4) == 2
