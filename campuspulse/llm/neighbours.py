@@ -8,8 +8,8 @@ centroids are within a distance ratio of the last of these. A vector that is alo
 finds its neighbours in the lists around. Lists are dealt into blocks of bounded size, and so are the queries that read
 them.
 
-Scores are cosines of the original vectors in double precision; ties go to the smaller id. Vectors that are null or zero,
-hold null or non-finite components or differ in length from most others take no part. Of equal vectors in a block only
+Scores are cosines of the original vectors in double precision; ties go to the smaller id. Vectors that are null or zero or
+hold null or non-finite components take no part; shorter ones count as if they ended in zeros. Of equal vectors in a block only
 those with the smallest ids can be among the nearest, so copies add no work.
 """
 
@@ -36,7 +36,7 @@ READ_BEAM = 512
 # A vector joins lists whose centroid is at most so many times as far as the nearest, and a query reads lists whose
 # centroid is at most so many times as far as the nearest ones that hold enough vectors.
 JOIN_RATIO = 1.05
-READ_RATIO = 1.35
+READ_RATIO = 1.5
 BLOCK_ROWS = 20_000
 BLOCK_QUERIES = 2_000
 
@@ -156,8 +156,10 @@ def usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     good = rows.select("vec_id", F.col("embedding").alias("vector")).filter("vec_id IS NOT NULL AND size(vector) > 0")
     good = good.filter(finite & F.exists("vector", lambda x: x != 0))
-    usual = good.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return good.filter(F.size("vector") == (usual.length if usual else 0))
+    longest = good.agg(F.max(F.size("vector"))).first()[0] or 0
+    kind = good.schema["vector"].dataType.elementType
+    zeros = F.array_repeat(F.lit(0).cast(kind), longest - F.size("vector"))
+    return good.withColumn("vector", F.when(F.size("vector") < longest, F.concat("vector", zeros)).otherwise(F.col("vector")))
 
 
 def _nearest(queries: pa.Table, stored: pa.Table, k: int) -> pa.Table:

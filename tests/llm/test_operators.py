@@ -197,11 +197,18 @@ def test_vectors_apart_from_dense_groups_have_all_their_neighbours(spark):
     assert Counter(r.query_id for r in found) == dict.fromkeys(range(len(topics), len(points)), 5)
     unit = neighbours.unit(points.astype(np.float64))
     near = {q: [int(i) for i in np.argsort(-(unit @ unit[q]), kind="stable") if i != q][:5] for q in range(len(topics), len(points))}
-    assert sum(r.vec_id in near[r.query_id] for r in found) >= 0.8 * len(found)
+    assert sum(r.vec_id in near[r.query_id] for r in found) >= 0.9 * len(found)
     few = neighbours.nearest(table.filter("vec_id % 800 = 0"), table.filter("vec_id = 0")).collect()
     assert sorted(r.vec_id for r in few) == [800, 1600, 2400]
 
 
+def test_vectors_of_other_lengths_count_as_if_they_ended_in_zeros(spark):
+    rows = [(0, [1.0, 0.0, 0.0]), (1, [2.0]), (2, [1.0, 1.0]), (3, [0.0, 0.0, 1.0]), (4, []), (5, [1.0, 0.1, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, table.filter("vec_id = 0")).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, 5, 2, 3]
+
+
 def test_fixity_audit_finds_exactly_the_damage(spark):
     # The damage is made up for the test.
     ours = [("a", i * 100, f"u{i}", f"text {i}") for i in range(60)] + [("b", 0, "u", None)]
