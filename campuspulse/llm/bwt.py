@@ -7,35 +7,58 @@ import numpy as np
 
 # Bytes that fit into one sort key.
 KEY = 8
+# Two ranks and a place of so many bits fit into a sort key.
+PLACE_BITS = 21
 
 
-def _numbered(key: np.ndarray) -> np.ndarray:
-    """The rank of each key among the distinct ones."""
-    order = np.argsort(key, kind="stable").astype(np.int32)
-    key = key[order]
-    new = np.empty(len(key), bool)
-    new[:1], new[1:] = False, key[1:] != key[:-1]
-    del key
+def _numbered(order: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """The rank of each place, given the places in order and where a higher rank begins."""
     rank = np.empty(len(order), np.int32)
     rank[order] = np.cumsum(new, dtype=np.int32)
     return rank
 
 
-def _suffix_ranks(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ranks of all rotations of ``text`` by their first eight bytes, and by ``length`` or more, by prefix doubling."""
+def _changes(ordered: np.ndarray) -> np.ndarray:
+    return np.concatenate([[False], ordered[1:] != ordered[:-1]])
+
+
+def _sorted_pairs(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in order of ``high`` and then ``low``, equal ones as they stand, and where the pair changes."""
+    if len(high) > 1 << PLACE_BITS:
+        order = np.lexsort((low, high))
+        return order.astype(np.int32), _changes(high[order]) | _changes(low[order])
+    # Sorting numbers that hold the place themselves is much faster than sorting places.
+    bits = np.uint64(PLACE_BITS)
+    key = high.astype(np.uint64)
+    key <<= bits
+    key |= low.astype(np.uint64)
+    key <<= bits
+    key |= np.arange(len(high), dtype=np.uint64)
+    key.sort()
+    order = (key & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int32)
+    key >>= bits
+    return order, _changes(key)
+
+
+def _suffixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ranks of all rotations of ``text`` by their first eight bytes, and their order by ``length`` bytes or more.
+
+    Rotations that agree so far stand in order of their places. The bytes looked at double in each step.
+    """
     key = np.zeros(len(text), np.uint64)
     for k in range(KEY):
         key <<= np.uint64(8)
         key |= np.roll(text, -k)
-    rank = short = _numbered(key)
+    order = np.argsort(key)
+    rank = short = _numbered(order, _changes(key[order]))
+    del key
     size = KEY
-    while size < length:
-        key = rank.astype(np.int64)
-        key *= len(text)
-        key += np.roll(rank, -size)
-        rank = _numbered(key)
+    while True:
+        order, new = _sorted_pairs(rank, np.roll(rank, -size))
         size *= 2
-    return short, rank
+        if size >= length:
+            return short, order
+        rank = _numbered(order, new)
 
 
 def equal_substrings(text: np.ndarray, length: int) -> np.ndarray:
@@ -50,9 +73,7 @@ def equal_substrings(text: np.ndarray, length: int) -> np.ndarray:
     n = len(text)
     if not n:
         return np.empty(0, np.int32)
-    short, rank = _suffix_ranks(text, length)
-    order = np.argsort(rank, kind="stable").astype(np.int32)
-    del rank
+    short, order = _suffixes(text, length)
     last = text[order - 1]
     # Backward step: the k-th occurrence of a byte in the transform is the k-th suffix that begins with it.
     by_byte = np.argsort(last, kind="stable").astype(np.int32)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from campuspulse.llm import byte_bpe, contamination, fixity, language, near_copies, neighbours, personal_data, quality
+from campuspulse.llm import bwt, byte_bpe, contamination, fixity, language, near_copies, neighbours, personal_data, quality
 from campuspulse.llm import repeated_bytes, repeated_words
 from campuspulse.llm.components import connected_components
 from campuspulse.llm.exchange import edges
@@ -254,3 +254,14 @@ def test_links_do_not_depend_on_the_number_of_segments(spark):
     found = [{frozenset(r) for r in near_copies.close_pairs(prints, 4, n).collect()} for n in (2, 3, 5)]
     assert found[0] == found[1] == found[2] and len(found[0]) >= 13
     assert near_copies.cheapest_segments(10**5, 4) >= 3 and near_copies.cheapest_segments(10**9, 4) == 2
+
+
+@pytest.mark.parametrize("place_bits", [21, 4])
+def test_classes_of_equal_substrings(monkeypatch, place_bits):
+    monkeypatch.setattr(bwt, "PLACE_BITS", place_bits)
+    for text in [b"ab" * 40, b"a" * 70, PASSAGE.encode() * 3, bytes(random.choices(b"abc", k=500)), b"x"]:
+        for length in (8, 11, 50):
+            classes = bwt.equal_substrings(np.frombuffer(text, np.uint8), length)
+            strings = [(text * 60)[i : i + length] for i in range(len(text))]
+            pairs = set(zip(strings, classes.tolist(), strict=True))
+            assert len(pairs) == len(set(strings)) == len(set(classes.tolist()))
