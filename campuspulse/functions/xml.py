@@ -89,6 +89,30 @@ def survey_prompts(xml: pd.Series) -> pd.Series:
     return pd.Series([count(text) for text in xml], dtype=object)
 
 
+OFFERED = T.ArrayType(
+    T.StructType([T.StructField(name, T.StringType()) for name in ("survey_id", "prompt_id", "option_key", "label")])
+)
+
+
+@F.pandas_udf(OFFERED)
+def choice_options(xml: pd.Series) -> pd.Series:
+    """The options of every choice prompt anywhere in a survey, in order; null when the text is not well-formed."""
+
+    def offered(text: str | None) -> list[dict] | None:
+        root = parse(text)
+        if root is None:
+            return None
+        return [
+            {"survey_id": s.findtext("id"), "prompt_id": p.findtext("id"), "option_key": o.findtext("key"), "label": o.findtext("label")}
+            for s in _surveys(root)
+            for p in s.iter("prompt")
+            if _type(p) in CHOICE_TYPES
+            for o in p.findall("properties/property")
+        ]
+
+    return pd.Series([offered(text) for text in xml], dtype=object)
+
+
 def fact(name: str, xml: str = "xml") -> Column:
     """One field of ``definition_facts``."""
     return definition_facts(xml)[name]

@@ -121,14 +121,17 @@ UNANSWERED = ("SKIPPED", "NOT_DISPLAYED")
 def campaign_completion(t: Tables) -> DataFrame:
     """Per campaign with responses: prompts in its definition (direct prompts of contentList; NULL when the XML is
     not well-formed), responses, answered prompts per response (mean, half up to one decimal) and complete
-    responses (every prompt of the survey that was taken is answered). Surveys abandoned half way show up as a low share of complete
-    responses. Answers and responses count once per id; SKIPPED and NOT_DISPLAYED are not answers."""
+    responses: every prompt of the survey that was taken is answered, or was not displayed because of earlier answers.
+    Surveys abandoned half way show up as a low share of complete responses. Answers and responses count once per id;
+    SKIPPED and NOT_DISPLAYED are not answers."""
     responses = t.responses("campaign_id", "survey_id").withColumnRenamed("id", "survey_response_id")
     answered = (
         t.answers("survey_response_id", "prompt_id", "response")
-        .filter(~F.col("response").isin(list(UNANSWERED)))
+        .filter("response <> 'SKIPPED'")
+        .groupBy("survey_response_id", "prompt_id")
+        .agg(F.bool_or(~F.col("response").isin(list(UNANSWERED))).alias("answered"))
         .groupBy("survey_response_id")
-        .agg(F.count_distinct("prompt_id").alias("answered"))
+        .agg(F.count_if("answered").alias("answered"), F.count(F.lit(1)).alias("settled"))
     )
     surveys = t.campaign.select(F.col("id").alias("campaign_id"), survey_prompts("xml").alias("surveys"))
     prompts = surveys.select(
@@ -144,7 +147,7 @@ def campaign_completion(t: Tables) -> DataFrame:
         F.first("prompts").alias("prompts"),
         F.count(F.lit(1)).alias("responses"),
         F.sum(n_answered).alias("_answered"),
-        F.count_if(needed.isNotNull() & (n_answered >= needed)).alias("complete_responses"),
+        F.count_if(needed.isNotNull() & (F.coalesce("settled", F.lit(0)) >= needed)).alias("complete_responses"),
     )
     return per_campaign.select(
         "campaign_id",

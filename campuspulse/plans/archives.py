@@ -1,4 +1,4 @@
-"""Zip archives packed from rows: files are written piece by piece as the rows arrive, whatever their size."""
+"""Text files and zip archives from rows: files are written piece by piece as the rows arrive, whatever their size."""
 
 from __future__ import annotations
 
@@ -8,10 +8,14 @@ from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 _ZIP_TIME = (1980, 1, 1, 0, 0, 0)
 LISTING = "archive string, member string, size long"
+# Text that a task gathers into one piece, about.
+PIECE_BYTES = 4 << 20
+PIECE = "file string, part int, number int, content binary"
 
 
 def _entry(name: str) -> zipfile.ZipInfo:
@@ -73,3 +77,52 @@ def pack(pieces: DataFrame, folder: str) -> DataFrame:
     """
     ordered = pieces.repartition("archive").sortWithinPartitions("archive", "member", "file", "place")
     return ordered.select("archive", "member", "file", "content").mapInArrow(_packer(folder), LISTING)
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the lines of each file, which come in order, into numbered pieces; null lines add nothing."""
+    part = TaskContext.get().partitionId()
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+    for number, (file, lines) in enumerate(_pieces(rows)):
+        columns = [pa.array([file]), pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([lines], pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["file", "part", "number", "content"])
+
+
+def _pieces(rows: Iterator[tuple[str, str | None]]) -> Iterator[tuple[str, bytes]]:
+    for file, lines in groupby(rows, key=itemgetter(0)):
+        held, size = [], 0
+        for _, line in lines:
+            if line is not None:
+                held.append(f"{line}\n".encode())
+                size += len(held[-1])
+            if size >= PIECE_BYTES:
+                yield file, b"".join(held)
+                held, size = [], 0
+        yield file, b"".join(held)
+
+
+def _writer(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs as pafs
+
+        filesystem, base = pafs.FileSystem.from_uri(folder)
+        filesystem.create_dir(base, recursive=True)
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        for file, pieces in groupby(rows, key=itemgetter(0)):
+            with filesystem.open_output_stream(f"{base}/{file}") as out:
+                size = sum(out.write(content) for _, content in pieces)
+            yield pa.RecordBatch.from_arrays([pa.array([file]), pa.array([size], pa.int64())], ["file", "size"])
+
+    return write
+
+
+def write_texts(lines: DataFrame, folder: str, *order: str) -> DataFrame:
+    """Write one text file per ``file`` into ``folder``, its ``line`` values by ``order``, and return (file, size).
+
+    A null line adds nothing, but its file is written even if it stays empty. All lines are sorted in ranges, so many tasks
+    work on a large file; one task then only joins the finished pieces. Equal rows give equal bytes.
+    """
+    sorted_lines = lines.repartitionByRange("file", *order).sortWithinPartitions("file", *order).select("file", "line")
+    pieces = sorted_lines.mapInArrow(_gather, PIECE)
+    ordered = pieces.repartition("file").sortWithinPartitions("file", "part", "number").select("file", "content")
+    return ordered.mapInArrow(_writer(folder), "file string, size long")

@@ -31,7 +31,7 @@ rows AS (
     LEFT JOIN act ON act.class_id = c.id AND act.campaign_id = l.campaign_id
     LEFT JOIN enrol e ON e.class_id = c.id
 )
-SELECT CAST(row_number() OVER (ORDER BY lower(urn), class_id, campaign_name NULLS FIRST, campaign_id NULLS FIRST) AS INTEGER) AS item,
+SELECT CAST(row_number() OVER (ORDER BY lower(urn), campaign_name NULLS FIRST, campaign_id NULLS FIRST, class_id) AS INTEGER) AS item,
        class,
        CASE WHEN campaign_name IS NULL THEN NULL
             WHEN strpos(campaign_name, ' ') = 0 THEN campaign_name

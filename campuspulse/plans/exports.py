@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from campuspulse.functions.text import file_key
-from campuspulse.plans.archives import pack
-from campuspulse.plans.output import write_grouped, write_table
+from campuspulse.functions.text import csv_line, file_key
+from campuspulse.plans.archives import pack, write_texts
+from campuspulse.plans.output import write_table
 from campuspulse.plans.recovery import campaign_photos
 from campuspulse.session import work_folder
 from campuspulse.sources.tables import Tables
@@ -44,27 +44,29 @@ def response_rows(t: Tables) -> DataFrame:
     )
 
 
-def write_response_csv(rows: DataFrame, path: str) -> None:
-    """One CSV file per campaign key (in folder ``file_key=<key>``), rows in response order. Quotes are doubled,
-    spaces kept, and every field holding a separator, quote or line break is quoted."""
-    write_grouped(
-        rows,
-        path,
-        ("file_key",),
-        fmt="csv",
-        sort_cols=("survey_response_id", "prompt_id"),
-        options={
-            "header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False,
-            "ignoreTrailingWhiteSpace": False, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-        },
-    )
+def write_response_csv(rows: DataFrame, keys: DataFrame, folder: str) -> DataFrame:
+    """Write '<file_key>.csv' for every key of ``keys``, with a header and the key's rows in response order.
+
+    Quotes are doubled, spaces kept, and every field holding a separator, quote or line break is quoted. Returns
+    (file, size)."""
+    named = lambda df: df.withColumn("file", F.concat("file_key", F.lit(".csv")))
+    values = [F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS") if c == "upload_timestamp" else F.col(c) for c in EXPORT_COLUMNS[1:]]
+    order = ("survey_response_id", "prompt_id", "line")
+    lines = named(rows).select("file", *order[:-1], csv_line(*values).alias("line"))
+    header = named(keys.select("file_key").distinct()).select("file", F.lit(",".join(EXPORT_COLUMNS[1:])).alias("line"))
+    return write_texts(lines.unionByName(header, allowMissingColumns=True), folder, *order)
+
+
+def campaign_keys(t: Tables) -> DataFrame:
+    """The file key of every campaign."""
+    return t.campaign.select(file_key(F.col("urn")).alias("file_key")).distinct()
 
 
 def response_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Answer rows written once as a table, then as one CSV folder per campaign key; returns the rows."""
+    """Answer rows written once as a table, then as one CSV file per campaign key; returns the rows."""
     folder = work_folder(spark, "response_export", out)
     rows = write_table(response_rows(Tables(spark, root)).select(*EXPORT_COLUMNS), f"{folder}/rows")
-    write_response_csv(rows, f"{folder}/csv")
+    write_table(write_response_csv(rows, rows, f"{folder}/csv"), f"{folder}/files")
     return rows
 
 
@@ -117,12 +119,16 @@ def campaign_export(spark: SparkSession, root: str, out: str | None = None) -> D
     t = Tables(spark, root)
     folder = work_folder(spark, "campaign_export", out)
     rows = write_table(response_rows(t).select(*EXPORT_COLUMNS), f"{folder}/rows")
-    write_response_csv(rows, f"{folder}/csv")
+    keys = write_table(campaign_keys(t), f"{folder}/keys")
+    write_table(write_response_csv(rows, keys, f"{folder}/csv"), f"{folder}/files")
     taken = (F.col("prompt_type") == "photo") & ~F.col("response").isin("SKIPPED", "NOT_DISPLAYED")
     named = rows.filter(taken).select("file_key", F.col("response").alias("uuid")).distinct()
     photos = named.join(stored_images(t), "uuid", "left").select(
         F.concat("file_key", F.lit("_photos.zip")).alias("archive"), F.concat("uuid", F.lit(".jpg")).alias("member"), "content"
     )
+    # Every key gets an archive, even an empty one.
+    every = keys.select(F.concat("file_key", F.lit("_photos.zip")).alias("archive"), F.lit("").alias("member"), F.lit(None).cast("binary").alias("content"))
+    photos = photos.unionByName(every)
     packed = write_table(pack(as_members(photos), f"{folder}/zips"), f"{folder}/packed")
     per_key = packed.groupBy(F.regexp_replace("archive", "_photos[.]zip$", "").alias("file_key")).agg(
         F.count("*").alias("photos"), F.sum("size").alias("photo_bytes")

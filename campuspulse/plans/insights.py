@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import secrets
+from collections.abc import Callable
+from hashlib import sha256
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campuspulse.functions.json import STRICT, is_json
 from campuspulse.operators.filters import student_members
 from campuspulse.sources.tables import Tables
 
@@ -31,9 +35,9 @@ def client_mix(spark: SparkSession, root: str) -> DataFrame:
 def request_failures(spark: SparkSession, root: str) -> DataFrame:
     """Failed requests and their devices per UTC day, path and error code; a failure without codes has the code null.
     Responses that are not valid JSON are no failures."""
-    logged = Tables(spark, root).audit.select("received_millis", "uri", "device_id", F.from_json("response", REQUEST_RESULT).alias("r"))
+    logged = Tables(spark, root).audit.select("received_millis", "uri", "device_id", "response", F.from_json("response", REQUEST_RESULT, STRICT).alias("r"))
     codes = F.array_distinct(F.filter(F.transform("r.errors", lambda e: e.code), lambda c: c.isNotNull()))
-    failed = logged.filter("r.result = 'failure'").withColumn("codes", F.coalesce(codes, F.array().cast("array<string>")))
+    failed = logged.filter((F.col("r.result") == "failure") & is_json("response")).withColumn("codes", F.coalesce(codes, F.array().cast("array<string>")))
     return (
         failed.select(_utc_date("received_millis").alias("day"), "uri", "device_id", F.explode_outer("codes").alias("code"))
         .groupBy("day", "uri", "code")
@@ -97,6 +101,20 @@ def photo_coverage(spark: SparkSession, root: str) -> DataFrame:
     return classes.join(counted, "class_id").select("class_id", "class", "with_image", "without_image", "users_without")
 
 
+def _pseudonyms(spark: SparkSession, secret: str) -> Callable[[str], Column]:
+    """A column function from ids to pseudonyms.
+
+    The secret reaches the tasks as a broadcast value, so neither the query plan nor the event log holds it.
+    """
+    shared = spark.sparkContext.broadcast(secret)
+
+    @F.pandas_udf("string")
+    def pseudonym(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda own: sha256(f"{shared.value}:{own}".encode()).hexdigest())
+
+    return pseudonym
+
+
 def research_extract(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
     """Shared answers of shared campaigns under pseudonyms, without photos and free text.
 
@@ -111,12 +129,12 @@ def research_extract(spark: SparkSession, root: str, secret: str | None = None)
         .filter("privacy_state_id = 1")
         .join(shared, "campaign_id", "left_semi")
         .withColumnRenamed("id", "survey_response_id")
+        .withColumn("participant", _pseudonyms(spark, secret)("user_id"))
     )
     answers = t.prompt_response.filter(~F.col("prompt_type").isin("photo", "text"))
     answers = answers.select("id", "survey_response_id", "prompt_id", "prompt_type", "response").dropDuplicates(["id"])
-    participant = F.sha2(F.concat_ws(":", F.lit(secret), F.col("user_id").cast("string")), 256)
     return answers.join(responses, "survey_response_id").select(
-        participant.alias("participant"),
+        "participant",
         "campaign_id",
         "survey_id",
         "prompt_id",

@@ -46,21 +46,3 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hadoop_path):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory())
-
-
-def write_grouped(
-    df: DataFrame,
-    path: str,
-    group_cols: tuple[str, ...],
-    fmt: str = "text",
-    sort_cols: tuple[str, ...] = (),
-    options: dict | None = None,
-    drop_after_sort: tuple[str, ...] = (),
-) -> None:
-    """Write exactly one file per group (``partitionBy(group_cols)``) to a new folder, rows in order of ``sort_cols``.
-
-    A group is sorted, with spilling, and streamed to its file by one task, so its size is not bound by memory.
-    """
-    ordered = df.repartition(*group_cols).sortWithinPartitions(*group_cols, *sort_cols).drop(*drop_after_sort)
-    writer = ordered.write.mode("errorifexists").partitionBy(*group_cols).options(**(options or {}))
-    writer.format(fmt).save(path)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from campuspulse.operators.filters import first_rows_after, rows_after
 from campuspulse.operators.joins import attach_one_row
-from campuspulse.plans.output import path_exists, write_grouped, write_once, write_table
+from campuspulse.plans.archives import write_texts
+from campuspulse.plans.output import path_exists, write_once, write_table
 from campuspulse.session import checkpoint_root, work_folder
 from campuspulse.sources import dumps
 from campuspulse.sources.schemas import SCHEMAS
@@ -72,9 +73,8 @@ def campaign_dump_lines(t: Tables, campaign_ids: Sequence[int]) -> DataFrame:
     ids = list(campaign_ids)
     campaigns = t.campaign.filter(F.col("id").isin(ids))
     responses = t.survey_response.filter(F.col("campaign_id").isin(ids)).dropDuplicates(["id"])
-    answers = t.answers().join(
-        responses.select(F.col("id").alias("survey_response_id"), "campaign_id"), "survey_response_id", "inner"
-    )
+    owners = responses.select(F.col("id").alias("survey_response_id"), "campaign_id")
+    answers = t.prompt_response.join(owners, "survey_response_id", "inner").dropDuplicates(["id"])
     photos = campaign_photos(t, ids)
     parts = [
         ("campaign", campaigns.withColumn("campaign_id", F.col("id")), "campaign"),
@@ -260,6 +260,7 @@ def as_table_rows(appended: DataFrame, name: str, fk: str | None = None) -> Data
 # -- entry points taking (spark, root) -------------------------------------------------------------------------------
 
 CHOSEN_CAMPAIGNS = (1, 2, 3)
+CAMPAIGN_DUMPS = ("campaign", "survey_response", "prompt_response", "url_based_resource")
 
 
 def campaign_answers_job(spark: SparkSession, root: str) -> DataFrame:
@@ -273,18 +274,16 @@ def campaign_photos_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def campaign_dump(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Dump campaigns 1-3 (row, responses, answers, photo resources) as text, one file per campaign and dump; returns
-    the written lines."""
+    """Dump campaigns 1-3 as text and return the written lines.
+
+    Each campaign has four files '<id>.<dump>.txt': its row, responses, answers and photo resources, empty ones too."""
     lines = campaign_dump_lines(Tables(spark, root), CHOSEN_CAMPAIGNS)
     folder = work_folder(spark, "campaign_dump", out)
     table = write_table(lines, f"{folder}/lines")
-    write_grouped(
-        table.withColumnRenamed("line", "value"),
-        f"{folder}/dumps",
-        ("campaign_id", "dump"),
-        sort_cols=("record_id",),
-        drop_after_sort=("record_id",),
-    )
+    name = lambda: F.concat_ws(".", "campaign_id", "dump", F.lit("txt")).alias("file")
+    every = spark.createDataFrame([(i, dump) for i in CHOSEN_CAMPAIGNS for dump in CAMPAIGN_DUMPS], "campaign_id long, dump string")
+    files = table.select(name(), "record_id", "line").unionByName(every.select(name()), allowMissingColumns=True)
+    write_table(write_texts(files, f"{folder}/dumps", "record_id", "line"), f"{folder}/files")
     return table
 
 

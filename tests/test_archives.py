@@ -5,7 +5,9 @@ import io
 import os
 import zipfile
 
-from campuspulse.plans import exports, recovery, retention
+from campuspulse.plans import archives, exports, recovery, retention
+from campuspulse.sources import dumps
+from campuspulse.sources.schemas import SCHEMAS
 from campuspulse.sources.tables import Tables
 from tests.tables import write_tables
 
@@ -52,8 +54,31 @@ def test_photo_export_packs_the_images_that_exist(spark, tmp_path):
 def test_campaign_export_counts_answers_and_images(spark, tmp_path):
     rows = exports.campaign_export(spark, _tables(spark, tmp_path), out=str(tmp_path / "out")).collect()
     assert [tuple(r) for r in rows] == [("urn_campaign_a", 2, 1, 7, 1)]
-    written = [name for name in os.listdir(tmp_path / "out/csv/file_key=urn_campaign_a") if name.endswith(".csv")]
-    assert len(written) == 1
+    written = (tmp_path / "out/csv/urn_campaign_a.csv").read_text().splitlines()
+    assert written[0].startswith("survey_response_id,") and [line[0] for line in written[1:]] == ["1", "2"]
+
+
+def test_every_campaign_gets_its_files(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    keys = {r.file_key for r in exports.campaign_export(spark, root, out=f"{tmp_path}/export").collect()}
+    assert set(os.listdir(tmp_path / "export/csv")) == {f"{key}.csv" for key in keys}
+    assert set(os.listdir(tmp_path / "export/zips")) == {f"{key}_photos.zip" for key in keys}
+    assert all(zipfile.is_zipfile(tmp_path / "export/zips" / f"{key}_photos.zip") for key in keys)
+    lines = recovery.campaign_dump(spark, root, out=f"{tmp_path}/dump").collect()
+    files = {(i, dump): (tmp_path / f"dump/dumps/{i}.{dump}.txt").read_text() for i in (1, 2, 3) for dump in recovery.CAMPAIGN_DUMPS}
+    assert len(os.listdir(tmp_path / "dump/dumps")) == 12
+    for (i, dump), text in files.items():
+        own = sorted((r.record_id, r.line) for r in lines if (r.campaign_id, r.dump) == (i, dump))
+        assert text == "".join(f"{line}\n" for _, line in own)
+        back = dumps.dump_read(spark, f"{tmp_path}/dump/dumps/{i}.{dump}.txt", SCHEMAS[dump])
+        assert sorted(r.id for r in back.collect()) == [record for record, _ in own]
+
+
+def test_one_file_is_written_by_many_tasks(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("'a.txt' AS file", "id AS place", "concat('line ', id) AS line")
+    written = archives.write_texts(rows.repartition(7), f"file://{tmp_path}/out", "place").collect()
+    text = "".join(f"line {i}\n" for i in range(20_000))
+    assert [tuple(r) for r in written] == [("a.txt", len(text))] and (tmp_path / "out/a.txt").read_text() == text
 
 
 def test_campaign_archive_holds_definition_responses_and_photos(spark, tmp_path):

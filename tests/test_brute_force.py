@@ -153,19 +153,21 @@ def test_campaign_completion(spark, data_dir):
             s.findtext("id"): len(s.findall("contentList/prompt")) for s in root.findall("surveys/survey")
         }
     responses = {r.id: (r.campaign_id, r.survey_id) for r in t.survey_response.collect()}
-    answered = {}
+    answered, settled = {}, {}
     for a in t.prompt_response.dropDuplicates(["id"]).collect():
         if a.response not in ("SKIPPED", "NOT_DISPLAYED"):
             answered.setdefault(a.survey_response_id, set()).add(a.prompt_id)
+        if a.response != "SKIPPED":
+            settled.setdefault(a.survey_response_id, set()).add(a.prompt_id)
     per_campaign = {}
     for rid, (cid, survey) in responses.items():
-        per_campaign.setdefault(cid, []).append((len(answered.get(rid, ())), survey))
+        per_campaign.setdefault(cid, []).append((len(answered.get(rid, ())), len(settled.get(rid, ())), survey))
     assert set(got) == set(per_campaign)
     for cid, counts in per_campaign.items():
         r = got[cid]
         n = prompts.get(cid)
-        mean = (Decimal(sum(c for c, _ in counts)) / len(counts)).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)
+        mean = (Decimal(sum(c for c, _, _ in counts)) / len(counts)).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)
         assert (r.prompts, r.responses, r.answered_per_response) == (
             None if n is None else sum(n.values()), len(counts), mean
         )
-        assert r.complete_responses == sum(1 for c, survey in counts if n and survey in n and c >= n[survey])
+        assert r.complete_responses == sum(1 for _, done, survey in counts if n and survey in n and done >= n[survey])

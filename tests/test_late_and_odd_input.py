@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from campuspulse.operators.definitions import classify_definitions, photo_campaigns
 from campuspulse.plans import checks, insights, sync
-from campuspulse.plans.reports import deployment_reports
+from campuspulse.plans.reports import _campaign_order, class_campaign_rows, deployment_reports
 from campuspulse.sources.schemas import SCHEMAS
 from campuspulse.sources.tables import Tables
 from campuspulse.streaming import jobs
+from tests.tables import write_tables
 
 
 def test_response_uploaded_long_after_the_others_still_counts(spark, data_dir, tmp_path):
@@ -79,3 +80,23 @@ def test_research_extract_keeps_users_apart_under_one_secret(spark, data_dir):
     assert sorted(map(str, first)) == sorted(map(str, again))
     assert not {r.participant for r in first} & {r.participant for r in other}
     assert not {r.prompt_type for r in first} & {"photo", "text"}
+    plan = insights.research_extract(spark, root, "made-up secret")._jdf.queryExecution().toString()
+    assert "made-up" not in plan
+
+
+def test_only_whole_json_texts_are_failed_requests(spark):
+    failed = '{"result":"failure","errors":[{"code":"0200"}]}'
+    logged = [failed, f" {failed}\n", f"{failed} x", f"{failed}{failed}", f"{failed}],[1", failed.replace('"', "'"), "failure", None]
+    root = write_tables(spark, {"audit": [{"id": i, "uri": "/a", "received_millis": 0, "response": r} for i, r in enumerate(logged)]})
+    assert [(r.code, r.requests) for r in insights.request_failures(spark, root).collect()] == [("0200", 2)]
+
+
+def test_campaigns_of_urns_that_differ_in_case_are_ordered_by_name(spark):
+    names = {1: ("urn:class:A", "b"), 2: ("urn:class:a", "a")}
+    root = write_tables(spark, {
+        "school_class": [{"id": i, "urn": urn, "name": f"class {i}"} for i, (urn, _) in names.items()],
+        "campaign": [{"id": i, "urn": f"urn:{i}", "name": name} for i, (_, name) in names.items()],
+        "campaign_class": [{"id": i, "campaign_id": i, "class_id": i} for i in names],
+    })
+    rows = class_campaign_rows(Tables(spark, root), Tables(spark, root).school_class)
+    assert [r.campaign_name for r in rows.orderBy(*_campaign_order()).collect()] == ["a", "b"]
