@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -25,17 +28,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def publish(spark: SparkSession, path: str, write: Callable[[str], object]) -> None:
+    """Let ``write`` fill a new folder and make it ``path`` by one rename, unless ``path`` is there already.
+
+    Whatever stops a run, ``path`` is absent or complete, with all of the tables that belong together. A rerun then repeats
+    no rows and loses none. Unfinished folders have hidden names, which Spark's readers pass over.
+    """
+    if path_exists(spark, path):
+        return
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    attempt = f"{parent}/.{name}-{uuid.uuid4().hex}"
+    write(attempt)
+    jvm = spark.sparkContext._jvm
+    source, target = (jvm.org.apache.hadoop.fs.Path(p) for p in (attempt, path))
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    # Another run may have been faster; its result is as good.
+    if not fs.exists(target) and not fs.rename(source, target):
+        raise OSError(f"could not publish {path}")
+
+
 def write_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` unless a committed copy (a ``_SUCCESS`` marker) is already there, then read it back. A rerun
-    after a failure therefore neither repeats nor duplicates a completed write. Files become visible only when a
-    write job commits, so an attempt that failed left nothing behind and appending to the folder deletes nothing."""
-    spark = df.sparkSession
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    return spark.read.parquet(path)
+    """Write ``df`` as ``path`` unless that is there already, then read it back."""
+
+    def write(folder: str) -> None:
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(folder)
+
+    publish(df.sparkSession, path, write)
+    return df.sparkSession.read.parquet(path)
 
 
 def list_subfolders(spark: SparkSession, path: str) -> list[str]:

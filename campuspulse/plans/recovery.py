@@ -8,6 +8,7 @@ ordered; parents are shifted by one offset and every child's foreign key moves w
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from campuspulse.operators.filters import first_rows_after, rows_after
 from campuspulse.operators.joins import attach_one_row
 from campuspulse.plans.archives import write_texts
-from campuspulse.plans.output import path_exists, write_once, write_table
+from campuspulse.plans.output import path_exists, publish, write_table
 from campuspulse.session import checkpoint_root, work_folder
 from campuspulse.sources import dumps
 from campuspulse.sources.schemas import SCHEMAS
@@ -350,21 +351,32 @@ def restore_observer(targets: dict[str, DataFrame], dumped: dict[str, DataFrame]
 
 
 FOREIGN_KEYS = {"prompt_response": "survey_response_id", "audit_parameter": "audit_id", "audit_extra": "audit_id"}
-APPEND_ORDER = (
-    "survey_response", "prompt_response", "url_based_resource", "audit", "audit_parameter", "audit_extra",
-    "observer_stream_data",
-)
+
+
+def _write_versions(targets: dict[str, DataFrame], appended: dict[str, DataFrame], folder: str) -> None:
+    """Write a new version of each appended table, its target's rows and the appended ones, as ``<folder>/<table>``."""
+    for name, rows in appended.items():
+        write_table(targets[name].unionByName(as_table_rows(rows, name, FOREIGN_KEYS.get(name))), f"{folder}/{name}")
 
 
 def append_restored(targets: dict[str, DataFrame], appended: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
-    """Write a new version of each table, its target's rows and the appended ones, under ``<out>/<table>``, parents
-    before children, each table once (a rerun after a failure keeps what was committed). Returns the new versions."""
-    written = {}
-    for name in APPEND_ORDER:
-        if name in appended:
-            rows = as_table_rows(appended[name], name, FOREIGN_KEYS.get(name))
-            written[name] = write_once(targets[name].unionByName(rows), f"{out}/{name}")
-    return written
+    """New versions of the appended tables under ``out``, which appear together or not at all; a rerun keeps them."""
+    spark = next(iter(targets.values())).sparkSession
+    publish(spark, out, lambda folder: _write_versions(targets, appended, folder))
+    return {name: spark.read.schema(SCHEMAS[name]).parquet(f"{out}/{name}") for name in appended}
+
+
+def appended_ids(targets: dict[str, DataFrame], appended: dict[str, DataFrame]) -> list[tuple[str, int, int]]:
+    """(table, rows added, greatest id afterwards) per table. Appended ids must be distinct and above the target's."""
+    out = []
+    for name in RECOVERY_TABLES:
+        ids = appended[name].groupBy("new_id").count()
+        new = ids.agg(F.sum("count").alias("rows"), F.max("count").alias("copies"), F.min("new_id").alias("least"), F.max("new_id").alias("most"))
+        row = attach_one_row(new, _max_id(targets[name], "before")).first()
+        if row.rows and (row.copies > 1 or row.least <= row.before):
+            raise ValueError(f"appended ids collide in {name}")
+        out.append((name, row.rows or 0, max(row.most or 0, row.before)))
+    return out
 
 
 def read_dump_folders(spark: SparkSession, folder: str, tables: Sequence[str] = RECOVERY_TABLES) -> dict[str, DataFrame]:
@@ -380,11 +392,15 @@ def read_dump_folders(spark: SparkSession, folder: str, tables: Sequence[str] =
 def recovery_restore(
     spark: SparkSession, target_root: str, dump_folder: str, marks: dict[str, int], out: str
 ) -> DataFrame:
-    """Append every dumped table to the target, parents first, as new table versions under ``out``.
-
-    ``marks`` holds the last backed-up ids of survey_response, audit and observer_stream_data. Each appended table
-    is written once (a rerun after a failure reuses committed writes). Appended ids must be distinct and above all of
-    the target's, or the job fails; appended children without a parent are listed under ``<out>/orphans``. Returns (table_name, rows_added, max_id_after)."""
+    """Append every dumped table to the target, as new versions of all tables under ``out``.
+
+    ``marks`` holds the last backed-up ids of survey_response, audit and observer_stream_data. Ids are checked before
+    anything is written. The versions are published together with ``summary`` and with ``orphans``, the appended children
+    without a parent; a run that was stopped leaves none of them, and a rerun after a finished one appends nothing twice.
+    Returns the summary (table_name, rows_added, max_id_after)."""
+    summary = f"{out}/summary"
+    if path_exists(spark, out):
+        return spark.read.parquet(summary)
     t = Tables(spark, target_root)
     targets = {name: _distinct_rows(t, name) for name in RECOVERY_TABLES}
     checkpoint_root(spark)
@@ -396,27 +412,18 @@ def recovery_restore(
     appended["observer_stream_data"] = shift_by_offset(
         dumped["observer_stream_data"], targets["observer_stream_data"], marks["observer_stream_data"]
     ).drop("_offset")
-    append_restored(targets, appended, out)
-    orphans = None
-    for child, (parent, _) in PARENT_OF.items():
-        parents = appended[parent].select(F.col("new_id").alias("parent_id"))
-        lost = appended[child].join(parents, "parent_id", "left_anti").select(F.lit(child).alias("table_name"), "new_id", "parent_id")
-        orphans = lost if orphans is None else orphans.unionByName(lost)
-    write_once(orphans, f"{out}/orphans")
-    summary = None
-    for name in APPEND_ORDER:
-        ids = appended[name].groupBy("new_id").agg(F.count("*").alias("n"))
-        added = ids.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).alias("rows_added"), F.max("n").alias("_copies"),
-            F.min("new_id").alias("_amin"), F.max("new_id").alias("_amax"),
-        )
-        stats = attach_one_row(added, t.table(name).agg(F.max("id").alias("_tmax")))
-        taken = (F.col("_copies") > 1) | (F.col("_amin") <= F.col("_tmax"))
-        checked = stats.filter(F.when(taken, F.raise_error(F.lit(f"appended ids collide in {name}"))).isNull())
-        row = checked.select(
-            F.lit(name).alias("table_name"),
-            "rows_added",
-            F.greatest(F.coalesce("_amax", F.lit(0)), F.coalesce("_tmax", F.lit(0))).cast("long").alias("max_id_after"),
-        )
-        summary = row if summary is None else summary.unionByName(row)
-    return write_once(summary, f"{out}/summary")
+    added = appended_ids({name: t.table(name) for name in RECOVERY_TABLES}, appended)
+
+    def lost(child: str) -> DataFrame:
+        parents = appended[PARENT_OF[child][0]].select(F.col("new_id").alias("parent_id"))
+        orphans = appended[child].join(parents, "parent_id", "left_anti")
+        return orphans.select(F.lit(child).alias("table_name"), "new_id", "parent_id")
+
+    def write(folder: str) -> None:
+        _write_versions(targets, appended, folder)
+        write_table(reduce(DataFrame.unionByName, map(lost, PARENT_OF)), f"{folder}/orphans")
+        rows = spark.createDataFrame(added, "table_name string, rows_added long, max_id_after long")
+        write_table(rows, f"{folder}/summary")
+
+    publish(spark, out, write)
+    return spark.read.parquet(summary)

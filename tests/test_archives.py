@@ -5,6 +5,8 @@ import io
 import os
 import zipfile
 
+import pytest
+
 from campuspulse.plans import archives, exports, recovery, retention
 from campuspulse.sources import dumps
 from campuspulse.sources.schemas import SCHEMAS
@@ -109,6 +111,30 @@ def test_restore_writes_whole_versions_and_passes_empty_tables(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out/orphans")).count() == 0
 
 
+def test_a_stopped_restore_leaves_nothing_and_a_rerun_appends_once(spark, tmp_path, monkeypatch):
+    root = _tables(spark, tmp_path)
+    t = Tables(spark, root)
+    marks, out = recovery.high_water_marks(t), str(tmp_path / "out")
+    recovery.write_dump_lines(recovery.incremental_dump_lines(t, marks), str(tmp_path / "dumps"), 10)
+    write, done = recovery.write_table, []
+
+    def stopped(df, path):
+        if len(done) == 3:
+            raise RuntimeError("stopped")
+        done.append(path)
+        return write(df, path)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(recovery, "write_table", stopped)
+        recovery.recovery_restore(spark, root, str(tmp_path / "dumps"), marks, out)
+    assert not os.path.exists(out)
+    first, again = (recovery.recovery_restore(spark, root, str(tmp_path / "dumps"), marks, out).collect() for _ in range(2))
+    assert sorted(first) == sorted(again) and spark.read.parquet(f"{out}/survey_response").count() == 5
+    with pytest.raises(ValueError, match="collide"):
+        recovery.recovery_restore(spark, root, str(tmp_path / "dumps"), marks | {"survey_response": 9}, f"{out}-other")
+    assert not os.path.exists(f"{out}-other")
+
+
 def test_payloads_of_other_types_are_rejected(spark):
     # Made-up upload payloads.
     good = '[{"survey_key":"k","time":1,"responses":[{"prompt_id":"p","value":"v"}]}]'
