@@ -113,6 +113,28 @@ def choice_options(xml: pd.Series) -> pd.Series:
     return pd.Series([offered(text) for text in xml], dtype=object)
 
 
+QUESTIONS = T.ArrayType(
+    T.StructType([T.StructField(name, T.StringType()) for name in ("survey_id", "prompt_id", "question", "declared_type")])
+)
+
+
+@F.pandas_udf(QUESTIONS)
+def questions(xml: pd.Series) -> pd.Series:
+    """The wording and type of every prompt anywhere in a survey, in order; null when the text is not well-formed."""
+
+    def asked(text: str | None) -> list[dict] | None:
+        root = parse(text)
+        if root is None:
+            return None
+        return [
+            {"survey_id": s.findtext("id"), "prompt_id": p.findtext("id"), "question": p.findtext("promptText") or None, "declared_type": _type(p) or None}
+            for s in _surveys(root)
+            for p in s.iter("prompt")
+        ]
+
+    return pd.Series([asked(text) for text in xml], dtype=object)
+
+
 def fact(name: str, xml: str = "xml") -> Column:
     """One field of ``definition_facts``."""
     return definition_facts(xml)[name]

@@ -1,4 +1,4 @@
-"""What was answered and where: results of choice questions, and a place on the map for every response."""
+"""What was asked, answered and where: results of choice questions, a codebook, and a place on the map for every response."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campuspulse.functions.json import STRICT, is_json
-from campuspulse.functions.xml import choice_options
+from campuspulse.functions.xml import choice_options, questions
 from campuspulse.sources.tables import Tables
 
 HOUR = 3_600_000
@@ -53,6 +53,44 @@ def choice_results(t: Tables) -> DataFrame:
     )
 
 
+def campaign_codebook(t: Tables) -> DataFrame:
+    """Every question of every campaign: wording, type, number of answers and of different ones, and the range of numbers.
+
+    Questions come from the definitions and from the answers. Equal answers are counted first; the median is exact and
+    holds the different numbers of one question in memory.
+    """
+    prompt = ["campaign_id", "survey_id", "prompt_id"]
+    responses = t.responses("campaign_id", "survey_id").withColumnRenamed("id", "survey_response_id")
+    known = responses.join(t.campaign.select(F.col("id").alias("campaign_id")), "campaign_id", "left_semi")
+    given = t.answers("survey_response_id", "prompt_id", "prompt_type", "response").join(known, "survey_response_id")
+    counted = given.groupBy(*prompt, "response").agg(F.count("*").alias("n"), F.count_if(F.col("prompt_type") == "number").alias("as_number"))
+    text = F.trim("response")
+    number = F.when((F.col("as_number") > 0) & text.rlike(r"^[+-]?[0-9]+([.][0-9]+)?\z"), text.try_cast("double"))
+    answered = ~F.col("response").isin("SKIPPED", "NOT_DISPLAYED")
+    used = (
+        counted.withColumn("number", number)
+        .groupBy(*prompt)
+        .agg(
+            F.sum(F.when(answered, F.col("n"))).alias("answers"),
+            F.count_if(answered).alias("distinct_values"),
+            F.min("number").alias("minimum"),
+            F.percentile("number", 0.5, F.greatest("as_number", F.lit(1))).alias("median"),
+            F.max("number").alias("maximum"),
+        )
+    )
+    asked = t.campaign.select(F.col("id").alias("campaign_id"), F.posexplode(questions("xml")).alias("place", "question"))
+    wording = F.min_by(F.struct("question.question", "question.declared_type"), "place").alias("first")
+    defined = (
+        asked.filter("question.survey_id IS NOT NULL AND question.prompt_id IS NOT NULL")
+        .groupBy("campaign_id", F.col("question.survey_id").alias("survey_id"), F.col("question.prompt_id").alias("prompt_id"))
+        .agg(wording)
+    )
+    number_of = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return defined.join(used, prompt, "full").select(
+        *prompt, "first.question", "first.declared_type", number_of("answers"), number_of("distinct_values"), "minimum", "median", "maximum"
+    )
+
+
 def _nearest_points(responses: DataFrame, points: DataFrame, reach: int) -> DataFrame:
     """(response_id, point) for responses (response_id, user_id, time) with a point of the user within ``reach``.
 
@@ -105,3 +143,34 @@ def choice_results_job(spark: SparkSession, root: str) -> DataFrame:
 def response_locations_job(spark: SparkSession, root: str) -> DataFrame:
     """Places of all responses, from passive points up to an hour away where the phone sent none."""
     return response_locations(Tables(spark, root))
+
+
+def mobility_days(t: Tables, longest: int = HOUR) -> DataFrame:
+    """Per user, local day and mode of moving: points, and the time from each to the user's next, if at most ``longest``.
+
+    Each user's time is cut into slices, so that a busy shared account is no single task. The points that begin a slice are
+    also shown to the slice before, where they can end a stay but are not counted.
+    """
+    said = F.try_variant_get(F.try_parse_json("data"), "$.mode", "variant")
+    is_text = is_json("data") & (F.schema_of_variant(said) == "STRING")
+    mode = F.when(is_text, F.from_json("data", "mode string", STRICT).getField("mode"))
+    sent = t.observer_stream_data.select("user_id", "uid", "id", "time", "time_adjusted", F.coalesce(mode, F.lit("unknown")).alias("mode"))
+    points = sent.groupBy("user_id", "uid").agg(F.min(F.struct("id", "time", "time_adjusted", "mode")).alias("point")).select("user_id", "point.*")
+    own = F.floor(F.col("time") / SLICE)
+    slices = F.sequence(F.floor((F.col("time") - longest) / SLICE), own)
+    shown = points.select("*", own.alias("own"), F.explode(slices).alias("slice"))
+    following = F.lead("time").over(Window.partitionBy("user_id", "slice").orderBy("time", "id"))
+    stay = following - F.col("time")
+    timed = shown.withColumn("stay", F.when(stay <= longest, stay).otherwise(0)).filter("slice = own")
+    day = F.date_from_unix_date(F.floor(F.col("time_adjusted") / (24 * HOUR)).cast("int"))
+    return timed.groupBy("user_id", day.alias("day"), "mode").agg(F.count("*").alias("points"), F.sum("stay").alias("duration_ms"))
+
+
+def campaign_codebook_job(spark: SparkSession, root: str) -> DataFrame:
+    """The codebook of all campaigns."""
+    return campaign_codebook(Tables(spark, root))
+
+
+def mobility_days_job(spark: SparkSession, root: str) -> DataFrame:
+    """Time per user, day and mode of moving."""
+    return mobility_days(Tables(spark, root))

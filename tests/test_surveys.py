@@ -1,8 +1,11 @@
 """Choice results and response locations against plain Python versions, and the staff intake from a roster file."""
 
+import datetime as dt
 import json
 import random
+import re
 from collections import Counter
+from statistics import median
 
 from campuspulse.functions.xml import parse
 from campuspulse.plans import onboarding, surveys
@@ -59,6 +62,57 @@ def test_choice_results_of_odd_answers(spark):
     assert {tuple(r) for r in rows} == {(1, "s", "p", "0", "no", 1, 6, 1 / 6), (1, "s", "p", "1", None, 2, 6, 2 / 6)}
 
 
+def test_codebook(spark, data_dir):
+    t = Tables(spark, f"{data_dir}/odd")
+    asked, given, numbers = {}, {}, {}
+    for c in t.campaign.collect():
+        root = parse(c.xml)
+        for survey in root.findall("surveys/survey") if root is not None else []:
+            for p in survey.iter("prompt"):
+                if p.findtext("id") is not None and survey.findtext("id") is not None:
+                    asked.setdefault((c.id, survey.findtext("id"), p.findtext("id")), (p.findtext("promptText") or None, p.findtext("promptType") or None))
+    campaigns = {r.id for r in t.campaign.select("id").collect()}
+    responses = {r.id: (r.campaign_id, r.survey_id) for r in t.survey_response.collect() if r.campaign_id in campaigns}
+    for a in {r.id: r for r in t.prompt_response.collect()}.values():
+        if a.survey_response_id in responses:
+            prompt = (*responses[a.survey_response_id], a.prompt_id)
+            own = given.setdefault(prompt, [])
+            if a.response not in ("SKIPPED", "NOT_DISPLAYED"):
+                own.append(a.response)
+                if a.prompt_type == "number" and re.fullmatch(r" *[+-]?[0-9]+([.][0-9]+)? *", a.response):
+                    numbers.setdefault(prompt, []).append(float(a.response))
+    expected = {}
+    for prompt in asked.keys() | given.keys():
+        values, own = numbers.get(prompt), given.get(prompt, [])
+        span = (min(values), median(values), max(values)) if values else (None, None, None)
+        expected[prompt] = (*asked.get(prompt, (None, None)), len(own), len(set(own)), *span)
+    rows = surveys.campaign_codebook_job(spark, f"{data_dir}/odd").collect()
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in rows} == expected and len(rows) == len(expected)
+
+
+def test_mobility_days(spark):
+    draw, hour = random.Random(5), surveys.HOUR
+    data = ['{"mode":"walk"}', '{"mode":"still","x":1}', '{"mode":3}', '{"mode":"walk"} x', "[]", "", '{"mode":null}']
+    points = [{"id": i, "user_id": draw.randint(1, 3), "uid": f"u{i % 230}", "time": draw.randint(-30, 90) * hour // 3, "data": draw.choice(data)} for i in range(260)]
+    for p in points:
+        p["time_adjusted"] = p["time"] - 7 * hour
+    root = write_tables(spark, {"observer_stream_data": points + points[:5]})
+    first = {}
+    for p in points:
+        first.setdefault((p["user_id"], p["uid"]), p)
+    expected = {}
+    for user in (1, 2, 3):
+        own = sorted((p for p in first.values() if p["user_id"] == user), key=lambda p: (p["time"], p["id"]))
+        for p, following in zip(own, [*own[1:], None], strict=True):
+            mode = {0: "walk", 1: "still"}.get(data.index(p["data"]), "unknown")
+            stay = following["time"] - p["time"] if following else hour + 1
+            sums = expected.setdefault((user, dt.date(1970, 1, 1) + dt.timedelta(days=p["time_adjusted"] // (24 * hour)), mode), [0, 0])
+            sums[0] += 1
+            sums[1] += stay if stay <= hour else 0
+    rows = surveys.mobility_days_job(spark, root).collect()
+    assert {tuple(r)[:3]: list(r)[3:] for r in rows} == expected
+
+
 def test_locations_match_all_pairs(spark):
     draw, hour = random.Random(2), surveys.HOUR
     sent = [None, '{"latitude":1.5,"longitude":2}', '{"latitude":"1","longitude":2}', "{'latitude':1,'longitude':2}", '{"latitude":1,"longitude":2} x', "[]"]
