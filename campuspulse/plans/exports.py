@@ -71,13 +71,13 @@ def response_export(spark: SparkSession, root: str, out: str | None = None) -> D
 
 
 def stored_images(t: Tables) -> DataFrame:
-    """(uuid, content): the stored bytes of each image; of several resources with one uuid, the lowest id that has any."""
+    """(uuid, url, content): the stored bytes of each image; of several resources with one uuid, the lowest id that has any."""
     files = t.image_file.filter(F.octet_length("content") > 0)
-    resources = t.url_based_resource.select(F.col("id").alias("resource_id"), "uuid")
+    resources = t.url_based_resource.select(F.col("id").alias("resource_id"), "uuid", "url")
     first = resources.join(files.select("resource_id"), "resource_id", "left_semi").groupBy("uuid").agg(
-        F.min("resource_id").alias("resource_id")
+        F.min("resource_id").alias("resource_id"), F.min_by("url", "resource_id").alias("url")
     )
-    return files.join(first, "resource_id").select("uuid", "content")
+    return files.join(first, "resource_id").select("uuid", "url", "content")
 
 
 def as_members(photos: DataFrame) -> DataFrame:
@@ -86,29 +86,31 @@ def as_members(photos: DataFrame) -> DataFrame:
 
 
 def photo_members(t: Tables) -> DataFrame:
-    """(archive, member, url): one member per distinct photo resource of each campaign key."""
+    """(archive, member, uuid, url): one member per distinct photo of each campaign key, with the url of its lowest id."""
     keys = t.campaign.select(F.col("id").alias("campaign_id"), file_key(F.col("urn")).alias("key"))
     photos = campaign_photos(t, None).join(keys, "campaign_id")
-    member = [F.concat("key", F.lit("_photos.zip")).alias("archive"), F.concat("uuid", F.lit(".jpg")).alias("member")]
+    member = [F.concat("key", F.lit("_photos.zip")).alias("archive"), F.concat("uuid", F.lit(".jpg")).alias("member"), "uuid"]
     return photos.groupBy(*member).agg(F.min_by("url", "id").alias("url"))
 
 
 def photo_export(spark: SparkSession, root: str, out: str | None = None, image_folder: str | None = None) -> DataFrame:
-    """One '<key>_photos.zip' per campaign with photos. Image bytes are read from ``image_folder`` and matched to
-    resource URLs; without it every photo is listed as not found. Returns (archive, member, url, found)."""
+    """One '<key>_photos.zip' per campaign with photos, holding the stored images. With an ``image_folder`` their bytes are
+    read from the files there whose paths are the photos' URLs. Returns (archive, member, url, found)."""
+    t = Tables(spark, root)
     folder = work_folder(spark, "photo_export", out)
-    members = photo_members(Tables(spark, root))
-    # ``file:/x`` and ``file:///x`` name one file.
-    place = lambda column: F.regexp_replace(column, "^file:/+", "/")
+    members = photo_members(t)
     if image_folder:
+        # ``file:/x`` and ``file:///x`` name one file.
+        place = lambda column: F.regexp_replace(column, "^file:/+", "/")
         files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(image_folder)
-        images = files.select(place("path").alias("_place"), "content")
-        photos = members.join(images, place("url") == F.col("_place"), "left")
+        images = files.filter("length > 0").select(place("path").alias("place"), "content")
+        photos = members.join(images, place("url") == F.col("place"), "left")
     else:
-        photos = members.withColumn("content", F.lit(None).cast("binary"))
-    packed = write_table(pack(as_members(photos), f"{folder}/zips"), f"{folder}/packed")
-    listing = members.join(packed, ["archive", "member"], "left")
-    return write_table(listing.select("archive", "member", "url", F.col("size").isNotNull().alias("found")), f"{folder}/members")
+        images = stored_images(t).withColumnRenamed("url", "image_url")
+        photos = members.join(images, "uuid", "left").withColumn("url", F.coalesce("image_url", "url"))
+    listing = write_table(photos.select("archive", "member", "url", F.col("content").isNotNull().alias("found")), f"{folder}/members")
+    write_table(pack(as_members(photos), f"{folder}/zips"), f"{folder}/packed")
+    return listing
 
 
 def campaign_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

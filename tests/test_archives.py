@@ -53,6 +53,16 @@ def test_photo_export_packs_the_images_that_exist(spark, tmp_path):
         assert archive.namelist() == ["u1.jpg"] and archive.read("u1.jpg") == b"picture"
 
 
+def test_photo_export_packs_stored_images(spark, data_dir, tmp_path):
+    rows = exports.photo_export(spark, _tables(spark, tmp_path), out=str(tmp_path / "out")).collect()
+    assert {(r.member, r.found) for r in rows} == {("u1.jpg", True), ("u2.jpg", False)}
+    with zipfile.ZipFile(tmp_path / "out/zips/urn_campaign_a_photos.zip") as archive:
+        assert archive.namelist() == ["u1.jpg"] and archive.read("u1.jpg") == b"picture"
+    rows = exports.photo_export(spark, f"{data_dir}/sf0.001", out=str(tmp_path / "all")).collect()
+    packed = {(a, m) for a in os.listdir(tmp_path / "all/zips") for m in zipfile.ZipFile(tmp_path / "all/zips" / a).namelist()}
+    assert packed == {(r.archive, r.member) for r in rows if r.found} and packed
+
+
 def test_campaign_export_counts_answers_and_images(spark, tmp_path):
     rows = exports.campaign_export(spark, _tables(spark, tmp_path), out=str(tmp_path / "out")).collect()
     assert [tuple(r) for r in rows] == [("urn_campaign_a", 2, 1, 7, 1)]
