@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import argparse
 
-from campuspulse.plans import activity, checks, definitions, exports, membership, recovery, reports, retention, sync
+from campuspulse.plans import activity, checks, definitions, erasure, exports, membership, recovery, reports, retention, sync
 from campuspulse.session import build_session
 
 JOBS = {
@@ -49,6 +49,7 @@ JOBS = {
     "recovery_probe": recovery.recovery_probe_job,
     "audit_tail_counts": recovery.audit_tail_counts_job,
     "retention_sweep": retention.retention_sweep,
+    "account_erasure": erasure.account_erasure,
 }
 
 
