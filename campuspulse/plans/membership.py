@@ -3,6 +3,8 @@ export."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql import types as T
 from campuspulse.operators import membership as mem
 from campuspulse.operators.filters import class_search as search
 from campuspulse.plans.output import write_table
-from campuspulse.session import work_folder
+from campuspulse.session import qualified, work_folder
 from campuspulse.sources.tables import Tables
 
 HISTORY_EXCLUDED = ("urn:class:pilotnet:IDS_PD:2014",)
@@ -76,27 +78,56 @@ def pseudonymise_classes_job(spark: SparkSession, root: str) -> DataFrame:
 
 # -- analysis-session histories --------------------------------------------------------------------------------------
 
-HISTORY_GLOB = "*/.rstudio/history_database"
+HISTORY_FILE = ".rstudio/history_database"
+HISTORY_SCHEMA = "key string, username string, path string, content binary"
+# Bytes of histories that a task holds before it passes them on.
+HISTORY_BATCH = 16 << 20
 
 
-def history_scan(spark: SparkSession, home: str) -> DataFrame:
-    """(username, content) of every user's session history under ``home``; the user is the home folder's name.
-    The history sits in a dot-folder, which a recursive listing skips, so an explicit glob is used."""
-    files = spark.read.format("binaryFile").load(f"{home.rstrip('/')}/{HISTORY_GLOB}")
-    return files.select(F.regexp_extract("path", r"/([^/]+)/\.rstudio/history_database$", 1).alias("username"), "content")
+def _history_reader(home: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs as pafs
 
+        filesystem, base = pafs.FileSystem.from_uri(home)
+        columns = ["key", "username", "path", "content"]
+        rows, size = [], 0
+        for pdf in batches:
+            for key, username in zip(pdf["key"], pdf["username"]):
+                # A name that is no folder's own name has no home.
+                if username in ("", ".", "..") or "/" in username:
+                    continue
+                try:
+                    with filesystem.open_input_stream(f"{base}/{username}/{HISTORY_FILE}", compression=None) as file:
+                        content = file.read()
+                except FileNotFoundError:
+                    continue
+                rows.append((key, username, f"{key}/{username}.txt", content))
+                size += len(content)
+                if size >= HISTORY_BATCH:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, size = [], 0
+        if rows:
+            yield pd.DataFrame(rows, columns=columns)
 
-def history_by_class(classes: DataFrame, memberships: DataFrame, users: DataFrame, history: DataFrame) -> DataFrame:
-    """(key, username, path, content): each matching member's history filed under the class's pseudonymous key, once
-    per (key, username); members without history are skipped."""
+    return read
+
+
+def history_by_class(classes: DataFrame, memberships: DataFrame, users: DataFrame, home: str) -> DataFrame:
+    """(key, username, path, content): each matching member's session history filed under the class's pseudonymous key,
+    once per (key, username).
+
+    The history of a user is the file ``<home>/<username>/.rstudio/history_database``. Tasks open the files of the members
+    that they hold, so nobody lists the homes and no content is sent around. Members without a file are skipped.
+    """
+    spark = classes.sparkSession
     keyed = mem.pseudonymise_classes(mem.class_teachers(classes, memberships, users, "ids", HISTORY_EXCLUDED, "lausd-"))
     members = mem.class_members_matching(keyed.select("class_id"), memberships, users, "lausd-")
     pairs = keyed.select("class_id", "key").join(members.select("class_id", "username"), "class_id", "inner").select(
         "key", "username"
     ).distinct()
-    return pairs.join(history, "username", "inner").select(
-        "key", "username", F.concat(F.col("key"), F.lit("/"), F.col("username"), F.lit(".txt")).alias("path"), "content"
-    )
+    # The pairs are small but their files are not: a stated number keeps Spark from putting all pairs into one task.
+    spread = pairs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "key", "username")
+    return spread.mapInPandas(_history_reader(qualified(spark, home)), HISTORY_SCHEMA)
 
 
 COPY_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("bytes", T.LongType())])

@@ -6,13 +6,16 @@ driven with ``trigger(availableNow=True)`` from a scheduler, or continuously.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from campuspulse.operators.sync import account_changes, merge_sync_state
 from campuspulse.plans.exports import read_surveys
-from campuspulse.plans.output import path_exists, write_once
+from campuspulse.plans.output import write_once
 from campuspulse.sources import dumps
 from campuspulse.sources.schemas import SCHEMAS
 
@@ -34,50 +37,43 @@ def _run(query, available_now: bool):
 # -- account sync ----------------------------------------------------------------------------------------------------
 
 
+def _changed_accounts(key: tuple, snapshots: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The changes of one username over the snapshots of a batch; the state is the password hash seen last."""
+    seen: dict[int, list[str]] = {}
+    for rows in snapshots:
+        for seq, password in zip(rows["seq"], rows["password"]):
+            seen.setdefault(int(seq), []).extend([] if pd.isna(password) else [password])
+    known, last = state.exists, state.get[0] if state.exists else None
+    changes = []
+    for seq in sorted(seen):
+        # Accounts that share a username count as one, with the greatest hash.
+        password = max(seen[seq], default=None)
+        if not known or password != last:
+            changes.append((seq, key[0], "changed" if known else "new"))
+        known, last = True, password
+    if changes:
+        state.update((last,))
+        yield pd.DataFrame(changes, columns=["seq", "username", "change"])
+
+
 def account_sync_stream(
     spark: SparkSession, snapshots: str, out: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None
 ):
-    """Process account snapshots (Parquet files of seq, username, password) in arrival order.
+    """Emit new and changed accounts from account snapshots (Parquet files of seq, username, password).
 
-    For each micro-batch the state of the previous batch id is read, each snapshot in the batch is compared with the
-    running state in ``seq`` order, the changes are written to ``<out>/changes/batch=<id>`` (each folder is
-    written once: a replayed batch finds its committed output and keeps it, so at-least-once delivery gives
-    exactly-once output) and the new state to ``<out>/state/batch=<id>``.
+    The state holds the last password hash of each username, spread over the cluster by username. A batch writes only the
+    states that it changes, and its changes go to ``<out>/changes``. The file sink commits each batch once, together with
+    the state of the same batch in ``checkpoint``, so restarts neither lose nor repeat changes. Snapshots are compared in
+    arrival order, and by ``seq`` within a batch.
     """
     stream = spark.readStream.schema(SNAPSHOT_SCHEMA).options(**_limit(files_per_batch)).parquet(snapshots)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        prev = None
-        for b in range(batch_id - 1, -1, -1):
-            if path_exists(session, f"{out}/state/batch={b}/_SUCCESS"):
-                prev = b
-                break
-        state = (
-            session.read.parquet(f"{out}/state/batch={prev}")
-            if prev is not None
-            else session.createDataFrame([], SCHEMAS["sync_state"])
-        )
-        seqs = sorted(r[0] for r in batch.select("seq").distinct().collect())
-        changes = None
-        for seq in seqs:
-            snap = batch.filter(F.col("seq") == seq).select("username", "password").distinct()
-            found = account_changes(snap, state).select(F.lit(seq).cast("int").alias("seq"), "username", "change")
-            changes = found if changes is None else changes.unionByName(found)
-            state = merge_sync_state(state, snap)
-        if changes is not None:
-            write_once(changes, f"{out}/changes/batch={batch_id}")
-        write_once(state, f"{out}/state/batch={batch_id}")
-
-    query = (
-        stream.writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-        if available_now
-        else stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).start()
+    changes = stream.groupBy("username").applyInPandasWithState(
+        _changed_accounts, "seq int, username string, change string", "password string", "append", GroupStateTimeout.NoTimeout
     )
-    return _run(query, available_now)
+    writer = changes.writeStream.format("parquet").option("path", f"{out}/changes").option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return _run(writer.start(), available_now)
 
 
 def read_sync_changes(spark: SparkSession, out: str) -> DataFrame:
