@@ -32,8 +32,9 @@ def deployment_regexes(
 
     Rules, in order: exclude URNs holding a space, and unless ``list_all`` also those naming the project
     organisation; include ``:<org>:.*<semester>.*`` (``:<org>:.*`` for semester 'all' or empty); unless the subject
-    is 'all', append ``(<subject>).*`` lower-cased with aliases widened. A subject equal to the project organisation
-    instead includes ``:<project_org>.*<semester>.*`` (semester taken literally) and excludes only a space.
+    is 'all', append ``(<subject>).*`` lower-cased with aliases widened wherever they stand in it. A subject equal to the
+    project organisation instead includes ``:<project_org>.*<semester>.*`` (semester taken literally) and excludes only a
+    space.
     Both regexes are unanchored and matched ignoring case.
     """
     aliases = SUBJECT_ALIASES if aliases is None else aliases
@@ -46,7 +47,8 @@ def deployment_regexes(
         include = f":{org}:.*{sem}.*"
     if subject.lower() != "all":
         subj = subject.lower()
-        subj = aliases.get(subj, subj)
+        for name, widened in aliases.items():
+            subj = subj.replace(name, widened)
         include = f"{include}({subj}).*"
     if subject.lower() == project_org.lower():
         include = f":{project_org}.*{sem}.*"

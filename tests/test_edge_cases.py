@@ -109,6 +109,11 @@ def test_unanchored_subject_matches_teacher_name():
     assert deployment_regexes("all", "pilotnet", 0) == (":pilotnet.*all.*", " ")
 
 
+def test_subject_aliases_are_widened_inside_a_longer_subject():
+    include, _ = deployment_regexes("2014:fall", "Math|ECS", 0)
+    assert include == ":lausd:.*2014:fall.*(math|ecs|seminar).*"
+
+
 def test_retention_boundaries(spark):
     warn_at = retention.cutoff("2015-04-01", 81)
     delete_at = retention.cutoff("2015-04-01", 90)
