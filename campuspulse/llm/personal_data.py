@@ -1,26 +1,27 @@
 """Personal data in texts: fixed patterns, and a conditional random field for spellings that they miss.
 
 E-mail and IP addresses, payment cards and phone numbers in their strict form are found by pattern. A linear-chain
-conditional random field over word shapes, trained on a small labelled table, then reads the stretches of text that
-hold an at-sign, many digits or a long mix of letters and digits. It adds spans that have no strict form: local phone
-numbers, addresses with the at-sign written out, and secrets such as access tokens and passwords. It never changes a span
-found by pattern.
+conditional random field over word shapes, trained on a small labelled table, then labels every word and sign of the text.
+It adds spans that have no strict form: local phone numbers, addresses with the at-sign written out, and secrets such as
+access tokens and passwords. It never changes a span found by pattern.
 
 Positions are code points, the end is exclusive. Null and empty texts have no spans. Texts of any length are read whole: a
-long stretch is decoded in overlapping windows, and time and memory grow in proportion to the text.
+long text is decoded in overlapping windows, and time and memory grow in proportion to the text.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Container, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cache, cached_property
 from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,22 +43,16 @@ NOT_DIGIT = re.compile(r"[^0-9]")
 
 # Letters and digits, or one other sign.
 TOKEN = re.compile(r"[^\W_]+|[^\w\s]|_")
-# Where the random field looks: seven or more digits close together, an at-sign in either spelling, a long word that holds
-# a digit.
-MANY_DIGITS = re.compile(r"[0-9](?:[ ().+-]{0,2}[0-9]){6,}")
 AT_SIGN = re.compile(r"@|[\[(] ?at ?[\])]")
-LONG_WORD = re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])[A-Za-z0-9]{10,}")
-AROUND = 40
 MARKED = re.compile(r"\{(\w+)\|(.*?)\}")
 # Digits that an added span must have, least and most.
 DIGITS = {"email": (0, 99), "ip": (4, 12), "card": (13, 19), "phone": (7, 15), "secret": (1, 1 << 30)}
 # Words before a token that count as features.
 WORDS_BEFORE = 4
-# Tokens that a window of a long stretch decides on, those it sees on either side, and tokens decoded side by side.
+# Tokens that a window of a long text decides on, those it sees on either side, and tokens decoded side by side.
 WINDOW, MARGIN = 448, 32
-BATCH_TOKENS = 1 << 14
+BATCH_TOKENS = 1 << 17
 BATCH_BYTES = 1 << 20
-CACHE_ENTRIES = 20_000
 
 Span = tuple[str, int, int]
 
@@ -102,16 +97,12 @@ def _shape(token: str) -> str:
     return f"x{min(len(token) // 8, 3)}" if token[0].isalnum() else token
 
 
-def _contexts(text: str, tokens: list[tuple[int, int]], words: Container[str] | None = None) -> list[tuple]:
-    """What the features of each token depend on: five shapes around it, gaps beside it, and the words before it.
-
-    Words that are not in ``words`` are left out.
-    """
+def _contexts(text: str, tokens: list[tuple[int, int]]) -> list[tuple]:
+    """What the features of each token depend on: five shapes around it, gaps beside it, and the words before it."""
     own = [text[a:b] for a, b in tokens]
     shapes = ["<", "<", *map(_shape, own), ">", ">"]
     gaps = [True, *(b[0] > a[1] for a, b in pairwise(tokens)), True]
-    lower = [word.lower() if word.isalpha() else "" for word in own]
-    lower = [""] * WORDS_BEFORE + (lower if words is None else [word if word in words else "" for word in lower])
+    lower = [""] * WORDS_BEFORE + [word.lower() if word.isalpha() else "" for word in own]
     return [(*shapes[i : i + 5], gaps[i], gaps[i + 1], *lower[i : i + WORDS_BEFORE]) for i in range(len(tokens))]
 
 
@@ -124,6 +115,31 @@ def _names(context: tuple) -> list[str]:
     return [*near, *pairs, f"triple{'_'.join(shapes[1:4])}", *said, *(f"{name}_{shapes[2]}" for name in said)]
 
 
+@cache
+def _character_classes() -> dict[str, np.ndarray]:
+    """Whether each code point is a letter or digit, a digit, a letter, a capital or a space."""
+    every = np.arange(0x110000, dtype=np.uint32).view("U1")
+    classes = {"alnum": np.strings.isalnum, "digit": np.strings.isdigit, "alpha": np.strings.isalpha, "space": np.strings.isspace}
+    return {name: test(every) for name, test in classes.items()} | {"upper": np.char.isupper(every)}
+
+
+@dataclass
+class Tokens:
+    """The tokens of several texts, one after another, with what their features depend on.
+
+    Token i has the place ``places[i]`` in ``shapes``, ``words`` and ``apart`` (whether a gap precedes it). Between two texts
+    are four places that stand for the end of one and the beginning of the other.
+    """
+
+    starts: np.ndarray
+    ends: np.ndarray
+    bounds: np.ndarray
+    places: np.ndarray
+    shapes: np.ndarray
+    words: np.ndarray
+    apart: np.ndarray
+
+
 @dataclass
 class Field:
     """A linear-chain conditional random field; label 0 is no personal data, label k is the kind k - 1."""
@@ -131,41 +147,121 @@ class Field:
     names: dict[str, int]
     weights: np.ndarray
     moves: np.ndarray
-    words: frozenset[str] = frozenset()
-    known: dict[tuple, np.ndarray] = field(default_factory=dict)
-
-    def _score(self, context: tuple) -> np.ndarray:
-        if context not in self.known:
-            if len(self.known) >= CACHE_ENTRIES:
-                self.known.clear()
-            self.known[context] = self.weights[[self.names[name] for name in _names(context) if name in self.names]].sum(axis=0)
-        return self.known[context]
-
-    def emissions(self, rows: list[list[tuple]]) -> tuple[np.ndarray, np.ndarray]:
-        """Label scores (sequences x longest x labels) and the lengths of the sequences."""
-        lengths = np.array([len(row) for row in rows])
-        scores = np.zeros((len(rows), int(lengths.max(initial=0)), self.weights.shape[1]))
-        for i, row in enumerate(rows):
-            scores[i, : len(row)] = [self._score(context) for context in row]
-        return scores, lengths
-
-    def viterbi(self, rows: list[list[tuple]]) -> list[np.ndarray]:
-        """The likeliest labels of every sequence, all decoded side by side."""
-        scores, lengths = self.emissions(rows)
-        best, back = scores[:, 0], np.zeros(scores.shape, np.int8)
-        for j in range(1, scores.shape[1]):
-            through = best[:, :, None] + self.moves
-            back[:, j] = through.argmax(axis=1)
-            moved = through.max(axis=1) + scores[:, j]
-            best = np.where((j < lengths)[:, None], moved, best)
-        out = []
-        for i, n in enumerate(lengths):
-            labels = np.zeros(n, np.int64)
-            labels[-1] = best[i].argmax()
-            for j in range(n - 1, 0, -1):
-                labels[j - 1] = back[i, j, labels[j]]
-            out.append(labels)
-        return out
+    shapes: list[str]
+    words: list[str]
+
+    def __post_init__(self):
+        # Number 0 stands for shapes and words that no feature knows.
+        self.shapes = ["", *sorted(set(self.shapes) - {""})]
+        self.words = ["", *sorted(set(self.words) - {""})]
+
+    def _weights(self, names: list[str]) -> np.ndarray:
+        none = len(self.weights)
+        return np.vstack([self.weights, np.zeros(self.weights.shape[1])])[[self.names.get(name, none) for name in names]]
+
+    @cached_property
+    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Label scores of the first and last of five shapes, of the middle three with both gaps, and of a word before a shape."""
+        shapes, n, gaps = self.shapes, len(self.shapes), (False, True)
+        near = [self._weights([f"{k}{a}" for a in shapes]) for k in range(5)]
+        before = self._weights([f"p{a}_{b}_{gap}" for a in shapes for b in shapes for gap in gaps]).reshape(n, n, 1, 2, 1, -1)
+        after = self._weights([f"q{a}_{b}_{gap}" for a in shapes for b in shapes for gap in gaps]).reshape(1, n, n, 1, 2, -1)
+        triple = self._weights([f"triple{a}_{b}_{c}" for a in shapes for b in shapes for c in shapes]).reshape(n, n, n, 1, 1, -1)
+        single = near[1][:, None, None] + near[2][None, :, None] + near[3][None, None, :]
+        middle = triple + before + after + single[:, :, :, None, None]
+        said = self._weights([f"w{word}" for word in self.words])[:, None]
+        said = said + self._weights([f"w{word}_{a}" for word in self.words for a in shapes]).reshape(len(self.words), n, -1)
+        said[0] = 0
+        return near[0], near[4], middle.reshape(n**3 * 4, -1), said.reshape(len(self.words) * n, -1)
+
+    def read(self, texts: list[str]) -> Tokens:
+        """Cut texts into tokens as ``TOKEN`` does, with their shapes and words by number."""
+        joined = " ".join(texts)
+        codes, classes = np.frombuffer(joined.encode("utf-32-le"), np.uint32), _character_classes()
+        alnum, space = classes["alnum"][codes], classes["space"][codes]
+        # A token begins at each letter or digit that follows none, and at each other sign.
+        inner = np.append(False, alnum[1:] & alnum[:-1]) if len(codes) else alnum
+        starts = np.flatnonzero(~space & ~inner)
+        ends = np.flatnonzero(~space & ~np.append(inner[1:], False)) + 1
+        length, first = ends - starts, codes[starts]
+
+        def number(name: str) -> np.ndarray:
+            before = np.append(0, np.cumsum(classes[name][codes], dtype=np.int64))
+            return before[ends] - before[starts]
+
+        known = {shape: i for i, shape in enumerate(self.shapes)}
+        of = lambda names: np.array([known.get(name, 0) for name in names], np.int32)
+        signs = [shape for shape in self.shapes if len(shape) == 1]
+        own = np.zeros(len(starts), np.int32)
+        for sign in signs:
+            own[first == ord(sign)] = known[sign]
+        letters = number("alpha") == length
+        kinds = [
+            (alnum[starts], lambda some: of(f"x{i}" for i in range(4))[np.minimum(length[some] // 8, 3)]),
+            (letters, lambda some: of(("a1", "an", "A1", "An"))[2 * classes["upper"][first[some]] + (length[some] > 1)]),
+            (number("digit") == length, lambda some: of(f"d{i}" for i in (*range(10), 17))[np.where(length[some] < 17, np.minimum(length[some], 9), 10)]),
+        ]
+        for some, shape in kinds:
+            own[some] = shape(some)
+        # Spans of the text and what lies between them, by bytes, are one array of strings; every second one is a token.
+        wide = (codes > 0x7F).astype(np.int64) + (codes > 0x7FF) + (codes > 0xFFFF) + 1
+        byte = np.append(0, np.cumsum(wide))
+        edges = np.append(np.append(0, np.stack([byte[starts], byte[ends]], 1)), byte[-1])
+        pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(joined.encode()))
+        said = pc.index_in(pc.utf8_lower(pieces.take(pa.array(2 * np.flatnonzero(letters) + 1))), pa.array(self.words, pa.large_string()))
+
+        begins = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        bounds = np.searchsorted(starts, begins)
+        places = np.arange(len(starts)) + 4 * np.repeat(np.arange(1, len(texts) + 1), np.diff(bounds))
+        size = len(starts) + 4 * (len(texts) + 1)
+        shapes, words, apart = np.zeros(size, np.int32), np.zeros(size, np.int32), np.ones(size, bool)
+        edge = bounds + 4 * np.arange(len(texts) + 1)
+        for i, sign in enumerate(">><<"):
+            shapes[edge + i] = known.get(sign, 0)
+        shapes[places] = own
+        words[places[letters]] = said.fill_null(0).to_numpy()
+        apart[places[1:]] = starts[1:] > ends[:-1]
+        shift = np.repeat(begins[:-1], np.diff(bounds))
+        return Tokens(starts - shift, ends - shift, bounds, places, shapes, words, apart)
+
+    def emissions(self, tokens: Tokens, some: np.ndarray) -> np.ndarray:
+        """Label scores of the tokens numbered ``some``."""
+        at, n = tokens.places[some], len(self.shapes)
+        far_before, far_after, middle, said = self.tables
+        shapes = [tokens.shapes[at + k] for k in range(-2, 3)]
+        three = (shapes[1] * n + shapes[2]) * n + shapes[3]
+        scores = middle[(three * 2 + tokens.apart[at]) * 2 + tokens.apart[at + 1]]
+        scores += far_before[shapes[0]]
+        scores += far_after[shapes[4]]
+        words = [tokens.words[at - k] for k in range(1, WORDS_BEFORE + 1)]
+        for k, word in enumerate(words):
+            # A word said twice counts once.
+            new = word > 0
+            for other in words[:k]:
+                new &= word != other
+            which = np.flatnonzero(new)
+            scores[which] += said[word[which] * n + shapes[2][which]]
+        return scores
+
+    def viterbi(self, tokens: Tokens, first: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """The likeliest labels (windows x longest) of windows of tokens, all decoded side by side; 0 behind their ends."""
+        longest = int(length.max())
+        inside = np.arange(longest)[:, None] < length
+        some = np.where(inside, first + np.arange(longest)[:, None], first)
+        scores = self.emissions(tokens, some.ravel()).reshape(longest, len(first), -1).transpose(0, 2, 1)
+        # Behind its end a window stays as it is, so that its last token decides.
+        best = np.empty(scores.shape)
+        best[0] = scores[0]
+        for j in range(1, longest):
+            moved = (best[j - 1][:, None] + self.moves[:, :, None]).max(axis=0) + scores[j]
+            best[j] = np.where(inside[j], moved, best[j - 1])
+        labels = np.zeros((longest, len(first)), np.int64)
+        last = best[-1].argmax(axis=0)
+        for j in range(longest - 1, -1, -1):
+            if j < longest - 1:
+                last = np.where(inside[j + 1], (best[j] + self.moves[:, last]).argmax(axis=0), last)
+            labels[j] = last
+        return np.where(inside, labels, 0).T
 
 
 def read_examples(lines: list[str]) -> list[tuple[str, list[Span]]]:
@@ -235,53 +331,25 @@ def train(examples: list[tuple[str, list[Span]]], steps: int = 200, penalty: flo
         speed_m += slope_m**2
         weights += 0.5 * slope_w / np.sqrt(speed_w)
         moves += 0.5 * slope_m / np.sqrt(speed_m)
-    words = frozenset(word for row in contexts for context in row for word in context[7:])
-    return Field(names, weights, moves, words)
-
-
-def _stretches(text: str) -> Iterator[tuple[int, int]]:
-    """Parts of the text around signals; parts that touch are one."""
-    signals = [m.span() for pattern in (MANY_DIGITS, LONG_WORD) for m in pattern.finditer(text)]
-    if "@" in text or "at)" in text or "at]" in text or "at )" in text or "at ]" in text:
-        signals += [m.span() for m in AT_SIGN.finditer(text)]
-    start = end = -1
-    for first, last in sorted(signals):
-        a, b = max(0, first - AROUND), min(len(text), last + AROUND)
-        if a > end:
-            if end > 0:
-                yield start, end
-            start = a
-        end = max(end, b)
-    if end > 0:
-        yield start, end
+    every = [context for row in contexts for context in row]
+    shapes, words = ([part for context in every for part in context[some]] for some in (slice(5), slice(7, None)))
+    return Field(names, weights, moves, shapes, words)
 
 
-@dataclass
-class Window:
-    """Tokens of one text that are decoded together; only spans that begin at those from ``first`` to ``last`` count."""
-
-    text: int
-    tokens: list[tuple[int, int]]
-    first: int
-    last: int
-
-
-def _windows(texts: list[str]) -> Iterator[list[Window]]:
-    """The stretches of all texts in windows, about ``BATCH_TOKENS`` tokens at a time."""
-    waiting, size = [], 0
-    for i, text in enumerate(texts):
-        for start, end in _stretches(text):
-            tokens = [m.span() for m in TOKEN.finditer(text, start, end)]
-            for at in range(0, len(tokens), WINDOW):
-                low = max(0, at - MARGIN)
-                own = tokens[low : at + WINDOW + MARGIN]
-                waiting.append(Window(i, own, at - low, at - low + WINDOW))
-                size += len(own)
-                if size >= BATCH_TOKENS:
-                    yield waiting
-                    waiting, size = [], 0
-    if waiting:
-        yield waiting
+def _windows(bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """Windows over all tokens of every text, as rows of (text, first token, length, tokens before those that it decides on).
+
+    Windows of like length come together, about ``BATCH_TOKENS`` tokens at a time.
+    """
+    rows = []
+    for text, (start, end) in enumerate(pairwise(bounds.tolist())):
+        for at in range(start, end, WINDOW):
+            low = max(start, at - MARGIN)
+            rows.append((text, low, min(end, at + WINDOW + MARGIN) - low, at - low))
+    rows.sort(key=lambda row: row[2])
+    windows = np.array(rows, np.int64).reshape(-1, 4)
+    batch = np.cumsum(windows[:, 2]) // BATCH_TOKENS
+    yield from (some for some in np.split(windows, np.flatnonzero(np.diff(batch)) + 1) if len(some))
 
 
 class Taken:
@@ -310,18 +378,18 @@ def added_spans(texts: list[str], known: list[list[Span]], model: Field) -> list
     """What the random field finds in each text beside the spans already known."""
     out: list[list[Span]] = [[] for _ in texts]
     taken = [Taken(spans) for spans in known]
-    for windows in _windows(texts):
-        decoded = model.viterbi([_contexts(texts[w.text], w.tokens, model.words) for w in windows])
-        for window, labels in zip(windows, decoded, strict=True):
-            found, text = out[window.text], texts[window.text]
-            edges = np.flatnonzero(np.diff(labels, prepend=0, append=0))
-            for a, b in pairwise(edges):
-                if not labels[a] or not window.first <= a < window.last:
-                    continue
-                kind, start, end = KINDS[labels[a] - 1], window.tokens[a][0], window.tokens[b - 1][1]
-                free = not found or found[-1][2] <= start
-                if free and _fits(kind, text[start:end]) and not taken[window.text].overlaps(start, end):
-                    found.append((kind, start, end))
+    tokens, found = model.read(texts), []
+    for windows in _windows(tokens.bounds):
+        labels = model.viterbi(tokens, windows[:, 1], windows[:, 2])
+        for i in np.flatnonzero(labels.any(axis=1)):
+            text, low, _, first = windows[i].tolist()
+            edges = np.flatnonzero(np.diff(labels[i], prepend=0, append=0)).tolist()
+            found += [(text, low + a, low + b, labels[i, a]) for a, b in pairwise(edges) if labels[i, a] and first <= a < first + WINDOW]
+    for i, a, b, label in sorted(found):
+        kind, start, end = KINDS[label - 1], int(tokens.starts[a]), int(tokens.ends[b - 1])
+        free = not out[i] or out[i][-1][2] <= start
+        if free and _fits(kind, texts[i][start:end]) and not taken[i].overlaps(start, end):
+            out[i].append((kind, start, end))
     return out
 
 

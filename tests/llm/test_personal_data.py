@@ -6,6 +6,7 @@ All addresses, numbers and secrets are made up for the test.
 import random
 import re
 
+import numpy as np
 import pytest
 
 from campuspulse.llm import personal_data
@@ -66,6 +67,27 @@ def test_patterns_match_their_plain_form():
         assert personal_data.pattern_spans(text) == plain(text), text
 
 
+def test_every_part_of_a_text_is_read(model):
+    texts = ["Call (286)   555   0131 now", "and so on " * 2000 + "Call (286)   555   0131 now" + " and so on" * 2000]
+    found = personal_data.added_spans(texts, [[], []], model)
+    assert found == [[("phone", 5, 23)], [("phone", 20005, 20023)]]
+
+
+def test_scores_match_their_features(model):
+    draw = random.Random(4)
+    pieces = ["token", "the", "the", "The", " ", " ", "=", "_", "é", "İ", "½", "\n", '"', "Ab9", "12", "<", ">", "@", "K9", "²", "\U0001f600"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 20))) for _ in range(500)]
+    tokens = model.read(texts)
+    scores = model.emissions(tokens, np.arange(len(tokens.starts)))
+    for i, text in enumerate(texts):
+        own = slice(tokens.bounds[i], tokens.bounds[i + 1])
+        spans = [m.span() for m in personal_data.TOKEN.finditer(text)]
+        assert [*zip(tokens.starts[own], tokens.ends[own], strict=True)] == spans
+        for score, context in zip(scores[own], personal_data._contexts(text, spans), strict=True):
+            features = [model.names[name] for name in personal_data._names(context) if name in model.names]
+            assert np.allclose(score, model.weights[features].sum(axis=0)), text
+
+
 def test_long_texts_are_read_whole(model):
     line = "call 286-555-0131 or 286-555-0187 now; "
     one = personal_data.added_spans([line], [[]], model)[0]
