@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
+import tempfile
 import zipfile
 from collections.abc import Callable, Iterator
-from itertools import chain, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -16,6 +18,16 @@ LISTING = "archive string, member string, size long"
 # Text that a task gathers into one piece, about.
 PIECE_BYTES = 4 << 20
 PIECE = "file string, part int, number int, content binary"
+# Members listed at a time.
+LISTED = 10_000
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of all batches, of which few megabytes at a time are Python values."""
+    for batch in batches:
+        step = max(1, len(batch) * PIECE_BYTES // max(1, batch.nbytes))
+        for start in range(0, len(batch), step):
+            yield from zip(*(column.to_pylist() for column in batch.slice(start, step).columns), strict=True)
 
 
 def _entry(name: str) -> zipfile.ZipInfo:
@@ -26,6 +38,46 @@ def _entry(name: str) -> zipfile.ZipInfo:
     return info
 
 
+class _Entries:
+    """The members of a zip, whose directory is written at its end; kept on disk, as there may be millions."""
+
+    KEPT = ("CRC", "compress_size", "file_size", "header_offset", "flag_bits", "create_version", "extract_version")
+
+    def __init__(self):
+        self.file, self.count = tempfile.TemporaryFile(), 0
+
+    def append(self, info: zipfile.ZipInfo) -> None:
+        pickle.dump((info.filename, *(getattr(info, name) for name in self.KEPT)), self.file)
+        self.count += 1
+
+    def __len__(self) -> int:
+        return self.count
+
+    def __iter__(self) -> Iterator[zipfile.ZipInfo]:
+        self.file.seek(0)
+        for _ in range(self.count):
+            name, *values = pickle.load(self.file)
+            info = _entry(name)
+            for kept, value in zip(self.KEPT, values, strict=True):
+                setattr(info, kept, value)
+            yield info
+
+
+class _Unnamed(dict):
+    """Stays empty: members come in order, each name once, so none has to be looked up."""
+
+    def __setitem__(self, name: str, info: zipfile.ZipInfo) -> None:
+        pass
+
+
+class _Archive(zipfile.ZipFile):
+    """A new zip that takes the same memory for any number of members."""
+
+    def __init__(self, stream):
+        super().__init__(stream, "w")
+        self.filelist, self.NameToInfo = _Entries(), _Unnamed()
+
+
 def _add(packed: zipfile.ZipFile, member: str, pieces: Iterator[tuple]) -> None:
     """Add one member from its (archive, member, file, content) pieces; a first piece without content adds none."""
     first = next(pieces)
@@ -34,7 +86,7 @@ def _add(packed: zipfile.ZipFile, member: str, pieces: Iterator[tuple]) -> None:
         return
     with packed.open(_entry(member), "w", force_zip64=True) as out:
         if inner:
-            with zipfile.ZipFile(out, "w") as nested:
+            with _Archive(out) as nested:
                 for _, _, name, content in chain([first], pieces):
                     if content is not None:
                         nested.writestr(_entry(name), content)
@@ -49,20 +101,20 @@ def _packer(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 
         filesystem, base = pafs.FileSystem.from_uri(folder)
         filesystem.create_dir(base, recursive=True)
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        rows = _rows(batches)
         for archive, members in groupby(rows, key=itemgetter(0)):
-            with filesystem.open_output_stream(f"{base}/{archive}") as stream, zipfile.ZipFile(stream, "w") as packed:
+            with filesystem.open_output_stream(f"{base}/{archive}") as stream, _Archive(stream) as packed:
                 for member, pieces in groupby(members, key=itemgetter(1)):
                     _add(packed, member, pieces)
-                listed = [(info.filename, info.file_size) for info in packed.infolist()]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([archive] * len(listed), pa.string()),
-                    pa.array([name for name, _ in listed], pa.string()),
-                    pa.array([size for _, size in listed], pa.int64()),
-                ],
-                ["archive", "member", "size"],
-            )
+            for some in batched(packed.filelist, LISTED):
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([archive] * len(some), pa.string()),
+                        pa.array([info.filename for info in some], pa.string()),
+                        pa.array([info.file_size for info in some], pa.int64()),
+                    ],
+                    ["archive", "member", "size"],
+                )
 
     return write
 
@@ -82,7 +134,7 @@ def pack(pieces: DataFrame, folder: str) -> DataFrame:
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the lines of each file, which come in order, into numbered pieces; null lines add nothing."""
     part = TaskContext.get().partitionId()
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+    rows = _rows(batches)
     for number, (file, lines) in enumerate(_pieces(rows)):
         columns = [pa.array([file]), pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([lines], pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, ["file", "part", "number", "content"])
@@ -107,7 +159,7 @@ def _writer(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 
         filesystem, base = pafs.FileSystem.from_uri(folder)
         filesystem.create_dir(base, recursive=True)
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        rows = _rows(batches)
         for file, pieces in groupby(rows, key=itemgetter(0)):
             with filesystem.open_output_stream(f"{base}/{file}") as out:
                 size = sum(out.write(content) for _, content in pieces)

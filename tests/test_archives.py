@@ -3,6 +3,7 @@
 import datetime as dt
 import io
 import os
+import tracemalloc
 import zipfile
 
 import pytest
@@ -93,6 +94,25 @@ def test_one_file_is_written_by_many_tasks(spark, tmp_path):
     assert [tuple(r) for r in written] == [("a.txt", len(text))] and (tmp_path / "out/a.txt").read_text() == text
 
 
+def test_a_zip_takes_the_same_memory_for_many_members():
+    def packed(new, members):
+        stream = io.BytesIO()
+        with new(stream) as archive:
+            for i in range(members):
+                with archive.open(archives._entry(f"é{i}.jpg"), "w", force_zip64=True) as out:
+                    out.write(b"picture" * i)
+        return stream.getvalue()
+
+    assert packed(archives._Archive, 200) == packed(lambda stream: zipfile.ZipFile(stream, "w"), 200)
+    with open(os.devnull, "wb") as nothing, archives._Archive(nothing) as archive:
+        tracemalloc.start()
+        for i in range(5000):
+            archive.writestr(archives._entry(f"{i}.jpg"), b"picture")
+        held, _ = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+    assert held < 200_000
+
+
 def test_campaign_archive_holds_definition_responses_and_photos(spark, tmp_path):
     t = Tables(spark, _tables(spark, tmp_path))
     decisions = t.campaign.selectExpr("id AS campaign_id", "urn", "xml", "3L AS n_responses", "'delete' AS decision")
