@@ -141,6 +141,25 @@ def test_restore_writes_whole_versions_and_passes_empty_tables(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out/orphans")).count() == 0
 
 
+def test_a_restore_parses_each_record_once(spark, tmp_path, monkeypatch):
+    root = _tables(spark, tmp_path)
+    t = Tables(spark, root)
+    marks, parsed, read = recovery.high_water_marks(t), spark.sparkContext.accumulator(0), dumps.read_records
+    recovery.write_dump_lines(recovery.incremental_dump_lines(t, marks), str(tmp_path / "dumps"), 10)
+
+    def counted(spark, path):
+        def count(batches):
+            for batch in batches:
+                parsed.add(len(batch))
+                yield batch
+
+        return read(spark, path).mapInArrow(count, "record string")
+
+    monkeypatch.setattr(dumps, "read_records", counted)
+    summary = recovery.recovery_restore(spark, root, str(tmp_path / "dumps"), marks, str(tmp_path / "out")).collect()
+    assert parsed.value == sum(r.rows_added for r in summary) == 4
+
+
 def test_a_stopped_restore_leaves_nothing_and_a_rerun_appends_once(spark, tmp_path, monkeypatch):
     root = _tables(spark, tmp_path)
     t = Tables(spark, root)
