@@ -439,24 +439,30 @@ def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _redacted(text: str, spans: list[Span]) -> str:
+    parts, last = [], 0
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= last:
+            parts += [text[last:start], f"<{kind}>"]
+        last = max(last, end)
+    return "".join([*parts, text[last:]])
+
+
 def redact(docs: DataFrame, model: Field) -> DataFrame:
     """``docs`` with every span replaced by its kind in angle brackets, as in ``<email>``; null texts stay null."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("string")
-    def clean(texts):
-        import pandas as pd
-
-        given = texts.fillna("").tolist()
-        strict = [pattern_spans(text) for text in given]
-        out = []
-        for text, a, b in zip(given, strict, added_spans(given, strict, shared.value), strict=True):
-            parts, last = [], 0
-            for kind, start, end in sorted(a + b, key=lambda s: (s[1], -s[2])):
-                if start >= last:
-                    parts += [text[last:start], f"<{kind}>"]
-                last = max(last, end)
-            out.append("".join([*parts, text[last:]]))
-        return pd.Series(out).where(texts.notna().reset_index(drop=True), None)
+    @F.arrow_udf("string")
+    def clean(texts: pa.Array) -> pa.Array:
+        done = [texts[:0]]
+        # The random field takes many times the memory of the text that it reads at once.
+        for part in by_bytes(pa.record_batch([texts], ["text"]), 0, BATCH_BYTES):
+            given = part.column(0).to_pylist()
+            filled = [text or "" for text in given]
+            strict = [pattern_spans(text) for text in filled]
+            more = added_spans(filled, strict, shared.value)
+            rows = [None if text is None else _redacted(text, a + b) for text, a, b in zip(given, strict, more, strict=True)]
+            done.append(pa.array(rows, texts.type))
+        return pa.concat_arrays(done)
 
     return docs.withColumn("text", clean(F.col("text").cast("string")))

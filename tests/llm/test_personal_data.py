@@ -32,6 +32,14 @@ the picture img20150312x0830b.png is blurred
 """
 
 
+class OneStretch(personal_data.Field):
+    """A random field that refuses more text at once than two stretches of a batch."""
+
+    def read(self, texts):
+        assert sum(map(len, texts)) <= 2 * personal_data.BATCH_BYTES
+        return super().read(texts)
+
+
 @pytest.fixture(scope="module")
 def model():
     return personal_data.trained_field()
@@ -109,3 +117,13 @@ def test_other_columns_and_odd_rows(spark, model):
     clean = {(r.text, r.spans) for r in personal_data.redact(docs, model).collect()}
     assert clean == {('token = "<secret>"', "a"), (None, "b"), ("", "c"), (" \n", None)}
     assert not personal_data.personal_data(docs.limit(0), model).count()
+
+
+def test_batches_are_read_in_bounded_stretches(spark, model):
+    line = "call 286-555-0131 now " + "and so on " * 200
+    docs = spark.range(3000, numPartitions=1).selectExpr("id AS doc_id", f"IF(id % 7 = 3, NULL, concat(id, ' {line}')) AS text")
+    careful = OneStretch(model.names, model.weights, model.moves, model.shapes, model.words)
+    clean = dict(personal_data.redact(docs, careful).collect())
+    changed = line.replace("286-555-0131", "<phone>")
+    assert clean == {i: None if i % 7 == 3 else f"{i} {changed}" for i in range(3000)}
+    assert personal_data.personal_data(docs, careful).filter("size(spans) = 1").count() == sum(i % 7 != 3 for i in range(3000))
